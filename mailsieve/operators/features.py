@@ -54,7 +54,7 @@ def mail_token_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _class_totals(rows: DataFrame) -> DataFrame:
+def class_totals(rows: DataFrame) -> DataFrame:
     """One row: lines and tokens per class."""
     spam = is_spam("label") == 1
     tokens = row_token_total()
@@ -82,13 +82,13 @@ def _stack_scopes(df: DataFrame, keep: Sequence[str], columns: dict[str, tuple[s
 def class_doc_counts(rows: DataFrame) -> DataFrame:
     """Rows per scope; every scope present, 0 when empty."""
     return _stack_scopes(
-        _class_totals(rows), [], {"n_docs": ("docs_spam", "docs_ham", "docs_spam + docs_ham")}
+        class_totals(rows), [], {"n_docs": ("docs_spam", "docs_ham", "docs_spam + docs_ham")}
     )
 
 
 def class_token_totals(rows: DataFrame) -> DataFrame:
     return _stack_scopes(
-        _class_totals(rows),
+        class_totals(rows),
         [],
         {"n_tokens": ("tokens_spam", "tokens_ham", "tokens_spam + tokens_ham")},
     )
@@ -96,7 +96,7 @@ def class_token_totals(rows: DataFrame) -> DataFrame:
 
 def class_log_priors(rows: DataFrame) -> DataFrame:
     """ln(N_c / N) for each class present, unsmoothed."""
-    totals = _class_totals(rows)
+    totals = class_totals(rows)
     stacked = totals.select(
         F.inline(
             F.array(

@@ -17,6 +17,7 @@ from mailsieve.functions.hashing import is_test_row, keyed_hash, split_side
 from mailsieve.functions.numeric import log_odds, log_ratio, pct
 from mailsieve.functions.parsing import is_blank
 from mailsieve.operators import bayes, ranking
+from mailsieve.operators.folds import leave_one_out, stratified_fold
 from mailsieve.operators.features import position_class_stats, row_token_total
 from mailsieve.sources.count_lines import count_rows, is_spam, load_count_tables, read_count_lines
 
@@ -175,31 +176,6 @@ def bernoulli_table_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- cross-validation
 
 
-def stratified_fold(rows: DataFrame, class_col: str, key_col: str, k: int = 10, seed: int = SEED) -> DataFrame:
-    """Add ``fold``: within a class, the i-th row in (hash, key) order gets i mod k.
-
-    The rank comes from range-bucketed running counts, so no class is sorted
-    by a single task.
-    """
-    ordered = rows.withColumn("_h", keyed_hash(key_col, seed)).withColumn("_one", F.lit(1))
-    ranked = ranking.ordered_running_sums(ordered, [class_col], "_h", ["_one"], tie_col=key_col)
-    return ranked.withColumn("fold", ((F.col("cum__one") - 1) % k).cast("int")).drop("_h", "_one", "cum__one")
-
-
-def _leave_one_out(per_fold: DataFrame, keys: list[str], value_cols: list[str], k: int) -> DataFrame:
-    """From per-fold sums, the sums of all other folds, one row per fold."""
-    agg = per_fold.groupBy(*keys).agg(
-        *[F.sum(v).alias(f"_all_{v}") for v in value_cols],
-        *[F.sum(F.when(F.col("fold") == f, F.col(v))).alias(f"_f{f}_{v}") for f in range(k) for v in value_cols],
-    )
-    return agg.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(f).alias("fold"), *[
-            (F.col(f"_all_{v}") - F.coalesce(F.col(f"_f{f}_{v}"), F.lit(0))).alias(v) for v in value_cols
-        ])
-        for f in range(k)
-    ])))
-
-
 def count_nb_cross_validation(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """k-fold stratified cross-validation of the log-share model, per fold.
 
@@ -210,12 +186,12 @@ def count_nb_cross_validation(spark: SparkSession, tables_dir: str, k: int = 10)
     folded = stratified_fold(rows, "_class", "line_id", k)
     folded = runtime.pin(folded.select("line_id", "label", "features", "fold"))
     stats = position_class_stats(folded, by=["fold"]).select("fold", "feature", "total_spam", "total_ham")
-    train_stats = _leave_one_out(stats, ["feature"], ["total_spam", "total_ham"], k)
+    train_stats = leave_one_out(stats, ["feature"], ["total_spam", "total_ham"], k)
     weights = bayes.log_share_weights(train_stats, 0.0, by=["fold"])
     class_counts = folded.groupBy("fold").agg(
         F.count_if(is_spam("label") == 1).alias("n_spam"), F.count(F.lit(1)).alias("n_all")
     ).withColumn("_one", F.lit(1))
-    train_counts = _leave_one_out(class_counts, ["_one"], ["n_spam", "n_all"], k)
+    train_counts = leave_one_out(class_counts, ["_one"], ["n_spam", "n_all"], k)
     priors = train_counts.select(
         "fold",
         log_ratio(F.col("n_spam"), F.col("n_all")).alias("prior_spam"),

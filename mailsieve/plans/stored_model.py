@@ -17,7 +17,11 @@ from mailsieve.functions.numeric import pct
 from mailsieve.operators import bayes
 from mailsieve.sources.count_lines import count_rows, is_spam
 from mailsieve.sources.model_files import (
+    model_mean_thresholds,
+    model_moments,
     model_priors,
+    model_stats,
+    model_weights,
     read_model_lines,
     scoring_weights,
 )
@@ -157,3 +161,37 @@ def compare_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if((actual == 0) & (F.col("prediction") == 1)).alias("false_spam"),
         F.count_if((actual == 1) & (F.col("prediction") == 0)).alias("false_ham"),
     ).withColumn("accuracy_pct", pct(F.col("correct"), F.col("total")))
+
+
+def scan_model_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model's PROBSPAM (label 1) and PROBHAM (label 0) lines, typed."""
+    return model_weights(_model_lines(spark, tables_dir))
+
+
+def scan_model_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_stats(_model_lines(spark, tables_dir))
+
+
+def scan_model_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_moments(_model_lines(spark, tables_dir)).select(
+        "model", "scope", F.col("feature").cast("int"), "mean", "stddev"
+    )
+
+
+def evaluate_bernoulli_nb(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Above/not-above-mean contingency table per position and class.
+
+    The threshold is the stored model's overall mean of the position; each
+    cell's share is of all valid lines of its class.
+    """
+    from mailsieve.plans.count_stats import _with_class_share, contingency_counts
+
+    rows = count_rows(spark, tables_dir)
+    thresholds = model_mean_thresholds(_model_lines(spark, tables_dir), model)
+    counts = contingency_counts(rows, thresholds)
+    shared = _with_class_share(counts, rows)
+    return shared.select(
+        "feature",
+        F.when(F.col("label") == 1, F.lit("spam")).otherwise(F.lit("ham")).alias("label"),
+        "above", "n", "p",
+    )
