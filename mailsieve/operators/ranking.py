@@ -33,12 +33,15 @@ def ordered_running_sums(
     descending: bool = False,
     tie_col: str | None = None,
     n_ranges: int = DEFAULT_RANGES,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over the rows of the group up to this one.
 
     Rows are ordered by ``order_col`` (then ``tie_col`` when given), ascending
     or descending, and the running sum includes the current row.  ``order_col``
-    must be numeric and not NaN.
+    must be numeric and not NaN.  ``bounds`` may supply precomputed range
+    boundaries (``_bounds`` array<double> on the sort key, keyed by some of
+    the ``by`` columns, e.g. from ``range_bounds``), saving the quantile pass.
     """
     by = list(by)
     data = df
@@ -48,13 +51,16 @@ def ordered_running_sums(
     key = F.col(order_col).cast("double")
     key = -key if descending else key
     data = data.withColumn("_key", key)
-    qs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = runtime.pin(
-        data.groupBy(*by).agg(F.percentile_approx("_key", qs, 10000).alias("_bounds"))
-    )
+    if bounds is None:
+        bounds = range_bounds(data, by, "_key", n_ranges)
     n_groups = bounds.count()
     b = runtime.maybe_broadcast(bounds, n_groups, BOUNDS_BROADCAST_LIMIT)
-    ranged = data.join(b, by).withColumn(
+    keys = [c for c in bounds.columns if c != "_bounds"]
+    if not keys:
+        keys = ["_g1"]
+        data, b = data.withColumn("_g1", F.lit(1)), b.withColumn("_g1", F.lit(1))
+    ranged = data.join(b, keys).drop("_g1")
+    ranged = ranged.withColumn(
         "_range", F.size(F.filter("_bounds", lambda q: q < F.col("_key")))
     ).drop("_bounds")
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(v).alias(f"_rt_{v}") for v in value_cols])
@@ -74,6 +80,12 @@ def ordered_running_sums(
     return out.drop(*drop)
 
 
+def range_bounds(df: DataFrame, by: Sequence[str], key: str, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """Approximate quantile boundaries of ``key`` per group (a small, pinned table)."""
+    qs = [i / n_ranges for i in range(1, n_ranges)]
+    return runtime.pin(df.groupBy(*by).agg(F.percentile_approx(key, qs, 1000).alias("_bounds")))
+
+
 def score_class_counts(scored: DataFrame, by: Sequence[str], score: str, positive: Column) -> DataFrame:
     """``by..., score, pos, neg``: examples per distinct score (map-side combined)."""
     return scored.groupBy(*by, score).agg(

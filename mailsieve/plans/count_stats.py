@@ -179,3 +179,118 @@ def bernoulli_conditionals(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = count_rows(spark, tables_dir)
     counts = contingency_counts(rows, _overall_mean_thresholds(rows))
     return _with_class_share(counts, rows).select("feature", "label", "above", "n", "p")
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over views named after
+# the tables; the test suite runs them with DuckDB and compares.
+
+VALID_COUNT_ROWS_SQL = r"""
+WITH _trimmed AS (
+  SELECT line_id, mailbox, received_at, loaded_at, rtrim(line, ' ') AS t FROM count_lines
+), _shaped AS (
+  SELECT *, list_transform(string_split(t, ' '), lambda x: TRY_CAST(x AS INTEGER)) AS ints
+  FROM _trimmed WHERE t <> '' AND regexp_full_match(t, '[+-]?[0-9]+( [+-]?[0-9]+)*')
+), valid_rows AS (
+  SELECT line_id, mailbox, received_at, loaded_at, t AS text,
+         ints[len(ints)] AS label, ints[1:len(ints) - 1] AS features,
+         CASE WHEN ints[len(ints)] = 1 THEN 1 ELSE 0 END AS cls
+  FROM _shaped WHERE list_bool_and(list_transform(ints, lambda v: v IS NOT NULL))
+), cells AS (
+  SELECT line_id, cls, CAST(unnest(range(len(features))) AS INTEGER) AS feature,
+         CAST(unnest(features) AS BIGINT) AS value
+  FROM valid_rows
+), scoped_cells AS (
+  SELECT CASE WHEN cls = 1 THEN 'spam' ELSE 'ham' END AS scope, feature, value FROM cells
+  UNION ALL SELECT 'total', feature, value FROM cells
+)
+"""
+
+SCAN_COUNT_LINES_SQL = VALID_COUNT_ROWS_SQL + "SELECT line_id, label, features FROM valid_rows"
+
+MAIL_TOKEN_TOTALS_SQL = VALID_COUNT_ROWS_SQL + """
+SELECT line_id, cls AS label, CAST(len(features) AS INTEGER) AS n_features,
+       CAST(coalesce(list_sum(features), 0) AS BIGINT) AS n_tokens
+FROM valid_rows"""
+
+CLASS_DOC_COUNTS_SQL = VALID_COUNT_ROWS_SQL + """
+SELECT s.scope, CAST(coalesce(c.n, 0) AS BIGINT) AS n_docs
+FROM (VALUES ('spam'), ('ham'), ('total')) s(scope)
+LEFT JOIN (
+  SELECT CASE WHEN cls = 1 THEN 'spam' ELSE 'ham' END AS scope, count(*) AS n FROM valid_rows GROUP BY 1
+  UNION ALL SELECT 'total', count(*) FROM valid_rows
+) c USING (scope)"""
+
+CLASS_TOKEN_TOTALS_SQL = VALID_COUNT_ROWS_SQL + """
+SELECT s.scope, CAST(coalesce(c.n, 0) AS BIGINT) AS n_tokens
+FROM (VALUES ('spam'), ('ham'), ('total')) s(scope)
+LEFT JOIN (
+  SELECT CASE WHEN cls = 1 THEN 'spam' ELSE 'ham' END AS scope, sum(coalesce(list_sum(features), 0)) AS n
+  FROM valid_rows GROUP BY 1
+  UNION ALL SELECT 'total', sum(coalesce(list_sum(features), 0)) FROM valid_rows
+) c USING (scope)"""
+
+FEATURE_SUMS_SQL = VALID_COUNT_ROWS_SQL + """
+SELECT scope, feature, CAST(sum(value) AS BIGINT) AS total, count(*) AS lines
+FROM scoped_cells GROUP BY scope, feature"""
+
+FEATURE_MEANS_SQL = VALID_COUNT_ROWS_SQL + """
+SELECT scope, feature, CAST(sum(value) AS DOUBLE) / count(*) AS mean
+FROM scoped_cells GROUP BY scope, feature"""
+
+FEATURE_STDDEVS_SQL = VALID_COUNT_ROWS_SQL + """
+SELECT scope, feature, stddev_pop(value) AS stddev FROM scoped_cells GROUP BY scope, feature"""
+
+CLASS_LOG_PRIORS_SQL = VALID_COUNT_ROWS_SQL + """
+SELECT cls AS label, count(*) AS n_docs,
+       CAST(sum(coalesce(list_sum(features), 0)) AS BIGINT) AS n_tokens,
+       ln(count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM valid_rows)) AS log_prior
+FROM valid_rows GROUP BY cls"""
+
+FEATURE_LOG_SHARES_SQL = VALID_COUNT_ROWS_SQL + """
+, per AS (
+  SELECT feature, CAST(sum(CASE WHEN cls = 1 THEN value ELSE 0 END) AS DOUBLE) AS s1,
+         CAST(sum(CASE WHEN cls = 0 THEN value ELSE 0 END) AS DOUBLE) AS s0
+  FROM cells GROUP BY feature
+)
+SELECT feature, 1 AS label,
+       CASE WHEN s1 + s0 = 0 THEN NULL WHEN s1 = 0 THEN CAST('-inf' AS DOUBLE) ELSE ln(s1 / (s1 + s0)) END AS log_weight
+FROM per
+UNION ALL
+SELECT feature, 0,
+       CASE WHEN s1 + s0 = 0 THEN NULL WHEN s0 = 0 THEN CAST('-inf' AS DOUBLE) ELSE ln(s0 / (s1 + s0)) END
+FROM per"""
+
+TOKEN_RECONCILIATION_SQL = VALID_COUNT_ROWS_SQL + """
+, by_row AS (
+  SELECT CASE WHEN cls = 1 THEN 'spam' ELSE 'ham' END AS scope, sum(coalesce(list_sum(features), 0)) AS n
+  FROM valid_rows GROUP BY 1
+  UNION ALL SELECT 'total', sum(coalesce(list_sum(features), 0)) FROM valid_rows
+), by_feature AS (
+  SELECT scope, sum(value) AS n FROM scoped_cells GROUP BY scope
+)
+SELECT s.scope, CAST(coalesce(r.n, 0) AS BIGINT) AS by_row, CAST(coalesce(f.n, 0) AS BIGINT) AS by_feature,
+       coalesce(r.n, 0) = coalesce(f.n, 0) AS ok
+FROM (VALUES ('spam'), ('ham'), ('total')) s(scope)
+LEFT JOIN by_row r USING (scope) LEFT JOIN by_feature f USING (scope)"""
+
+TOP_FEATURES_BY_COUNT_SQL = VALID_COUNT_ROWS_SQL + """
+, train_cells AS (
+  SELECT c.* FROM cells c
+  WHERE CAST('0x' || substr(md5('1:' || CAST(c.line_id AS VARCHAR)), 1, 8) AS BIGINT) >= 0.1 * 4294967296
+), totals AS (
+  SELECT feature, CAST(sum(value) AS BIGINT) AS total FROM train_cells GROUP BY feature
+)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, feature) AS INTEGER) AS rank, feature, total
+FROM totals ORDER BY total DESC, feature LIMIT 100"""
+
+BERNOULLI_COUNTS_SQL = VALID_COUNT_ROWS_SQL + """
+, thresholds AS (SELECT feature, avg(value) AS t FROM cells GROUP BY feature),
+grid AS (
+  SELECT feature, label, above FROM thresholds, (VALUES (1), (0)) l(label), (VALUES (true), (false)) a(above)
+), counted AS (
+  SELECT c.feature, c.cls AS label, c.value > t.t AS above, count(*) AS n
+  FROM cells c JOIN thresholds t USING (feature) GROUP BY 1, 2, 3
+)
+SELECT g.feature, g.label, g.above, coalesce(n, 0) AS n
+FROM grid g LEFT JOIN counted c ON c.feature = g.feature AND c.label = g.label AND c.above = g.above"""

@@ -19,6 +19,7 @@ from mailsieve.functions.parsing import is_blank
 from mailsieve.operators import bayes, ranking
 from mailsieve.operators.folds import leave_one_out, stratified_fold
 from mailsieve.operators.features import position_class_stats, row_token_total
+from mailsieve.plans.count_stats import VALID_COUNT_ROWS_SQL as _VALID
 from mailsieve.sources.count_lines import count_rows, is_spam, load_count_tables, read_count_lines
 
 SEED = 1
@@ -245,3 +246,43 @@ def approx_mail_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("_values").alias("value"))),
         "n",
     ).select("label", "q", "n", F.col("value").cast("bigint").alias("value"))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_TEST_LINE = "CAST('0x' || substr(md5('1:' || CAST({id} AS VARCHAR)), 1, 8) AS BIGINT) < 0.1 * 4294967296"
+
+SPLIT_COUNT_LINES_SQL = f"""
+SELECT line_id, CASE WHEN {_TEST_LINE.format(id='line_id')} THEN 'test' ELSE 'train' END AS split
+FROM count_lines WHERE rtrim(line, ' ') <> ''"""
+
+HOLDOUT_NB_ACCURACY_SQL = _VALID + f"""
+, sided AS (SELECT *, {_TEST_LINE.format(id='line_id')} AS is_test FROM valid_rows),
+train_cells AS (SELECT c.* FROM cells c JOIN sided s USING (line_id) WHERE NOT s.is_test),
+per AS (
+  SELECT feature, CAST(sum(CASE WHEN cls = 1 THEN value ELSE 0 END) AS DOUBLE) AS s1,
+         CAST(sum(CASE WHEN cls = 0 THEN value ELSE 0 END) AS DOUBLE) AS s0
+  FROM train_cells GROUP BY feature
+), w AS (
+  SELECT feature,
+         CASE WHEN s1 + s0 = 0 THEN NULL WHEN s1 = 0 THEN CAST('-inf' AS DOUBLE) ELSE ln(s1 / (s1 + s0)) END AS w1,
+         CASE WHEN s1 + s0 = 0 THEN NULL WHEN s0 = 0 THEN CAST('-inf' AS DOUBLE) ELSE ln(s0 / (s1 + s0)) END AS w0
+  FROM per
+), pri AS (
+  SELECT ln(count(*) FILTER (WHERE cls = 1) / CAST(count(*) AS DOUBLE)) AS p1,
+         ln(count(*) FILTER (WHERE cls = 0) / CAST(count(*) AS DOUBLE)) AS p0,
+         count(*) AS n_train
+  FROM sided WHERE NOT is_test
+), ev AS (
+  SELECT c.line_id, sum(c.value * w.w1) AS e1, sum(c.value * w.w0) AS e0
+  FROM cells c JOIN sided s USING (line_id) JOIN w USING (feature)
+  WHERE s.is_test AND c.value > 0 GROUP BY c.line_id
+), scored AS (
+  SELECT s.cls, pri.p1 + coalesce(ev.e1, 0) AS s1, pri.p0 + coalesce(ev.e0, 0) AS s0
+  FROM sided s CROSS JOIN pri LEFT JOIN ev USING (line_id) WHERE s.is_test
+)
+SELECT (SELECT n_train FROM pri) AS train_lines, count(*) AS test_lines,
+       count(*) FILTER (WHERE (CASE WHEN s0 > s1 THEN 0 ELSE 1 END) = cls) AS correct,
+       100.0 * count(*) FILTER (WHERE (CASE WHEN s0 > s1 THEN 0 ELSE 1 END) = cls) / count(*) AS accuracy_pct
+FROM scored"""

@@ -62,3 +62,32 @@ def linear_error_by_file(
         F.coalesce(F.sum(y_hat), F.lit(0.0)).alias("total"),
         F.coalesce(F.sum(err * err), F.lit(0.0)).alias("cost"),
     )
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+VALID_POINTS_SQL = r"""
+WITH _fields AS (
+  SELECT point_id, source_file,
+         list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f
+  FROM point_lines WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> ''
+), valid_points AS (
+  SELECT point_id, source_file, list_transform(f, lambda x: TRY_CAST(x AS DOUBLE)) AS v
+  FROM _fields
+  WHERE len(f) BETWEEN 1 AND 11
+    AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')))
+), theta AS (SELECT [0.01, 0.03, 4.0, 2.0, 0.9, 2.0, 0.8, 0.9, 2.0, 3.0, 0.1]::DOUBLE[] AS t),
+predicted AS (
+  SELECT point_id, source_file, v[1] AS y,
+         t[1] + coalesce(list_sum(list_transform(range(2, len(v) + 1), lambda i: v[i] * t[i])), 0) AS y_hat
+  FROM valid_points, theta
+)
+"""
+
+LINEAR_MODEL_PREDICTIONS_SQL = VALID_POINTS_SQL + "SELECT point_id, y, y_hat FROM predicted"
+
+LINEAR_PREDICTION_SUM_SQL = VALID_POINTS_SQL + """
+SELECT count(*) AS n_rows, coalesce(sum(y_hat), 0) AS total FROM predicted"""
+
+LINEAR_SQUARED_ERROR_SQL = VALID_POINTS_SQL + """
+SELECT count(*) AS n_rows, coalesce(sum((y_hat - y) * (y_hat - y)), 0) AS cost FROM predicted"""

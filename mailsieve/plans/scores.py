@@ -36,35 +36,68 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usable_scores(read_filter_scores(spark, f"{tables_dir.rstrip('/')}/filter_scores.parquet"))
 
 
-POSITIVE = F.col("label") == 1
+def _positive() -> F.Column:
+    return F.col("label") == 1
 
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.roc_curve(_scores(spark, tables_dir), ["run"], "score", POSITIVE)
+    return ranking.roc_curve(_scores(spark, tables_dir), ["run"], "score", _positive())
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.roc_auc(_scores(spark, tables_dir), ["run"], "score", POSITIVE)
+    return ranking.roc_auc(_scores(spark, tables_dir), ["run"], "score", _positive())
 
 
 def roc_auc_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = _scores(spark, tables_dir).filter(F.col("fold").isNotNull())
-    return ranking.roc_auc(scored, ["run", "fold"], "score", POSITIVE)
+    return ranking.roc_auc(scored, ["run", "fold"], "score", _positive())
 
 
 def approx_roc_auc_binned(spark: SparkSession, tables_dir: str, bins: int = 100_000) -> DataFrame:
-    return ranking.binned_roc_auc(_scores(spark, tables_dir), ["run"], "score", POSITIVE, bins)
+    return ranking.binned_roc_auc(_scores(spark, tables_dir), ["run"], "score", _positive(), bins)
 
 
 def score_run_accuracy(spark: SparkSession, tables_dir: str, cutoff: float = 0.5) -> DataFrame:
     """Confusion counts and accuracy per run, spam predicted when score >= cutoff."""
     s = _scores(spark, tables_dir)
     pred = F.col("score") >= F.lit(float(cutoff))
+    positive = _positive()
     agg = s.groupBy("run").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(pred & POSITIVE).alias("tp"),
-        F.count_if(pred & ~POSITIVE).alias("fp"),
-        F.count_if(~pred & ~POSITIVE).alias("tn"),
-        F.count_if(~pred & POSITIVE).alias("fn"),
+        F.count_if(pred & positive).alias("tp"),
+        F.count_if(pred & ~positive).alias("fp"),
+        F.count_if(~pred & ~positive).alias("tn"),
+        F.count_if(~pred & positive).alias("fn"),
     )
     return agg.withColumn("accuracy_pct", pct(F.col("tp") + F.col("tn"), F.col("n_rows")))
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+USABLE_SCORES_SQL = """
+WITH usable AS (
+  SELECT DISTINCT ON (score_id) * FROM filter_scores
+  WHERE score IS NOT NULL AND NOT isnan(score) AND label IS NOT NULL
+)
+"""
+
+ROC_AUC_SQL = USABLE_SCORES_SQL + """
+, per_score AS (
+  SELECT run, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM usable GROUP BY run, score
+), cum AS (
+  SELECT *, sum(pos) OVER (PARTITION BY run ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS tp FROM per_score
+)
+SELECT run, CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) = 0 OR sum(neg) = 0 THEN NULL
+            ELSE sum(neg * (tp - pos / 2.0)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+FROM cum GROUP BY run"""
+
+SCORE_RUN_ACCURACY_SQL = USABLE_SCORES_SQL + """
+SELECT run, count(*) AS n_rows,
+       count(*) FILTER (WHERE score >= 0.5 AND label = 1) AS tp,
+       count(*) FILTER (WHERE score >= 0.5 AND label <> 1) AS fp,
+       count(*) FILTER (WHERE score < 0.5 AND label <> 1) AS tn,
+       count(*) FILTER (WHERE score < 0.5 AND label = 1) AS fn,
+       100.0 * count(*) FILTER (WHERE (score >= 0.5) = (label = 1)) / count(*) AS accuracy_pct
+FROM usable GROUP BY run"""

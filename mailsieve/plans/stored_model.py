@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mailsieve import runtime
 from mailsieve.functions.numeric import pct
 from mailsieve.operators import bayes
+from mailsieve.plans.count_stats import VALID_COUNT_ROWS_SQL
 from mailsieve.sources.count_lines import count_rows, is_spam
 from mailsieve.sources.model_files import (
     model_mean_thresholds,
@@ -195,3 +196,70 @@ def evaluate_bernoulli_nb(spark: SparkSession, tables_dir: str, model: str = DEF
         F.when(F.col("label") == 1, F.lit("spam")).otherwise(F.lit("ham")).alias("label"),
         "above", "n", "p",
     )
+
+
+# ----------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_MODEL_SQL = r"""
+, weight_lines AS (
+  SELECT model, CASE WHEN file = 'PROBSPAM' THEN 1 ELSE 0 END AS label,
+         regexp_split_to_array(trim(line), '\s+') AS f
+  FROM model_lines WHERE file IN ('PROBSPAM', 'PROBHAM')
+), weights_long AS (
+  SELECT model, TRY_CAST(f[1] AS INTEGER) AS feature, label,
+         CASE WHEN f[2] = 'NaN' THEN NULL ELSE CAST(f[2] AS DOUBLE) END AS log_weight
+  FROM weight_lines
+), weights AS (
+  SELECT model, feature, max(CASE WHEN label = 1 THEN log_weight END) AS w_spam,
+         max(CASE WHEN label = 0 THEN log_weight END) AS w_ham
+  FROM weights_long GROUP BY model, feature
+), priors AS (
+  SELECT model,
+         max(CASE WHEN split_part(line, chr(9), 1) = 'P(spam)' THEN CAST(split_part(line, chr(9), 2) AS DOUBLE) END) AS p_spam,
+         max(CASE WHEN split_part(line, chr(9), 1) = 'P(ham)' THEN CAST(split_part(line, chr(9), 2) AS DOUBLE) END) AS p_ham
+  FROM model_lines WHERE file = 'STATS' GROUP BY model
+), evidence AS (
+  SELECT w.model, c.line_id, sum(c.value * w.w_spam) AS e_spam, sum(c.value * w.w_ham) AS e_ham
+  FROM cells c JOIN weights w ON w.feature = c.feature WHERE c.value > 0 GROUP BY 1, 2
+), scored_all AS (
+  SELECT p.model, r.line_id, r.label, r.cls,
+         p.p_spam + coalesce(e.e_spam, 0) AS score_spam, p.p_ham + coalesce(e.e_ham, 0) AS score_ham
+  FROM valid_rows r CROSS JOIN priors p
+  LEFT JOIN evidence e ON e.line_id = r.line_id AND e.model = p.model
+), scored AS (
+  SELECT *, CASE WHEN score_ham > score_spam THEN 0 ELSE 1 END AS prediction
+  FROM scored_all WHERE model = 'nb-2026-08'
+)
+"""
+
+NB_SCORES_WITH_PRIORS_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + "SELECT line_id, score_spam, score_ham FROM scored"
+
+NB_OUTCOME_COUNTS_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + """
+SELECT count(*) FILTER (WHERE prediction = label) AS correct,
+       count(*) FILTER (WHERE prediction <> label) AS wrong, count(*) AS total
+FROM scored"""
+
+NB_CONFUSION_MATRIX_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + """
+SELECT g.actual, g.predicted, count(s.line_id) AS n
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(actual, predicted)
+LEFT JOIN scored s ON s.cls = g.actual AND s.prediction = g.predicted
+GROUP BY 1, 2"""
+
+COMPARE_STORED_MODELS_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + """
+, judged AS (SELECT *, CASE WHEN score_ham > score_spam THEN 0 ELSE 1 END AS prediction FROM scored_all)
+SELECT model, count(*) AS total, count(*) FILTER (WHERE prediction = cls) AS correct,
+       count(*) FILTER (WHERE cls = 0 AND prediction = 1) AS false_spam,
+       count(*) FILTER (WHERE cls = 1 AND prediction = 0) AS false_ham,
+       100.0 * count(*) FILTER (WHERE prediction = cls) / count(*) AS accuracy_pct
+FROM judged GROUP BY model"""
+
+SCAN_MODEL_WEIGHTS_SQL = r"""
+WITH weight_lines AS (
+  SELECT model, CASE WHEN file = 'PROBSPAM' THEN 1 ELSE 0 END AS label,
+         regexp_split_to_array(trim(line), '\s+') AS f
+  FROM model_lines WHERE file IN ('PROBSPAM', 'PROBHAM')
+)
+SELECT model, TRY_CAST(f[1] AS INTEGER) AS feature, label,
+       CASE WHEN f[2] = 'NaN' THEN NULL ELSE CAST(f[2] AS DOUBLE) END AS log_weight
+FROM weight_lines"""
