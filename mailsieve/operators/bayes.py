@@ -118,7 +118,7 @@ def dense_vectors(weights: DataFrame, keys: Sequence[str], value_cols: Sequence[
     idx = F.sequence(F.lit(0), F.col("_maxf"))
 
     def lookup(field: str):
-        return lambda i: F.element_at(F.col("_m"), i)[field]
+        return lambda i: F.try_element_at(F.col("_m"), i)[field]
 
     vecs = [F.transform(idx, lookup(c)).alias(f"{c}_vec") for c in value_cols]
     return per_model.select(*keys, *vecs)

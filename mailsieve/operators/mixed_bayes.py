@@ -116,7 +116,7 @@ def model_row(table: ArffTable, classes: DataFrame, numeric: DataFrame, nominal:
             counts = F.col(_col("cnt", c, attr.name))
             known = F.coalesce(F.col(_col("kn", c, attr.name)), F.lit(0))
             vals = [
-                F.log((F.coalesce(F.element_at(counts, F.lit(v)), F.lit(0)) + 1) / (known + len(dom)))
+                F.log((F.coalesce(F.try_element_at(counts, F.lit(v)), F.lit(0)) + 1) / (known + len(dom)))
                 for v in dom
             ]
             exprs.append(
@@ -138,7 +138,7 @@ def log_joint(table: ArffTable, c: str) -> Column:
         total = total + F.when(x.isNotNull() & mu.isNotNull(), dens).otherwise(F.lit(0.0))
     for attr in table.nominal:
         x = F.col(attr.name)
-        lf = F.element_at(F.col(_col("lf", c, attr.name)), x)
+        lf = F.try_element_at(F.col(_col("lf", c, attr.name)), x)
         total = total + F.when(x.isNotNull(), F.coalesce(lf, F.lit(0.0))).otherwise(F.lit(0.0))
     return total
 

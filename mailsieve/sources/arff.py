@@ -159,9 +159,9 @@ def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
 
     def value_of(name: str) -> Column:
         pos = F.array_position("_names", name).cast("int")
-        raw = F.when(pos > 0, F.element_at("_fields", F.greatest(pos, F.lit(1))))
+        raw = F.when(pos > 0, F.try_element_at("_fields", F.greatest(pos, F.lit(1))))
         raw = F.when(raw != MISSING, raw)
-        return raw.cast("double") if kinds[name] == "numeric" else raw
+        return raw.try_cast("double") if kinds[name] == "numeric" else raw
 
     rows = data.filter(F.col("_ok")).select("line_id", "file", *[value_of(n).alias(n) for n in names])
     invalid = data.filter(~F.col("_ok")).select("line_id", "file", "line")

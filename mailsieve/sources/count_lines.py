@@ -55,7 +55,7 @@ def classify_count_lines(lines: DataFrame) -> DataFrame:
         "received_at",
         "loaded_at",
         F.when(valid, F.lit("valid")).otherwise(F.lit("invalid")).alias("status"),
-        F.when(valid, F.element_at("_ints", -1)).alias("label"),
+        F.when(valid, F.try_element_at("_ints", F.lit(-1))).alias("label"),
         F.when(valid, F.slice("_ints", 1, F.size("_ints") - 1)).alias("features"),
         F.xxhash64("_text").alias("text_hash"),
         F.when(~valid, F.col("line")).alias("line"),

@@ -49,9 +49,9 @@ def model_weights(model_lines: DataFrame) -> DataFrame:
     fields = F.split(F.trim(F.col("line")), r"\s+")
     return lines.select(
         "model",
-        F.element_at(fields, 1).try_cast("int").alias("feature"),
+        F.try_element_at(fields, F.lit(1)).try_cast("int").alias("feature"),
         F.when(F.col("file") == "PROBSPAM", F.lit(1)).otherwise(F.lit(0)).alias("label"),
-        java_double(F.element_at(fields, 2)).alias("log_weight"),
+        java_double(F.try_element_at(fields, F.lit(2))).alias("log_weight"),
     )
 
 
@@ -109,7 +109,7 @@ def model_moments(model_lines: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("model", "file", "feature").orderBy("entry_id")
     scoped = lines.withColumn("_n", F.row_number().over(order)).withColumn(
-        "scope", F.element_at(F.array(*[F.lit(s) for s in MOMENT_SCOPES]), F.col("_n").cast("int"))
+        "scope", F.try_element_at(F.array(*[F.lit(s) for s in MOMENT_SCOPES]), F.col("_n").cast("int"))
     ).filter(F.col("_n") <= len(MOMENT_SCOPES))
     return scoped.groupBy("model", "scope", "feature").agg(
         F.max(F.when(F.col("file") == "MEAN", F.col("value"))).alias("mean"),

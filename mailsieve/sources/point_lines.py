@@ -37,7 +37,7 @@ def classify_point_lines(lines: DataFrame, max_fields: int = MAX_FIELDS) -> Data
     valid = F.col("reason").isNull()
     return staged.select(
         "point_id", "source_file", "line", "reason",
-        F.when(valid, F.element_at("_vals", 1)).alias("y"),
+        F.when(valid, F.try_element_at("_vals", F.lit(1))).alias("y"),
         F.when(valid, F.slice("_vals", 2, n - 1)).alias("features"),
     )
 
