@@ -29,21 +29,35 @@ def is_blank(line: Column) -> Column:
     return rtrim_spaces(line) == ""
 
 
+# Ten or more digits in a row: the only way a well-formed field can overflow 32 bits.
+LONG_DIGITS_PATTERN = r"[0-9]{10}"
+
+
 def int_fields(text: Column) -> Column:
-    """Split single-space separated text into 32-bit ints (NULL where out of range)."""
-    return F.transform(F.split(text, " "), lambda x: x.try_cast("int"))
+    """Split single-space separated text into 32-bit ints (NULL where out of range).
+
+    An array cast, so it runs in generated code rather than per element.
+    """
+    return F.split(text, " ").try_cast("array<int>")
 
 
 def count_line_reason(raw: Column, text: Column, ints: Column) -> Column:
-    """Why a non-blank count line is invalid, or NULL when it is valid."""
+    """Why a non-blank count line is invalid, or NULL when it is valid.
+
+    The element-wise range check only runs on lines holding a run of ten or
+    more digits, so ordinary lines are judged by one regular expression.
+    """
     shape_ok = text.rlike(COUNT_LINE_PATTERN)
+    out_of_range = F.when(
+        text.rlike(LONG_DIGITS_PATTERN), ~F.forall(ints, lambda v: v.isNotNull())
+    ).otherwise(F.lit(False))
     return (
         F.when(raw.contains("\r"), F.lit("carriage return"))
         .when(raw.contains("\t"), F.lit("tab separator"))
         .when(text.startswith(" "), F.lit("leading space"))
         .when(text.contains("  "), F.lit("doubled space"))
         .when(~shape_ok, F.lit("field is not an integer"))
-        .when(~F.forall(ints, lambda v: v.isNotNull()), F.lit("integer out of 32-bit range"))
+        .when(out_of_range, F.lit("integer out of 32-bit range"))
     )
 
 

@@ -141,29 +141,35 @@ def score_counts(
     priors: DataFrame | None,
     keys: Sequence[str],
     weighting: str = "count",
+    method: str = "auto",
     dense_limit: int = DENSE_WIDTH_LIMIT,
 ) -> DataFrame:
-    """Add ``score_spam`` and ``score_ham`` to every row.
+    """Add ``score_spam`` and ``score_ham`` to every row (``features`` is dropped).
 
     ``rows`` carries ``line_id``, ``features`` and the ``keys`` columns that
     pick its model; ``weights`` is ``keys..., feature, w_spam, w_ham``;
     ``priors`` is ``keys..., prior_spam, prior_ham`` or None for no priors.
     ``weighting`` is 'count' (count * weight) or 'presence' (weight once).
+
+    ``method``: 'cells' explodes nonzero counts, joins them to the weights
+    and sums per row -- all code-generated, the default for batch jobs;
+    'dense' scores each row in place against a broadcast dense vector -- no
+    aggregation at all, which streaming queries need; 'auto' picks 'cells'.
+    A model wider than ``dense_limit`` is always scored by cells.
     """
     if weighting not in ("count", "presence"):
         raise ValueError("weighting must be 'count' or 'presence'")
     presence = weighting == "presence"
     keys = list(keys)
     weights = pin(weights)
-    if priors is not None:
+    if priors is None:
+        priors = pin(weights.select(*keys).distinct().withColumn("prior_spam", F.lit(0.0)).withColumn("prior_ham", F.lit(0.0)))
+    else:
         priors = pin(priors)
     width, n_weights = model_size(weights)
-    if width <= dense_limit:
-        model = dense_vectors(weights, keys, ["w_spam", "w_ham"])
-        if priors is not None:
-            model = model.join(priors, keys, "left")
-        else:
-            model = model.withColumn("prior_spam", F.lit(0.0)).withColumn("prior_ham", F.lit(0.0))
+    carried = [c for c in rows.columns if c not in ("features", *keys, "line_id")]
+    if method == "dense" and width <= dense_limit:
+        model = dense_vectors(weights, keys, ["w_spam", "w_ham"]).join(priors, keys, "left")
         scored = rows.join(F.broadcast(model), keys, "left")
         out = scored.withColumn(
             "score_spam",
@@ -174,24 +180,23 @@ def score_counts(
             F.coalesce("prior_ham", F.lit(0.0))
             + F.coalesce(_evidence(F.col("features"), F.col("w_ham_vec"), presence), F.lit(0.0)),
         )
-        return out.drop("w_spam_vec", "w_ham_vec", "prior_spam", "prior_ham")
+        return out.drop("w_spam_vec", "w_ham_vec", "prior_spam", "prior_ham", "features")
 
-    # Wide model: explode nonzero counts and join on position.
-    cells = rows.select(*keys, "line_id", F.posexplode("features").alias("feature", "value")).filter(
-        F.col("value") > 0
+    # Cells: nonzero counts plus one anchor cell per row, so a row without
+    # evidence still comes out (scoring its priors).  The per-row sums are
+    # combined inside each task before the shuffle (one record per row).
+    cells = rows.select(*keys, "line_id", *carried, F.posexplode_outer("features").alias("feature", "value")).filter(
+        (F.col("value") > 0) | (F.col("feature") == 0) | F.col("feature").isNull()
     )
     w = weights.filter(F.col("w_spam").isNotNull() | F.col("w_ham").isNotNull())
-    if n_weights <= BROADCAST_ROW_LIMIT:
-        w = F.broadcast(w)
-    x = F.lit(1.0) if presence else F.col("value").cast("double")
-    evidence = cells.join(w, [*keys, "feature"]).groupBy(*keys, "line_id").agg(
-        F.sum(x * F.col("w_spam")).alias("_ev_spam"), F.sum(x * F.col("w_ham")).alias("_ev_ham")
+    w = F.broadcast(w) if n_weights <= BROADCAST_ROW_LIMIT else w
+    x = F.when(F.col("value") > 0, F.lit(1.0) if presence else F.col("value").cast("double"))
+    per_row = cells.join(w, [*keys, "feature"], "left").groupBy(*keys, "line_id").agg(
+        *[F.first(c).alias(c) for c in carried],
+        F.sum(x * F.col("w_spam")).alias("_ev_spam"),
+        F.sum(x * F.col("w_ham")).alias("_ev_ham"),
     )
-    scored = rows.join(evidence, [*keys, "line_id"], "left")
-    if priors is not None:
-        scored = scored.join(F.broadcast(priors), keys, "left")
-    else:
-        scored = scored.withColumn("prior_spam", F.lit(0.0)).withColumn("prior_ham", F.lit(0.0))
+    scored = per_row.join(F.broadcast(priors), keys, "left")
     return scored.withColumn(
         "score_spam", F.coalesce("prior_spam", F.lit(0.0)) + F.coalesce("_ev_spam", F.lit(0.0))
     ).withColumn(

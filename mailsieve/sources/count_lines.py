@@ -74,7 +74,12 @@ class CountTables:
 def load_count_tables(spark: SparkSession, path: str) -> CountTables:
     """Parse a count-line table once per session and reuse the typed result."""
     key = runtime.source_fingerprint(spark, path)
-    parsed = classify_count_lines(read_count_lines(spark, path))
+    lines = read_count_lines(spark, path)
+    slots = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        # A small, highly compressed input: spread the parse over every slot.
+        lines = lines.repartition(slots)
+    parsed = classify_count_lines(lines)
     stored = _materialize_by_status(spark, parsed, key)
     rows = stored.filter(F.col("status") == "valid").select(
         "line_id", "mailbox", "received_at", "loaded_at", "label", "features", "text_hash"

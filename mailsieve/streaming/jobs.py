@@ -12,13 +12,15 @@ values again, so readers take, per key, the row of the highest batch id and
 duplicates are harmless.  Line routing (the split writer) uses Spark's file
 sink, whose commit log makes it exactly-once.
 
-Invalid lines are quarantined as they arrive, appended per batch under
-``<out_dir>/quarantine``.
+Count lines are parsed once, by a first stream that writes typed rows and
+quarantined lines together (``<out_dir>/typed``, partitioned by status);
+the aggregating stream reads the typed rows.  Regression lines are
+quarantined under ``<out_dir>/quarantine``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,11 @@ from mailsieve.sources.point_lines import POINT_LINES_SCHEMA, classify_point_lin
 LATE_ARRIVAL = "22 days"
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+# Files taken per micro-batch; several, so that a batch spreads over the cores.
+FILES_PER_BATCH = 8
+
+
+def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Arriving Parquet files, oldest first, ``files_per_batch`` per micro-batch."""
     return (
         spark.readStream.schema(schema)
@@ -45,13 +51,7 @@ def read_stream(spark: SparkSession, source_dir: str, schema: str, files_per_bat
     )
 
 
-def _run_updates(
-    agg: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    quarantine: Callable[[DataFrame, int], None] | None = None,
-    source: DataFrame | None = None,
-) -> None:
+def _run_updates(agg: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
             f"{out_dir}/updates"
@@ -86,14 +86,51 @@ def latest(spark: SparkSession, out_dir: str, keys: Sequence[str]) -> DataFrame:
     return picked.select(*keys, "_v.*")
 
 
-def _count_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Parsed count lines of the stream; invalid ones go to the quarantine sink."""
+# Typed files are compact, so the aggregating stream takes more of them at once.
+TYPED_FILES_PER_BATCH = 4 * FILES_PER_BATCH
+
+TYPED_COUNT_SCHEMA = (
+    "line_id bigint, mailbox string, received_at timestamp, loaded_at timestamp, label int, "
+    "features array<int>, text_hash bigint, line string, reason string, status string"
+)
+
+
+def parse_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> str:
+    """Parse arriving count lines once into a typed table; returns its folder.
+
+    Valid rows and quarantined lines are written together, partitioned by
+    status, through the file sink (exactly-once through its commit log).
+    Aggregating streams then read compact typed rows instead of raw text.
+    """
+    typed = f"{out_dir}/typed"
     parsed = classify_count_lines(read_stream(spark, source_dir, COUNT_LINES_SCHEMA))
-    _quarantine_stream(
-        parsed.filter(F.col("status") == "invalid").select("line_id", "mailbox", "line", "reason"),
-        out_dir, checkpoint_dir,
+    q = (
+        parsed.writeStream.format("parquet").partitionBy("status")
+        .option("path", typed)
+        .option("checkpointLocation", f"{checkpoint_dir}/typed")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return typed
+
+
+def _count_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Valid typed rows as a stream; invalid lines land in ``<out_dir>/typed/status=invalid``."""
+    typed = parse_count_stream(spark, source_dir, out_dir, checkpoint_dir)
+    rows = (
+        spark.readStream.schema(TYPED_COUNT_SCHEMA)
+        .option("maxFilesPerTrigger", TYPED_FILES_PER_BATCH)
+        .parquet(typed)
+    )
+    return rows.filter(F.col("status") == "valid")
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Invalid lines seen so far by a count-line stream."""
+    return spark.read.parquet(f"{out_dir}/typed").filter(F.col("status") == "invalid").select(
+        "line_id", "mailbox", "line", "reason"
     )
-    return parsed.filter(F.col("status") == "valid")
 
 
 def class_statistics(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -164,7 +201,7 @@ def nb_evaluation(
     rows = _count_lines(spark, source_dir, out_dir, checkpoint_dir).withColumn("model", F.lit("m"))
     w = weights.withColumn("model", F.lit("m"))
     p = priors.withColumn("model", F.lit("m"))
-    scored = bayes.score_counts(rows, w, p, ["model"]).withColumn("prediction", bayes.predict())
+    scored = bayes.score_counts(rows, w, p, ["model"], method="dense").withColumn("prediction", bayes.predict())
     hit = F.col("prediction") == is_spam("label")
     agg = scored.groupBy().agg(
         F.count_if(hit).alias("correct"), F.count_if(~hit).alias("wrong"), F.count(F.lit(1)).alias("total")

@@ -103,11 +103,11 @@ def _model(train):
     return weights, priors
 
 
-@pytest.mark.parametrize("dense_limit", [bayes.DENSE_WIDTH_LIMIT, 0], ids=["dense", "exploded"])
-def test_scores_and_decisions(train, test_rows, dense_limit):
+@pytest.mark.parametrize("method", ["dense", "cells"])
+def test_scores_and_decisions(train, test_rows, method):
     weights, priors = _model(train)
     rows = test_rows.withColumn("model", F.lit("m"))
-    scored = bayes.score_counts(rows, weights, priors, ["model"], dense_limit=dense_limit)
+    scored = bayes.score_counts(rows, weights, priors, ["model"], method=method)
     got = _by(scored.withColumn("prediction", bayes.predict()).collect(), "line_id")
     expected = {
         11: (-0.721547, -5.521461, 1),
@@ -128,9 +128,12 @@ def test_scores_and_decisions(train, test_rows, dense_limit):
 def test_presence_weighting_and_no_priors(train, test_rows):
     weights, priors = _model(train)
     rows = test_rows.withColumn("model", F.lit("m"))
-    presence = bayes.score_counts(rows, weights, priors, ["model"], weighting="presence")
-    assert bayes.outcome_counts(presence.withColumn("prediction", bayes.predict())).first()["correct"] == 3
+    for method in ("dense", "cells"):
+        presence = bayes.score_counts(rows, weights, priors, ["model"], weighting="presence", method=method)
+        assert bayes.outcome_counts(presence.withColumn("prediction", bayes.predict())).first()["correct"] == 3
     no_prior = _by(bayes.score_counts(rows, weights, None, ["model"]).collect(), "line_id")
+    label_only = rows.limit(1).withColumn("features", F.array().cast("array<int>"))
+    assert bayes.score_counts(label_only, weights, priors, ["model"]).first()["score_spam"] == pytest.approx(-0.510826, abs=1e-6)
     assert no_prior[13]["score_spam"] == 0.0 and no_prior[13]["score_ham"] == 0.0
 
 
