@@ -41,7 +41,8 @@ def ordered_running_sums(
     or descending, and the running sum includes the current row.  ``order_col``
     must be numeric and not NaN.  ``bounds`` may supply precomputed range
     boundaries (``_bounds`` array<double> on the sort key, keyed by some of
-    the ``by`` columns, e.g. from ``range_bounds``), saving the quantile pass.
+    the ``by`` columns, e.g. from ``range_bounds``), saving the quantile pass;
+    such a table must be small (one row per key), as it is broadcast.
     """
     by = list(by)
     data = df
@@ -53,8 +54,9 @@ def ordered_running_sums(
     data = data.withColumn("_key", key)
     if bounds is None:
         bounds = range_bounds(data, by, "_key", n_ranges)
-    n_groups = bounds.count()
-    b = runtime.maybe_broadcast(bounds, n_groups, BOUNDS_BROADCAST_LIMIT)
+        b = runtime.maybe_broadcast(bounds, bounds.count(), BOUNDS_BROADCAST_LIMIT)
+    else:
+        b = F.broadcast(bounds)  # supplied bounds are small by contract (one row per key)
     keys = [c for c in bounds.columns if c != "_bounds"]
     if not keys:
         keys = ["_g1"]

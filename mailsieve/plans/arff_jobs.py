@@ -26,10 +26,15 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load(spark: SparkSession, tables_dir: str, file: str | None = None) -> arff.ArffTable:
+    """Typed rows of one ARFF file (or all), parsed once per input and session."""
     lines = _lines(spark, tables_dir)
     if file is not None:
         lines = lines.filter(F.col("file") == file)
-    return arff.load_arff(lines)
+    table = arff.load_arff(lines)
+    path = f"{tables_dir.rstrip('/')}/arff_lines.parquet"
+    key = f"{runtime.source_fingerprint(spark, path)}-{(file or 'all').replace('.', '_')}"
+    table.rows = runtime.materialize(spark, table.rows, "arff-rows", key)
+    return table
 
 
 def arff_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
