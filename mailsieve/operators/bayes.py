@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.numeric import log_ratio
+from mailsieve.functions.scalars import with_one_row
 from mailsieve.runtime import pin
 from mailsieve.operators.features import position_class_stats
 from mailsieve.sources.count_lines import is_spam
@@ -86,9 +87,7 @@ def multinomial_log_weights(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
         F.count(F.lit(1)).alias("_v"),
     )
     a = F.lit(float(alpha))
-    joined = stats.withColumn("_one", F.lit(1)).join(
-        F.broadcast(totals.withColumn("_one", F.lit(1))), "_one"
-    )  # attaches the single totals row to every position
+    joined = with_one_row(stats, totals)
     w = joined.select(
         "feature",
         F.log((F.col("total_spam") + a) / (F.col("_sum_spam") + a * F.col("_v"))).alias("w_spam"),
@@ -196,7 +195,7 @@ def score_counts(
         F.sum(x * F.col("w_spam")).alias("_ev_spam"),
         F.sum(x * F.col("w_ham")).alias("_ev_ham"),
     )
-    scored = per_row.join(F.broadcast(priors), keys, "left")
+    scored = _attach_priors(per_row, priors, keys)
     return scored.withColumn(
         "score_spam", F.coalesce("prior_spam", F.lit(0.0)) + F.coalesce("_ev_spam", F.lit(0.0))
     ).withColumn(
@@ -204,6 +203,31 @@ def score_counts(
     ).drop("_ev_spam", "_ev_ham", "prior_spam", "prior_ham")
 
 
+# Models whose priors are written into the plan as constants; more are joined.
+INLINE_PRIOR_LIMIT = 1024
+
+
+def _attach_priors(df: DataFrame, priors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``prior_spam`` and ``prior_ham`` for each row's model.
+
+    Priors are two numbers per model, so up to ``INLINE_PRIOR_LIMIT`` models
+    they become a CASE over the model keys (no join at all); beyond that they
+    are joined.
+    """
+    head = priors.limit(INLINE_PRIOR_LIMIT + 1).collect()
+    if len(head) > INLINE_PRIOR_LIMIT:
+        return df.join(F.broadcast(priors), list(keys), "left")
+    spam = F.lit(None).cast("double")
+    ham = F.lit(None).cast("double")
+    for r in head:
+        match = F.lit(True)
+        for k in keys:
+            match = match & (F.col(k) == F.lit(r[k]))
+        spam = F.when(match, F.lit(r["prior_spam"]).cast("double")).otherwise(spam)
+        ham = F.when(match, F.lit(r["prior_ham"]).cast("double")).otherwise(ham)
+    return df.withColumn("prior_spam", spam).withColumn("prior_ham", ham)
+
+
 def predict(score_spam: Column | str = "score_spam", score_ham: Column | str = "score_ham") -> Column:
     """0 (ham) only when the ham score is strictly greater: ties go to spam."""
     s1 = F.col(score_spam) if isinstance(score_spam, str) else score_spam

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsieve.functions.scalars import with_one_row
 from mailsieve.sources.arff import ArffTable
 
 VAR_FLOOR = 1e-9
@@ -63,9 +64,7 @@ def model_row(table: ArffTable, classes: DataFrame, numeric: DataFrame, nominal:
     ``lf__<class, attr>`` (map value -> log frequency).
     """
     cs = table.classes
-    key = list(by) or ["_one"]
-    if not by:
-        classes, numeric, nominal = (d.withColumn("_one", F.lit(1)) for d in (classes, numeric, nominal))
+    key = list(by)
     c_agg = classes.groupBy(*key).agg(
         F.sum("n").alias("_n_all"), *[F.sum(F.when(F.col("class") == c, F.col("n"))).alias(_col("n", c)) for c in cs]
     ).select(*key, *[
@@ -96,10 +95,9 @@ def model_row(table: ArffTable, classes: DataFrame, numeric: DataFrame, nominal:
         ]
     m_agg = nominal.groupBy(*key).agg(*nom_aggs) if nom_aggs else None
     out = c_agg
-    if n_agg is not None:
-        out = out.join(n_agg, key, "left")
-    if m_agg is not None:
-        out = out.join(m_agg, key, "left")
+    for part in (n_agg, m_agg):
+        if part is not None:
+            out = out.join(part, key, "left") if key else with_one_row(out, part)
     exprs = [F.col(k) for k in key] + [F.col(_col("lp", c)) for c in cs]
     for c in cs:
         for a in table.numeric:
@@ -157,12 +155,10 @@ def score(table: ArffTable, rows: DataFrame, model: DataFrame, by: Sequence[str]
     highest log joint, ties going to the class declared first.
     """
     key = list(by)
-    if not key:
-        rows = rows.withColumn("_one", F.lit(1))
-        if "_one" not in model.columns:
-            model = model.withColumn("_one", F.lit(1))
-        key = ["_one"]
-    joined = rows.join(F.broadcast(model), key)
+    if key:
+        joined = rows.join(F.broadcast(model), key)
+    else:
+        joined = with_one_row(rows, model)
     cs = table.classes
     cols = [F.col(lj_col(table, c)) for c in cs]
     scored = joined.select(*rows.columns, *[log_joint(table, c).alias(lj_col(table, c)) for c in cs])
@@ -172,8 +168,7 @@ def score(table: ArffTable, rows: DataFrame, model: DataFrame, by: Sequence[str]
     predicted = F.lit(None).cast("string")
     for c in reversed(cs):
         predicted = F.when(F.col(lj_col(table, c)) == F.col("_top"), F.lit(c)).otherwise(predicted)
-    scored = scored.withColumn("predicted", predicted).drop("_top")
-    return scored.drop("_one") if "_one" in scored.columns else scored
+    return scored.withColumn("predicted", predicted).drop("_top")
 
 
 def posterior(table: ArffTable, c: str) -> Column:

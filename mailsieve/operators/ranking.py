@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mailsieve import runtime
+from mailsieve.functions.scalars import with_one_row
 
 # Ranges per group; each range is sorted by one task.
 DEFAULT_RANGES = 64
@@ -45,23 +46,19 @@ def ordered_running_sums(
     such a table must be small (one row per key), as it is broadcast.
     """
     by = list(by)
-    data = df
-    if not by:
-        data = data.withColumn("_group", F.lit(0))
-        by = ["_group"]
+    grouped = bool(by)
     key = F.col(order_col).cast("double")
-    key = -key if descending else key
-    data = data.withColumn("_key", key)
+    data = df.withColumn("_key", -key if descending else key)
     if bounds is None:
         bounds = range_bounds(data, by, "_key", n_ranges)
         b = runtime.maybe_broadcast(bounds, bounds.count(), BOUNDS_BROADCAST_LIMIT)
     else:
         b = F.broadcast(bounds)  # supplied bounds are small by contract (one row per key)
     keys = [c for c in bounds.columns if c != "_bounds"]
-    if not keys:
-        keys = ["_g1"]
-        data, b = data.withColumn("_g1", F.lit(1)), b.withColumn("_g1", F.lit(1))
-    ranged = data.join(b, keys).drop("_g1")
+    ranged = data.join(b, keys) if keys else with_one_row(data, bounds)
+    if not grouped:
+        ranged = ranged.withColumn("_group", F.lit(0))
+        by = ["_group"]
     ranged = ranged.withColumn(
         "_range", F.size(F.filter("_bounds", lambda q: q < F.col("_key")))
     ).drop("_bounds")
@@ -103,9 +100,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str], score: str, positive: Column
     counts = score_class_counts(scored, by, score, positive)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     cum = ordered_running_sums(counts, by, score, ["pos", "neg"], descending=True)
-    joined = cum.join(totals, list(by)) if by else cum.withColumn("_one", F.lit(1)).join(
-        totals.withColumn("_one", F.lit(1)), "_one"
-    )
+    joined = cum.join(totals, list(by)) if by else with_one_row(cum, totals)
     return joined.select(
         *by,
         F.col(score).alias("threshold"),

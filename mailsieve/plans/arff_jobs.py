@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsieve import runtime
 from mailsieve.functions.numeric import pct
+from mailsieve.functions.scalars import with_one_row
 from mailsieve.operators import mixed_bayes as mnb
 from mailsieve.operators import ranking
 from mailsieve.operators.folds import leave_one_out, stratified_fold
@@ -61,8 +62,8 @@ def mixed_nb_fit(spark: SparkSession, tables_dir: str, file: str = TRAIN_FILE) -
     classes, numeric, nominal = mnb.sufficient_stats(t, t.rows)
     meta = _attribute_grid(spark, t)
     c_rows = meta["classes"].join(classes, "class", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    total = classes.agg(F.sum("n").alias("_all")).withColumn("_one", F.lit(1))
-    class_part = c_rows.withColumn("_one", F.lit(1)).join(total, "_one").select(
+    total = classes.agg(F.sum("n").alias("_all"))
+    class_part = with_one_row(c_rows, total).select(
         "class", F.lit(None).cast("string").alias("attribute"), F.lit(None).cast("string").alias("value"),
         F.col("n").cast("bigint").alias("n"), F.lit(None).cast("double").alias("mean"),
         F.lit(None).cast("double").alias("variance"),

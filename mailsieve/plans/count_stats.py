@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailsieve import runtime
 from mailsieve.functions.hashing import is_test_row
+from mailsieve.functions.scalars import with_one_row
 from mailsieve.operators import bayes, features
 from mailsieve.sources.count_lines import count_quarantine, count_rows, is_spam
 from mailsieve.sources.model_files import model_mean_thresholds, read_model_lines
@@ -167,11 +168,11 @@ def bernoulli_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _with_class_share(counts: DataFrame, rows: DataFrame) -> DataFrame:
     totals = rows.agg(
         F.count_if(is_spam("label") == 1).alias("_n1"), F.count_if(is_spam("label") == 0).alias("_n0")
-    ).withColumn("_one", F.lit(1))
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
+    )
+    joined = with_one_row(counts, totals)
     n_c = F.when(F.col("label") == 1, F.col("_n1")).otherwise(F.col("_n0"))
     return joined.withColumn("p", F.try_divide(F.col("n").cast("double"), n_c.cast("double"))).drop(
-        "_one", "_n1", "_n0"
+        "_n1", "_n0"
     )
 
 

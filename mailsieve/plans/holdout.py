@@ -16,6 +16,7 @@ from mailsieve import runtime
 from mailsieve.functions.hashing import is_test_row, keyed_hash, split_side
 from mailsieve.functions.numeric import log_odds, log_ratio, pct
 from mailsieve.functions.parsing import is_blank
+from mailsieve.functions.scalars import with_one_row
 from mailsieve.operators import bayes, ranking
 from mailsieve.operators.folds import leave_one_out, stratified_fold
 from mailsieve.operators.features import position_class_stats, row_token_total
@@ -58,8 +59,8 @@ def holdout_nb_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("test_lines"),
         F.count_if(F.col("prediction") == is_spam("label")).alias("correct"),
     )
-    n_train = train.agg(F.count(F.lit(1)).alias("train_lines")).withColumn("_one", F.lit(1))
-    return report.withColumn("_one", F.lit(1)).join(n_train, "_one").select(
+    n_train = train.agg(F.count(F.lit(1)).alias("train_lines"))
+    return with_one_row(report, n_train).select(
         "train_lines", "test_lines", "correct", pct(F.col("correct"), F.col("test_lines")).alias("accuracy_pct")
     )
 
@@ -119,9 +120,9 @@ def duplicate_lines_across_split(spark: SparkSession, tables_dir: str) -> DataFr
     shared = per_text.agg(
         F.coalesce(F.sum("_n_test"), F.lit(0)).cast("bigint").alias("copied"),
         F.count(F.lit(1)).alias("distinct_shared"),
-    ).withColumn("_one", F.lit(1))
-    n_test = rows.agg(F.count_if(F.col("_test")).alias("test_lines")).withColumn("_one", F.lit(1))
-    return n_test.join(shared, "_one").select("test_lines", "copied", "distinct_shared")
+    )
+    n_test = rows.agg(F.count_if(F.col("_test")).alias("test_lines"))
+    return with_one_row(n_test, shared).select("test_lines", "copied", "distinct_shared")
 
 
 def bernoulli_table_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

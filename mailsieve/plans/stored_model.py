@@ -146,14 +146,14 @@ def compare_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregated per model.
     """
     lines = _model_lines(spark, tables_dir)
-    names = runtime.pin(lines.select("model").distinct())
-    n_models = names.count()
-    if n_models > 1024:
-        raise ValueError(f"{n_models} models is more than one scoring pass should carry")
+    names = [r["model"] for r in lines.select("model").distinct().limit(1025).collect()]
+    if len(names) > 1024:
+        raise ValueError("more models than one scoring pass should carry")
     weights = scoring_weights(lines)
     priors = model_priors(lines)
-    models = F.broadcast(names.withColumn("_one", F.lit(1)))
-    rows = count_rows(spark, tables_dir).withColumn("_one", F.lit(1)).join(models, "_one").drop("_one")
+    rows = count_rows(spark, tables_dir).withColumn(
+        "model", F.explode(F.array(*[F.lit(n) for n in sorted(names)]))
+    )
     scored = bayes.score_counts(rows, weights, priors, ["model"]).withColumn("prediction", bayes.predict())
     actual = is_spam("label")
     return scored.groupBy("model").agg(
