@@ -104,7 +104,7 @@ def bernoulli_job(
     spark: SparkSession, input_path: str, output_dir: str, prob_spam: str, prob_ham: str, stats: str, mean: str
 ) -> str:
     """Contingency table against the stored overall means, plus the prior-based accuracy report."""
-    from mailsieve.plans.count_stats import _with_class_share, contingency_counts
+    from mailsieve.plans.count_stats import with_class_share, contingency_counts
 
     run = runtime.new_run_dir(output_dir)
     rows = _typed_counts(spark, input_path, run)
@@ -113,7 +113,7 @@ def bernoulli_job(
     thresholds = means.withColumn("_n", nth).filter(F.col("_n") == 3).select(
         F.col("key").cast("int").alias("feature"), F.col("value").alias("threshold")
     )
-    table = _with_class_share(contingency_counts(rows, thresholds), rows).select(
+    table = with_class_share(contingency_counts(rows, thresholds), rows).select(
         "feature", F.when(F.col("label") == 1, "spam").otherwise("ham").alias("label"), "above", "n", "p"
     )
     table.select(F.concat_ws("\t", "feature", "label", F.col("above").cast("string"), F.col("n").cast("string"),

@@ -165,7 +165,7 @@ def bernoulli_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contingency_counts(rows, _overall_mean_thresholds(rows))
 
 
-def _with_class_share(counts: DataFrame, rows: DataFrame) -> DataFrame:
+def with_class_share(counts: DataFrame, rows: DataFrame) -> DataFrame:
     totals = rows.agg(
         F.count_if(is_spam("label") == 1).alias("_n1"), F.count_if(is_spam("label") == 0).alias("_n0")
     )
@@ -179,7 +179,7 @@ def _with_class_share(counts: DataFrame, rows: DataFrame) -> DataFrame:
 def bernoulli_conditionals(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = count_rows(spark, tables_dir)
     counts = contingency_counts(rows, _overall_mean_thresholds(rows))
-    return _with_class_share(counts, rows).select("feature", "label", "above", "n", "p")
+    return with_class_share(counts, rows).select("feature", "label", "above", "n", "p")
 
 
 # ----------------------------------------------------------------- reference SQL (DuckDB)

@@ -185,12 +185,12 @@ def evaluate_bernoulli_nb(spark: SparkSession, tables_dir: str, model: str = DEF
     The threshold is the stored model's overall mean of the position; each
     cell's share is of all valid lines of its class.
     """
-    from mailsieve.plans.count_stats import _with_class_share, contingency_counts
+    from mailsieve.plans.count_stats import with_class_share, contingency_counts
 
     rows = count_rows(spark, tables_dir)
     thresholds = model_mean_thresholds(_model_lines(spark, tables_dir), model)
     counts = contingency_counts(rows, thresholds)
-    shared = _with_class_share(counts, rows)
+    shared = with_class_share(counts, rows)
     return shared.select(
         "feature",
         F.when(F.col("label") == 1, F.lit("spam")).otherwise(F.lit("ham")).alias("label"),
