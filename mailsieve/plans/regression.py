@@ -52,13 +52,15 @@ def linear_error_by_file(
     One pass: invalid lines are counted in the same aggregate, with the
     prediction terms of a valid row only.
     """
-    c = _classified(spark, tables_dir)
+    c = classify_point_lines(
+        read_point_lines(spark, f"{tables_dir.rstrip('/')}/point_lines.parquet"), keep_empty=True
+    )
     valid = F.col("reason").isNull()
     y_hat = F.when(valid, linear.linear_predict(F.col("features"), theta))
     err = y_hat - F.col("y")
     return c.groupBy("source_file").agg(
         F.count_if(valid).alias("n_rows"),
-        F.count_if(~valid).alias("invalid"),
+        F.count_if(~valid & (F.col("reason") != "empty")).alias("invalid"),
         F.coalesce(F.sum(y_hat), F.lit(0.0)).alias("total"),
         F.coalesce(F.sum(err * err), F.lit(0.0)).alias("cost"),
     )

@@ -22,15 +22,20 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POINT_LINES_SCHEMA).parquet(path)
 
 
-def classify_point_lines(lines: DataFrame, max_fields: int = MAX_FIELDS) -> DataFrame:
-    """Non-empty lines with ``y``, ``features`` (valid lines) or ``reason``."""
-    staged = lines.filter(trim_white(F.col("line")) != "").withColumn(
+def classify_point_lines(lines: DataFrame, max_fields: int = MAX_FIELDS, keep_empty: bool = False) -> DataFrame:
+    """Non-empty lines with ``y``, ``features`` (valid lines) or ``reason``.
+
+    With ``keep_empty`` empty lines stay too, marked by ``reason = 'empty'``.
+    """
+    empty = trim_white(F.col("line")) == ""
+    staged = (lines if keep_empty else lines.filter(~empty)).withColumn("_empty", empty).withColumn(
         "_vals", F.transform(F.split(F.col("line"), ","), decimal_field)
     )
     n = F.size("_vals")
     parsed_ok = F.forall("_vals", lambda v: v.isNotNull())
     reason = (
-        F.when(n > max_fields, F.lit(f"more than {max_fields - 1} features"))
+        F.when(F.col("_empty"), F.lit("empty"))
+        .when(n > max_fields, F.lit(f"more than {max_fields - 1} features"))
         .when(~parsed_ok, F.lit("field is not a decimal number"))
     )
     staged = staged.withColumn("reason", reason)
