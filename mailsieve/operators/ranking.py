@@ -53,7 +53,7 @@ def ordered_running_sums(
         bounds = range_bounds(data, by, "_key", n_ranges)
         b = runtime.maybe_broadcast(bounds, bounds.count(), BOUNDS_BROADCAST_LIMIT)
     else:
-        b = F.broadcast(bounds)  # supplied bounds are small by contract (one row per key)
+        b = F.broadcast(bounds)  # callers supply small bounds (one row per key)
     keys = [c for c in bounds.columns if c != "_bounds"]
     ranged = data.join(b, keys) if keys else with_one_row(data, bounds)
     if not grouped:
