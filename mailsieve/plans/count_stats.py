@@ -295,3 +295,19 @@ grid AS (
 )
 SELECT g.feature, g.label, g.above, coalesce(n, 0) AS n
 FROM grid g LEFT JOIN counted c ON c.feature = g.feature AND c.label = g.label AND c.above = g.above"""
+
+MULTINOMIAL_LOG_WEIGHTS_SQL = VALID_COUNT_ROWS_SQL + """
+, per AS (
+  SELECT feature, CAST(sum(CASE WHEN cls = 1 THEN value ELSE 0 END) AS DOUBLE) AS s1,
+         CAST(sum(CASE WHEN cls = 0 THEN value ELSE 0 END) AS DOUBLE) AS s0
+  FROM cells GROUP BY feature
+), tot AS (SELECT sum(s1) AS t1, sum(s0) AS t0, count(*) AS v FROM per)
+SELECT feature, 1 AS label, ln((s1 + 1) / (t1 + v)) AS log_weight FROM per, tot
+UNION ALL
+SELECT feature, 0, ln((s0 + 1) / (t0 + v)) FROM per, tot"""
+
+BERNOULLI_CONDITIONALS_SQL = BERNOULLI_COUNTS_SQL.replace(
+    "SELECT g.feature, g.label, g.above, coalesce(n, 0) AS n\n",
+    "SELECT g.feature, g.label, g.above, coalesce(n, 0) AS n,\n"
+    "       coalesce(n, 0) / (SELECT CAST(count(*) AS DOUBLE) FROM valid_rows v WHERE v.cls = g.label) AS p\n",
+)

@@ -93,3 +93,5 @@ SELECT count(*) AS n_rows, coalesce(sum(y_hat), 0) AS total FROM predicted"""
 
 LINEAR_SQUARED_ERROR_SQL = VALID_POINTS_SQL + """
 SELECT count(*) AS n_rows, coalesce(sum((y_hat - y) * (y_hat - y)), 0) AS cost FROM predicted"""
+
+SCAN_POINT_LINES_SQL = VALID_POINTS_SQL + "SELECT point_id, v[1] AS y, v[2:len(v)] AS features FROM valid_points"

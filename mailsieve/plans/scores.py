@@ -101,3 +101,19 @@ SELECT run, count(*) AS n_rows,
        count(*) FILTER (WHERE score < 0.5 AND label = 1) AS fn,
        100.0 * count(*) FILTER (WHERE (score >= 0.5) = (label = 1)) / count(*) AS accuracy_pct
 FROM usable GROUP BY run"""
+
+ROC_CURVE_SQL = USABLE_SCORES_SQL + """
+, per_score AS (
+  SELECT run, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+  FROM usable GROUP BY run, score
+), cum AS (
+  SELECT *, sum(pos) OVER (PARTITION BY run ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS tp,
+         sum(neg) OVER (PARTITION BY run ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS fp,
+         sum(pos) OVER (PARTITION BY run) AS p_all, sum(neg) OVER (PARTITION BY run) AS n_all
+  FROM per_score
+)
+SELECT run, score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CAST(n_all - fp AS BIGINT) AS tn, CAST(p_all - tp AS BIGINT) AS fn,
+       CASE WHEN p_all = 0 THEN NULL ELSE tp / CAST(p_all AS DOUBLE) END AS tpr,
+       CASE WHEN n_all = 0 THEN NULL ELSE fp / CAST(n_all AS DOUBLE) END AS fpr
+FROM cum"""

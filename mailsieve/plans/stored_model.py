@@ -263,3 +263,20 @@ WITH weight_lines AS (
 SELECT model, TRY_CAST(f[1] AS INTEGER) AS feature, label,
        CASE WHEN f[2] = 'NaN' THEN NULL ELSE CAST(f[2] AS DOUBLE) END AS log_weight
 FROM weight_lines"""
+
+NB_PREDICTIONS_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + "SELECT line_id, cls AS actual, prediction FROM scored"
+
+NB_SCORES_WITHOUT_PRIORS_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + """
+SELECT r.line_id, coalesce(e.e_spam, 0) AS score_spam, coalesce(e.e_ham, 0) AS score_ham
+FROM valid_rows r LEFT JOIN evidence e ON e.line_id = r.line_id AND e.model = 'nb-2026-08'"""
+
+EVALUATE_NB_WITH_PRIORS_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + """
+SELECT count(*) FILTER (WHERE prediction = cls) AS correct, count(*) FILTER (WHERE prediction <> cls) AS wrong,
+       count(*) AS total, 100.0 * count(*) FILTER (WHERE prediction = cls) / count(*) AS accuracy_pct,
+       100.0 * count(*) FILTER (WHERE prediction <> cls) / count(*) AS error_pct
+FROM scored"""
+
+MAIL_FEATURE_EVIDENCE_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + """
+SELECT c.line_id, c.feature, c.value, w.w_spam, w.w_ham
+FROM cells c JOIN weights w ON w.feature = c.feature AND w.model = 'nb-2026-08'
+WHERE c.value > 0 AND w.w_spam IS NOT NULL AND w.w_ham IS NOT NULL"""

@@ -32,6 +32,14 @@ CASES = [
     (regression.linear_squared_error, regression.LINEAR_SQUARED_ERROR_SQL),
     (scores.roc_auc, scores.ROC_AUC_SQL),
     (scores.score_run_accuracy, scores.SCORE_RUN_ACCURACY_SQL),
+    (scores.roc_curve, scores.ROC_CURVE_SQL),
+    (stored_model.nb_predictions, stored_model.NB_PREDICTIONS_SQL),
+    (stored_model.nb_scores_without_priors, stored_model.NB_SCORES_WITHOUT_PRIORS_SQL),
+    (stored_model.evaluate_nb_with_priors, stored_model.EVALUATE_NB_WITH_PRIORS_SQL),
+    (stored_model.mail_feature_evidence, stored_model.MAIL_FEATURE_EVIDENCE_SQL),
+    (count_stats.multinomial_log_weights, count_stats.MULTINOMIAL_LOG_WEIGHTS_SQL),
+    (count_stats.bernoulli_conditionals, count_stats.BERNOULLI_CONDITIONALS_SQL),
+    (regression.scan_point_lines, regression.SCAN_POINT_LINES_SQL),
 ]
 
 
