@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve import runtime
-from mailsieve.functions.hashing import is_test_row, keyed_hash, split_side
+from mailsieve.functions.hashing import is_test_row, split_side
 from mailsieve.functions.numeric import log_odds, log_ratio, pct
 from mailsieve.functions.parsing import is_blank
 from mailsieve.functions.scalars import with_one_row
