@@ -39,10 +39,12 @@ def load(spark: SparkSession, tables_dir: str, file: str | None = None) -> arff.
 
 
 def arff_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ARFF file's header as rows: position, name, numeric or nominal, declared domain, relation."""
     return arff.arff_schema(_lines(spark, tables_dir))
 
 
 def scan_arff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of both ARFF files typed by their own headers (missing values as NULL)."""
     return load(spark, tables_dir).rows
 
 
@@ -51,6 +53,7 @@ def _known(t: arff.ArffTable) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str, file: str = TRAIN_FILE, k: int = K, seed: int = SEED) -> DataFrame:
+    """Ten repeatable folds of one ARFF file's rows, stratified by class (hash order within class)."""
     t = load(spark, tables_dir, file)
     rows = _known(t).select("line_id", F.col(t.class_name).alias("class"))
     return stratified_fold(rows, "class", "line_id", k, seed).select("line_id", "class", "fold")
@@ -122,6 +125,7 @@ def mixed_nb_posterior(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_nb_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy on test.arff of mixed naive Bayes trained on train.arff."""
     t, scored = _holdout_scored(spark, tables_dir)
     known = scored.filter(F.col(t.class_name).isNotNull())
     return known.agg(
@@ -144,6 +148,7 @@ def cross_validated_scores(spark: SparkSession, tables_dir: str, file: str = TRA
 
 
 def cross_validate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled 10-fold predictions for every train.arff row with a known class: fold, predicted class, P(spam)."""
     t, scored = cross_validated_scores(spark, tables_dir)
     p_spam = mnb.posterior(t, "spam") if "spam" in t.classes else F.lit(None).cast("double")
     return scored.select(
@@ -157,6 +162,7 @@ def _spam_score(t: arff.ArffTable) -> F.Column:
 
 
 def cross_validated_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled 10-fold ROC area for the spam class, rows ranked by ln P(spam) - ln P(ham)."""
     t, scored = cross_validated_scores(spark, tables_dir)
     s = scored.withColumn("score", _spam_score(t)).filter(~F.isnan("score"))
     return ranking.roc_auc(s, [], "score", F.col(t.class_name) == "spam").select("auc", "positives", "negatives")

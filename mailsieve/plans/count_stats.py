@@ -35,58 +35,69 @@ def quarantine_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unpivot_feature_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per valid line and vocabulary position it holds, zeros included."""
     return features.unpivot_feature_cells(count_rows(spark, tables_dir)).select(
         "line_id", "label", F.col("feature").cast("int"), "value"
     )
 
 
 def mail_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid mail's width and length in tokens (the sum of its counts)."""
     return features.mail_token_totals(count_rows(spark, tables_dir))
 
 
 def class_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid mails per class and overall; an empty class still has its row."""
     return features.class_doc_counts(count_rows(spark, tables_dir))
 
 
 def class_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts summed per class and overall."""
     return features.class_token_totals(count_rows(spark, tables_dir))
 
 
 def feature_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scope and position: count sum and the number of lines holding the position."""
     return features.feature_sums(count_rows(spark, tables_dir)).select(
         "scope", F.col("feature").cast("int"), "total", "lines"
     )
 
 
 def feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scope and position: mean count over the lines holding it (zeros counted)."""
     return features.feature_means(count_rows(spark, tables_dir)).select(
         "scope", F.col("feature").cast("int"), "mean"
     )
 
 
 def feature_stddevs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scope and position: population standard deviation of the count."""
     return features.feature_stddevs(count_rows(spark, tables_dir)).select(
         "scope", F.col("feature").cast("int"), "stddev"
     )
 
 
 def class_log_priors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class present: lines, tokens and the unsmoothed natural-log prior."""
     return features.class_log_priors(count_rows(spark, tables_dir))
 
 
 def feature_log_shares(spark: SparkSession, tables_dir: str, alpha: float = 0.0) -> DataFrame:
+    """The count model's weights: ln of each class's (smoothed) share of a position's count."""
     if alpha < 0:
         raise ValueError("alpha must be >= 0")
     return bayes.feature_log_shares(count_rows(spark, tables_dir), alpha)
 
 
 def multinomial_log_weights(spark: SparkSession, tables_dir: str, alpha: float = 1.0) -> DataFrame:
+    """Textbook multinomial weights ln P(token | class) with additive smoothing."""
     if alpha <= 0:
         raise ValueError("alpha must be > 0")
     return bayes.multinomial_log_weights(count_rows(spark, tables_dir), alpha)
 
 
 def token_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token totals per scope summed by row and re-added by position, and whether they agree."""
     return features.token_reconciliation(count_rows(spark, tables_dir))
 
 
@@ -161,11 +172,13 @@ def contingency_counts(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def bernoulli_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per position and class, lines above and not above the position's overall mean (all four cells)."""
     rows = count_rows(spark, tables_dir)
     return contingency_counts(rows, _overall_mean_thresholds(rows))
 
 
 def with_class_share(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``p``: each cell's count over all valid lines of its class (NULL for an empty class)."""
     totals = rows.agg(
         F.count_if(is_spam("label") == 1).alias("_n1"), F.count_if(is_spam("label") == 0).alias("_n0")
     )
@@ -177,6 +190,7 @@ def with_class_share(counts: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def bernoulli_conditionals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bernoulli counts with each cell's share of its class."""
     rows = count_rows(spark, tables_dir)
     counts = contingency_counts(rows, _overall_mean_thresholds(rows))
     return with_class_share(counts, rows).select("feature", "label", "above", "n", "p")

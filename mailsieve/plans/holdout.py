@@ -52,6 +52,7 @@ def train_and_score(train: DataFrame, test: DataFrame, alpha: float = 0.0) -> Da
 
 
 def holdout_nb_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the repeatable 90% side, report accuracy on the 10% test side."""
     rows = _sided(count_rows(spark, tables_dir))
     train, test = rows.filter(~F.col("_test")), rows.filter(F.col("_test"))
     scored = train_and_score(train, test)

@@ -17,10 +17,12 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid regression lines typed: target and feature array."""
     return point_rows(spark, tables_dir).select("point_id", "y", "features")
 
 
 def quarantine_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-empty regression lines that do not parse or are too wide, with a reason."""
     return _classified(spark, tables_dir).filter(F.col("reason").isNotNull()).select(
         "point_id", "source_file", "line", "reason"
     )
@@ -29,18 +31,21 @@ def quarantine_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linear_model_predictions(
     spark: SparkSession, tables_dir: str, theta: Sequence[float] = linear.DEFAULT_THETA
 ) -> DataFrame:
+    """The fixed linear model's prediction for every valid regression line."""
     return linear.with_prediction(point_rows(spark, tables_dir), theta).select("point_id", "y", "y_hat")
 
 
 def linear_prediction_sum(
     spark: SparkSession, tables_dir: str, theta: Sequence[float] = linear.DEFAULT_THETA
 ) -> DataFrame:
+    """Count of valid regression lines and the sum of their predictions."""
     return linear.prediction_summary(point_rows(spark, tables_dir), theta=theta).select("n_rows", "total")
 
 
 def linear_squared_error(
     spark: SparkSession, tables_dir: str, theta: Sequence[float] = linear.DEFAULT_THETA
 ) -> DataFrame:
+    """Count of valid regression lines and the sum of squared prediction errors."""
     return linear.prediction_summary(point_rows(spark, tables_dir), theta=theta).select("n_rows", "cost")
 
 

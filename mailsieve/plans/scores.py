@@ -21,6 +21,7 @@ FILTER_SCORES_SCHEMA = (
 
 
 def read_filter_scores(spark: SparkSession, path: str) -> DataFrame:
+    """The scored-mail table with an explicit schema."""
     return spark.read.schema(FILTER_SCORES_SCHEMA).parquet(path)
 
 
@@ -41,19 +42,23 @@ def _positive() -> F.Column:
 
 
 def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC points per scoring run: counts and rates at every distinct score threshold."""
     return ranking.roc_curve(_scores(spark, tables_dir), ["run"], "score", _positive())
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC area per scoring run (ties count half)."""
     return ranking.roc_auc(_scores(spark, tables_dir), ["run"], "score", _positive())
 
 
 def roc_auc_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC area per cross-validation run and fold."""
     scored = _scores(spark, tables_dir).filter(F.col("fold").isNotNull())
     return ranking.roc_auc(scored, ["run", "fold"], "score", _positive())
 
 
 def approx_roc_auc_binned(spark: SparkSession, tables_dir: str, bins: int = 100_000) -> DataFrame:
+    """ROC area per run from binned scores: work bounded by the bin count."""
     return ranking.binned_roc_auc(_scores(spark, tables_dir), ["run"], "score", _positive(), bins)
 
 

@@ -68,16 +68,19 @@ def mail_feature_evidence(spark: SparkSession, tables_dir: str, model: str = DEF
 
 
 def nb_scores_with_priors(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Per valid mail, the stored model's spam and ham log scores including priors."""
     return scored_rows(spark, tables_dir, model).select("line_id", "score_spam", "score_ham")
 
 
 def nb_scores_without_priors(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Per valid mail, the stored model's evidence sums without priors."""
     return scored_rows(spark, tables_dir, model, with_priors=False).select(
         "line_id", "score_spam", "score_ham"
     )
 
 
 def nb_predictions(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Per valid mail, actual class and the stored model's prediction (ties to spam)."""
     return scored_rows(spark, tables_dir, model).select(
         "line_id", is_spam("label").alias("actual"), "prediction"
     )
@@ -89,6 +92,7 @@ def nb_outcome_counts(spark: SparkSession, tables_dir: str, model: str = DEFAULT
 
 
 def nb_confusion_matrix(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Actual against predicted class for the stored model, all four cells."""
     scored = scored_rows(spark, tables_dir, model).withColumn("_actual", is_spam("label"))
     cells = [(a, p) for a in (0, 1) for p in (0, 1)]
     counts = scored.agg(*[
@@ -119,6 +123,7 @@ def accuracy_report(predicted: DataFrame, actual_col: str = "label") -> DataFram
 
 
 def presence_weighted_evaluation(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Accuracy when each present token counts once, whatever its count."""
     scored = scored_rows(spark, tables_dir, model, weighting="presence").withColumn(
         "_actual", is_spam("label")
     )
@@ -132,6 +137,7 @@ def evaluate_nb_with_priors(spark: SparkSession, tables_dir: str, model: str = D
 
 
 def evaluate_nb_without_priors(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Accuracy report of scoring with the stored weights alone, no priors."""
     scored = scored_rows(spark, tables_dir, model, with_priors=False).withColumn(
         "_actual", is_spam("label")
     )
@@ -170,10 +176,12 @@ def scan_model_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_model_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored model's STATS file as per-class line and token counts and log priors."""
     return model_stats(_model_lines(spark, tables_dir))
 
 
 def scan_model_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored model's MEAN and STDDEV files with the class scope restored."""
     return model_moments(_model_lines(spark, tables_dir)).select(
         "model", "scope", F.col("feature").cast("int"), "mean", "stddev"
     )
