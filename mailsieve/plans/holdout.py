@@ -110,11 +110,14 @@ def duplicate_lines_across_split(spark: SparkSession, tables_dir: str) -> DataFr
     both = rows.groupBy("text_hash").agg(
         F.max(F.col("_test").cast("int")).alias("_t"), F.min(F.col("_test").cast("int")).alias("_r")
     ).filter((F.col("_t") == 1) & (F.col("_r") == 0)).select("text_hash")
-    candidates = rows.join(both, "text_hash", "left_semi").select("line_id", "_test")
+    # Candidate ids are narrow (id, side); when few enough they are broadcast,
+    # so the raw text is filtered where it is read and only candidates shuffle.
+    candidates = runtime.pin(rows.join(both, "text_hash", "left_semi").select("line_id", "_test"))
+    n_candidates = candidates.count()
     raw = read_count_lines(spark, _count_path(tables_dir)).select(
         "line_id", F.rtrim(F.col("line")).alias("text")
     )
-    texts = raw.join(candidates, "line_id")
+    texts = raw.join(runtime.maybe_broadcast(candidates, n_candidates, bayes.BROADCAST_ROW_LIMIT), "line_id")
     per_text = texts.groupBy("text").agg(
         F.count_if(F.col("_test")).alias("_n_test"), F.count_if(~F.col("_test")).alias("_n_train")
     ).filter((F.col("_n_test") > 0) & (F.col("_n_train") > 0))
@@ -288,3 +291,12 @@ SELECT (SELECT n_train FROM pri) AS train_lines, count(*) AS test_lines,
        count(*) FILTER (WHERE (CASE WHEN s0 > s1 THEN 0 ELSE 1 END) = cls) AS correct,
        100.0 * count(*) FILTER (WHERE (CASE WHEN s0 > s1 THEN 0 ELSE 1 END) = cls) / count(*) AS accuracy_pct
 FROM scored"""
+
+DUPLICATE_LINES_ACROSS_SPLIT_SQL = _VALID + f"""
+, sided AS (SELECT text, {_TEST_LINE.format(id='line_id')} AS is_test FROM valid_rows),
+train_texts AS (SELECT DISTINCT text FROM sided WHERE NOT is_test)
+SELECT count(*) FILTER (WHERE is_test) AS test_lines,
+       count(*) FILTER (WHERE is_test AND text IN (SELECT text FROM train_texts)) AS copied,
+       (SELECT count(DISTINCT s.text) FROM sided s
+        WHERE s.is_test AND s.text IN (SELECT text FROM train_texts)) AS distinct_shared
+FROM sided"""

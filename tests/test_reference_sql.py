@@ -40,6 +40,7 @@ CASES = [
     (count_stats.multinomial_log_weights, count_stats.MULTINOMIAL_LOG_WEIGHTS_SQL),
     (count_stats.bernoulli_conditionals, count_stats.BERNOULLI_CONDITIONALS_SQL),
     (regression.scan_point_lines, regression.SCAN_POINT_LINES_SQL),
+    (holdout.duplicate_lines_across_split, holdout.DUPLICATE_LINES_ACROSS_SPLIT_SQL),
 ]
 
 
