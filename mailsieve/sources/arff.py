@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mailsieve.functions.parsing import DECIMAL_PATTERN
 
 ARFF_LINES_SCHEMA = "line_id bigint, file string, line string"
 MISSING = "?"
@@ -104,6 +103,26 @@ class ArffTable:
         return next(a.domain for a in self.attributes if a.name == self.class_name) or ()
 
 
+_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def line_pattern(attrs: list[Attribute]) -> str:
+    """Regular expression of a valid data line: one field per attribute, in order.
+
+    A field is ``?`` or a number (numeric) or a declared value (nominal),
+    optionally in single or double quotes, with spaces around it.
+    """
+    fields = []
+    for a in attrs:
+        if a.kind == "numeric":
+            value = _NUMBER
+        else:
+            value = "|".join(f"\\Q{v}\\E" for v in (a.domain or ())) or "(?!)"
+        value = f"(?:\\?|{value})"
+        fields.append(f" *(?:{value}|'{value}'|\"{value}\") *")
+    return "^" + ",".join(fields) + "$"
+
+
 def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
     """Parse data lines of every file in ``lines`` by that file's own header."""
     schema = arff_schema(lines)
@@ -141,20 +160,16 @@ def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
         & (F.trim("line") != "")
         & ~F.trim("line").startswith("%")
     ).drop("_data_start")
-    data = data.join(F.broadcast(header), "file").withColumn(
-        "_fields", F.transform(F.split("line", ","), unquote)
-    )
-
-    def field_ok(v: Column, i: Column) -> Column:
-        kind = F.get(F.col("_kinds"), i)
-        dom = F.get(F.col("_domains"), i)
-        return (v == MISSING) | F.when(kind == "numeric", v.rlike(DECIMAL_PATTERN)).otherwise(
-            F.array_contains(dom, v)
-        )
-
-    ok = (F.size("_fields") == F.size("_names")) & F.forall(
-        F.transform("_fields", lambda v, i: field_ok(v, i)), lambda b: b
-    )
+    # Each file's data-line grammar is one regular expression built from its
+    # header; fields are then cut by regular expressions over the whole line,
+    # so parsing runs in generated code rather than per field.
+    ok = F.lit(False)
+    for f, attrs in by_file.items():
+        ok = F.when(F.col("file") == f, F.col("line").rlike(line_pattern(attrs))).otherwise(ok)
+    cleaned = F.regexp_replace(F.trim(F.col("line")), " *, *", ",")
+    cleaned = F.regexp_replace(cleaned, "(^|,)'([^']*)'(?=,|$)", "$1$2")
+    cleaned = F.regexp_replace(cleaned, '(^|,)"([^"]*)"(?=,|$)', "$1$2")
+    data = data.join(F.broadcast(header), "file").withColumn("_fields", F.split(cleaned, ","))
     data = data.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
     def value_of(name: str) -> Column:
