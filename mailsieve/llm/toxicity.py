@@ -28,10 +28,10 @@ from mailsieve.llm.logistic import Logistic, fit_logistic
 SPAN = 6          # characters that a subsequence of three may stretch over
 DECAY = 0.6       # weight of a subsequence per skipped character
 SYMBOLS = 97      # characters are told apart by code point modulo this prime
-EVIDENCE = 5.0    # log-likelihood ratio above which a word counts as an example of toxicity
 SVM_COST = 10.0
 MAX_EXAMPLES = 3_000
-COMMON_WORDS, OTHER_WORDS = 2_000, 6_000
+COMMON_WORDS, OTHER_WORDS, MISTAKEN_WORDS = 2_000, 6_000, 4_000
+ROUNDS = 3        # trainings, each with the ordinary words that the last one mistook
 # Bounds of the labelled sample that is gathered to fit the model.
 MAX_TEXTS = 12_000
 MAX_CHARS = 20_000
@@ -102,6 +102,16 @@ class WordScores(dict):
         new = list({word for words in texts for word in words if word not in self})
         self.update(zip(new, self._machine([bare(w) for w in new]).tolist(), strict=True))
 
+    def of(self, texts: Sequence[str] | pa.Array) -> list[list[float]]:
+        """Features of each text; null is the empty text."""
+        out = []
+        for at in range(0, len(texts), 256):
+            part = texts[at:at + 256]
+            part = [plain_words(t or "") for t in (part.to_pylist() if isinstance(part, pa.Array) else part)]
+            self.learn(part)
+            out += [self.features(words) for words in part]
+        return out
+
     def features(self, words: Sequence[str]) -> list[float]:
         """Second to fourth highest word score, summed excess and length of a text."""
         scores = np.fromiter(map(self.__getitem__, words), np.float64, len(words))
@@ -111,7 +121,7 @@ class WordScores(dict):
             high = np.partition(high, len(high) - 4)[-4:]
         top[:len(high)] = np.sort(high)[::-1]
         excess = np.clip(scores - 0.5, 0, 0.5).sum()
-        return [*np.minimum(top[1:], 1.0), np.log1p(2 * excess), 2 * excess / np.sqrt(len(words) + 1), np.log1p(len(words))]
+        return [*np.clip(2 * top[1:] - 1, 0, 1), min(2 * excess, 8.0), 2 * excess / np.sqrt(len(words) + 1), np.log1p(len(words))]
 
 
 @dataclass
@@ -127,21 +137,17 @@ class ToxicityModel:
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = WordScores(model.machine)
             for batch in batches:
-                out = []
-                for at in range(0, len(batch), 256):
-                    texts = [plain_words(t.as_py() or "") for t in batch[at:at + 256]]
-                    known.learn(texts)
-                    out += [known.features(words) for words in texts]
+                out = known.of(batch)
                 yield pa.array(model.calibration(np.array(out)) if out else [], type=pa.float64())
 
         return scores(text)
 
 
-def word_evidence(texts: Sequence[tuple[list[str], int]]) -> tuple[dict[str, float], Counter]:
+def word_evidence(texts: Sequence[tuple[str, int]]) -> tuple[dict[str, float], Counter]:
     """Signed log-likelihood ratio of each word for toxic texts, and its count in the others."""
     toxic, other = Counter(), Counter()
-    for words, label in texts:
-        (toxic if label else other).update({bare(w) for w in words})
+    for text, label in texts:
+        (toxic if label else other).update({bare(w) for w in plain_words(text)})
     share = min(max(sum(label for _, label in texts) / max(len(texts), 1), 1e-6), 1 - 1e-6)
     evidence = {}
     for word in sorted(toxic.keys() | other.keys()):
@@ -152,18 +158,35 @@ def word_evidence(texts: Sequence[tuple[list[str], int]]) -> tuple[dict[str, flo
     return evidence, other
 
 
-def fit_words(texts: Sequence[tuple[list[str], int]]) -> WordMachine:
-    """Train the word machine: toxic examples by evidence, ordinary words by how common they are."""
+def fit_words(texts: Sequence[tuple[str, int]]) -> WordMachine:
+    """Train the word machine: toxic examples by evidence, ordinary words by how common or how mistakable they are.
+
+    A word's evidence must outweigh the number of words tried, so that chance
+    alone hardly makes an example.
+    """
     evidence, other = word_evidence(texts)
     ranked = sorted(evidence, key=lambda w: (-evidence[w], w))
-    toxic = [w for w in ranked[:MAX_EXAMPLES] if evidence[w] > EVIDENCE]
-    plain = sorted((w for w in other if evidence[w] < 0), key=lambda w: (-other[w], w))
-    rest = plain[COMMON_WORDS:]
-    plain = plain[:COMMON_WORDS] + rest[::max(1, len(rest) // OTHER_WORDS)][:OTHER_WORDS]
-    table = np.zeros(SYMBOLS**3, np.float32)
+    enough = np.log(len(evidence) + 1)
+    toxic = [w for w in ranked[:MAX_EXAMPLES] if evidence[w] > enough]
+    ordinary = sorted((w for w in other if evidence[w] < 0), key=lambda w: (-other[w], w))
+    rest = ordinary[COMMON_WORDS:]
+    plain = ordinary[:COMMON_WORDS] + rest[::max(1, len(rest) // OTHER_WORDS)][:OTHER_WORDS]
+    machine = WordMachine(np.zeros(SYMBOLS**3, np.float32), -1.0)
     if not toxic or not plain:
-        return WordMachine(table, -1.0)
-    landmarks = toxic[:250] + plain[:150] + plain[COMMON_WORDS::60][:100]
+        return machine
+    for _ in range(ROUNDS):
+        machine = train_machine(toxic, plain, [evidence[w] for w in toxic], [min(5.0, 1 + other[w] / 5) for w in plain])
+        scores = machine(ordinary)
+        mistaken = [ordinary[k] for k in (-scores).argsort(kind="stable")[:MISTAKEN_WORDS] if scores[k] > -0.5]
+        plain += sorted(set(mistaken) - set(plain))
+    return machine
+
+
+def train_machine(toxic: list[str], plain: list[str], toxic_weight: list[float], plain_weight: list[float]) -> WordMachine:
+    """Support vector machine over similarities to landmark words, folded into a table of subsequences."""
+    table = np.zeros(SYMBOLS**3, np.float32)
+    landmarks = toxic[:250] + plain[:150] + plain[COMMON_WORDS::60][:100] + plain[-100:]
+    landmarks = list(dict.fromkeys(landmarks))
     columns = np.unique(np.concatenate([grams.ravel() for _, grams, _ in subsequences(landmarks)]))
 
     def rows(words: Sequence[str]) -> np.ndarray:
@@ -181,8 +204,8 @@ def fit_words(texts: Sequence[tuple[list[str], int]]) -> WordMachine:
     whiten = vectors[:, use] / np.sqrt(values[use])
     examples = toxic + plain
     sign = np.r_[np.ones(len(toxic)), -np.ones(len(plain))]
-    points = np.concatenate([rows(examples[k:k + 500]) @ marks.T @ whiten for k in range(0, len(examples), 500)])
-    weight = np.r_[[evidence[w] for w in toxic], [min(5.0, 1 + other[w] / 5) for w in plain]]
+    points = np.concatenate([rows(examples[k:k + 250]) @ marks.T @ whiten for k in range(0, len(examples), 250)])
+    weight = np.r_[toxic_weight, plain_weight]
     weight *= np.where(sign > 0, 1 / weight[sign > 0].sum(), 1 / weight[sign < 0].sum()) * len(sign) / 2
     normal = fit_svm(np.c_[points, np.ones(len(points))], sign, weight)
     table[columns] = marks.T @ (whiten @ normal[:-1])
@@ -208,11 +231,9 @@ def fit_toxicity(labelled: Sequence[tuple[str, int]]) -> ToxicityModel:
 
     Without both labels the score is the smoothed share of label 1.
     """
-    texts = [(plain_words(text), label) for text, label in labelled]
-    machine = fit_words([t for k, t in enumerate(texts) if k % 3])
-    known, held = WordScores(machine), texts[::3]
-    known.learn([words for words, _ in held])
-    rows = np.array([known.features(words) for words, _ in held]).reshape(len(held), -1)
+    machine = fit_words([t for k, t in enumerate(labelled) if k % 3])
+    known, held = WordScores(machine), labelled[::3]
+    rows = np.array(known.of([text for text, _ in held])).reshape(len(held), -1)
     if not held:
         rows = np.empty((0, len(known.features([]))))
     return ToxicityModel(machine, fit_logistic(rows, np.array([label for _, label in held], float)))
