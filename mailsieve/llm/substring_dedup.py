@@ -126,30 +126,37 @@ def remove_repeated_passages(
     both = ("t1", "t2")
     hashed = texts.select("id", F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2")).filter("id is not null")
     firsts = hashed.groupBy(*both).agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    copies = hashed.join(firsts, list(both)).filter("id > first").select(F.col("id").alias("copy_id"), F.col("t1").alias("copy_code")).distinct()
+    copies = (
+        hashed.join(firsts, list(both)).filter("id > first")
+        .groupBy(F.col("id").alias("copy_id")).agg(F.collect_set("t1").alias("copy_codes"))
+    )
 
+    # The texts are dealt out by id once; all three joins below read that exchange.
+    documents = texts.withColumn("code", F.xxhash64("text"))
+    unlike = documents.join(copies.hint("shuffle_hash"), F.col("id") == F.col("copy_id"), "left").filter(
+        "not coalesce(array_contains(copy_codes, code), false)"
+    )
     of_anchor = Window.partitionBy("code")
     shared = (
-        texts.filter("id is not null").mapInArrow(seed, coded)
+        unlike.select("id", "text").mapInArrow(seed, coded).filter("id is not null")
         .withColumns({"lo": F.min("id").over(of_anchor), "hi": F.max("id").over(of_anchor)})
         .filter("lo < hi")
         .groupBy(F.col("id").alias("anchor_id"))
         .agg(F.collect_list("code").alias("shared"))
     )
-    documents = texts.withColumn("code", F.xxhash64("text"))
-    first_copies = (
-        documents.join(shared.hint("shuffle_hash"), F.col("id") == F.col("anchor_id"), "left")
-        .select("id", "code", "text", "shared")
+    around = documents.join(shared.hint("shuffle_hash"), F.col("id") == F.col("anchor_id"), "left").select(
+        "id", "code", "text", "shared"
     )
     of_window = Window.partitionBy("h1", "h2")
     repeats = (
-        first_copies.mapInArrow(extend, placed)
-        .join(copies, (F.col("id") == F.col("copy_id")) & (F.col("code") == F.col("copy_code")), "left_anti")
+        around.mapInArrow(extend, placed)
         .withColumn("first", F.min("id").over(of_window))
         .filter("id > first")
         .select("id", F.struct("code", "at").alias("start"))
     )
-    whole = copies.select(F.col("copy_id").alias("id"), F.struct(F.col("copy_code").alias("code"), F.lit(-1).alias("at")).alias("start"))
+    whole = copies.select(F.col("copy_id").alias("id"), F.explode("copy_codes").alias("code")).select(
+        "id", F.struct("code", F.lit(-1).alias("at")).alias("start")
+    )
     starts = repeats.union(whole).groupBy(F.col("id").alias("start_id")).agg(F.collect_list("start").alias("starts"))
     marked = documents.join(starts.hint("shuffle_hash"), F.col("id") == F.col("start_id"), "left")
     at = F.transform(F.filter("starts", lambda s: s["code"] == F.col("code")), lambda s: s["at"])
