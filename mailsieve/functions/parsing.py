@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A count line: single-space separated integers with an optional sign.
-COUNT_LINE_PATTERN = r"^[+-]?[0-9]+( [+-]?[0-9]+)*$"
+COUNT_LINE_PATTERN = r"^[+-]?[0-9]+( [+-]?[0-9]+)*\z"
 
 # A decimal number: optional sign, digits, optional fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Java's text forms of special doubles, as stored model files write them.
 NAN_TEXT = "NaN"

@@ -24,12 +24,10 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.numeric import log_ratio
 from mailsieve.functions.scalars import with_one_row
-from mailsieve.runtime import pin
+from mailsieve.runtime import maybe_broadcast, pin
 from mailsieve.operators.features import position_class_stats
 from mailsieve.sources.count_lines import is_spam
 
-# Largest model width scored from a broadcast dense vector (16 bytes a position).
-DENSE_WIDTH_LIMIT = 1 << 21
 # Largest weight table broadcast to every task in the exploded path.
 BROADCAST_ROW_LIMIT = 4_000_000
 
@@ -99,28 +97,19 @@ def multinomial_log_weights(rows: DataFrame, alpha: float = 1.0) -> DataFrame:
 # --------------------------------------------------------------------------- scoring
 
 
-def model_size(weights: DataFrame) -> tuple[int, int]:
-    """(largest width, weight rows): one small aggregate over the model, never the rows."""
-    row = weights.agg(
-        F.coalesce(F.max("feature") + 1, F.lit(0)).alias("width"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    return int(row["width"]), int(row["n"])
-
-
 def dense_vectors(weights: DataFrame, keys: Sequence[str], value_cols: Sequence[str]) -> DataFrame:
-    """One row per model: for each value column, an array indexed by position."""
-    entries = F.collect_list(F.struct("feature", F.struct(*value_cols).alias("v")))
-    per_model = weights.filter(F.col("feature").isNotNull() & (F.col("feature") >= 0)).groupBy(*keys).agg(
-        F.max("feature").alias("_maxf"), F.map_from_entries(entries).alias("_m")
-    )
-    idx = F.sequence(F.lit(0), F.col("_maxf"))
+    """One row per model: for each value column, an array indexed by position.
 
-    def lookup(field: str):
-        return lambda i: F.try_element_at(F.col("_m"), i)[field]
-
-    vecs = [F.transform(idx, lookup(c)).alias(f"{c}_vec") for c in value_cols]
-    return per_model.select(*keys, *vecs)
+    Unlisted positions are filled in before the one sort, so the cost follows
+    the model's width.
+    """
+    listed = weights.filter(F.col("feature") >= 0)
+    places = listed.groupBy(*keys).agg(F.max("feature").alias("_last")).select(
+        *keys, F.explode(F.sequence(F.lit(0), F.col("_last"))).alias("feature")
+    )
+    full = places.join(listed, [*keys, "feature"], "left")
+    per_model = full.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("feature", *value_cols))).alias("_all"))
+    return per_model.select(*keys, *[F.col(f"_all.{c}").alias(f"{c}_vec") for c in value_cols])
 
 
 def _evidence(features: Column, vec: Column, presence: bool) -> Column:
@@ -141,7 +130,6 @@ def score_counts(
     keys: Sequence[str],
     weighting: str = "count",
     method: str = "auto",
-    dense_limit: int = DENSE_WIDTH_LIMIT,
 ) -> DataFrame:
     """Add ``score_spam`` and ``score_ham`` to every row (``features`` is dropped).
 
@@ -154,7 +142,6 @@ def score_counts(
     and sums per row -- all code-generated, the default for batch jobs;
     'dense' scores each row in place against a broadcast dense vector -- no
     aggregation at all, which streaming queries need; 'auto' picks 'cells'.
-    A model wider than ``dense_limit`` is always scored by cells.
     """
     if weighting not in ("count", "presence"):
         raise ValueError("weighting must be 'count' or 'presence'")
@@ -165,9 +152,8 @@ def score_counts(
         priors = pin(weights.select(*keys).distinct().withColumn("prior_spam", F.lit(0.0)).withColumn("prior_ham", F.lit(0.0)))
     else:
         priors = pin(priors)
-    width, n_weights = model_size(weights)
     carried = [c for c in rows.columns if c not in ("features", *keys, "line_id")]
-    if method == "dense" and width <= dense_limit:
+    if method == "dense":
         model = dense_vectors(weights, keys, ["w_spam", "w_ham"]).join(priors, keys, "left")
         scored = rows.join(F.broadcast(model), keys, "left")
         out = scored.withColumn(
@@ -188,7 +174,7 @@ def score_counts(
         (F.col("value") > 0) | (F.col("feature") == 0) | F.col("feature").isNull()
     )
     w = weights.filter(F.col("w_spam").isNotNull() | F.col("w_ham").isNotNull())
-    w = F.broadcast(w) if n_weights <= BROADCAST_ROW_LIMIT else w
+    w = maybe_broadcast(w, w.count(), BROADCAST_ROW_LIMIT)
     x = F.when(F.col("value") > 0, F.lit(1.0) if presence else F.col("value").cast("double"))
     per_row = cells.join(w, [*keys, "feature"], "left").groupBy(*keys, "line_id").agg(
         *[F.first(c).alias(c) for c in carried],
@@ -243,3 +229,23 @@ def outcome_counts(predicted: DataFrame, by: Sequence[str] = (), label: str = "l
         F.count_if(~hit).alias("wrong"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+def score_with_all(rows: DataFrame, weights: DataFrame, priors: DataFrame, key: str) -> DataFrame:
+    """``<key>, line_id, label, score_spam, score_ham``: every row scored by every model.
+
+    Each row's counts are exploded once and meet the weights of all models at
+    their position.  A model's priors are the weights of an extra cell that
+    every row has, so rows without any other evidence are scored too.
+    """
+    models = weights.select(key).distinct().join(priors, key, "left")
+    table = pin(
+        weights.filter("feature >= 0").select(key, "feature", "w_spam", "w_ham").union(
+            models.select(key, F.lit(-1), F.col("prior_spam"), F.col("prior_ham"))
+        )
+    )
+    cells = rows.select("line_id", "label", F.posexplode(F.concat(F.array(F.lit(1)), "features")).alias("at", "value"))
+    cells = cells.filter("value > 0").select("line_id", "label", (F.col("at") - 1).alias("feature"), "value")
+    evidence = [F.coalesce(F.sum(F.col("value") * F.col(f"w_{c}")), F.lit(0.0)).alias(f"score_{c}") for c in ("spam", "ham")]
+    met = cells.join(maybe_broadcast(table, table.count(), BROADCAST_ROW_LIMIT), "feature")
+    return met.groupBy(key, "line_id").agg(F.first("label").alias("label"), *evidence)

@@ -48,6 +48,13 @@ def scan_arff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir).rows
 
 
+def quarantine_arff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines of the ARFF files and the uploaded ones that do not fit their header, with a reason."""
+    uploads = arff.read_arff_lines(spark, f"{tables_dir.rstrip('/')}/arff_uploads.parquet")
+    own = _lines(spark, tables_dir).select("line_id", "file", "line")
+    return arff.misfit_lines(own).union(arff.misfit_lines(uploads.select("line_id", "file", "line")))
+
+
 def _known(t: arff.ArffTable) -> DataFrame:
     return t.rows.filter(F.col(t.class_name).isNotNull())
 

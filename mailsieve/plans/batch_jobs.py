@@ -51,10 +51,10 @@ def _write_report(spark: SparkSession, entries: Sequence[tuple[str, object]], pa
 
 
 def split_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
-    """Write non-blank lines, unchanged, to ``split=train`` and ``split=test`` folders."""
+    """Write non-blank rows, unchanged, to ``split=train`` and ``split=test`` folders that the other jobs read."""
     run = runtime.new_run_dir(output_dir)
     lines = read_count_lines(spark, input_path).filter(~is_blank(F.col("line")))
-    lines.select("line", split_side("line_id").alias("split")).write.partitionBy("split").text(run)
+    lines.withColumn("split", split_side("line_id")).write.partitionBy("split").parquet(run)
     runtime.commit_run(spark, run)
     return run
 

@@ -122,3 +122,21 @@ SELECT run, score AS threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS
        CASE WHEN p_all = 0 THEN NULL ELSE tp / CAST(p_all AS DOUBLE) END AS tpr,
        CASE WHEN n_all = 0 THEN NULL ELSE fp / CAST(n_all AS DOUBLE) END AS fpr
 FROM cum"""
+
+
+def choose_spam_cutoff(spark: SparkSession, tables_dir: str, max_fpr: float = 0.01) -> DataFrame:
+    """Per run, the cut-off that blocks most spam and at most ``max_fpr`` of the good mail.
+
+    Mail is blocked from the cut-off up.  Equal catches go to the higher
+    cut-off; a run where every cut-off blocks too much good mail has none.
+    """
+    curve = roc_curve(spark, tables_dir)
+    fine = F.coalesce(F.col("fp") <= max_fpr * (F.col("fp") + F.col("tn")), F.lit(False))
+    best = F.max(F.when(fine, F.struct("tp", F.col("threshold").alias("cutoff"), "fp")))
+    sizes = [F.max(F.col("tp") + F.col("fn")).alias("_spam"), F.max(F.col("fp") + F.col("tn")).alias("_ham")]
+    chosen = curve.groupBy("run").agg(best.alias("b"), *sizes)
+    tp, fp = (F.coalesce(F.col(f"b.{c}"), F.lit(0)).cast("bigint") for c in ("tp", "fp"))
+    return chosen.select(
+        "run", "b.cutoff", tp.alias("tp"), fp.alias("fp"),
+        F.try_divide(tp.cast("double"), F.col("_spam")).alias("recall"), F.try_divide(fp.cast("double"), F.col("_ham")).alias("fpr"),
+    )

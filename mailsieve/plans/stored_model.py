@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mailsieve import runtime
 from mailsieve.functions.numeric import pct
+from mailsieve.functions.parsing import java_double
 from mailsieve.operators import bayes
 from mailsieve.plans.count_stats import VALID_COUNT_ROWS_SQL
 from mailsieve.sources.count_lines import count_rows, is_spam
@@ -145,22 +147,11 @@ def evaluate_nb_without_priors(spark: SparkSession, tables_dir: str, model: str
 
 
 def compare_stored_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored model evaluated on the same rows, side by side.
-
-    Each row is paired with each model (the model count is checked and small),
-    all models are scored in the same pass over the rows, and the results are
-    aggregated per model.
-    """
+    """Every stored model evaluated on the same rows, side by side, in one pass over them."""
     lines = _model_lines(spark, tables_dir)
-    names = [r["model"] for r in lines.select("model").distinct().limit(1025).collect()]
-    if len(names) > 1024:
-        raise ValueError("more models than one scoring pass should carry")
-    weights = scoring_weights(lines)
-    priors = model_priors(lines)
-    rows = count_rows(spark, tables_dir).withColumn(
-        "model", F.explode(F.array(*[F.lit(n) for n in sorted(names)]))
-    )
-    scored = bayes.score_counts(rows, weights, priors, ["model"]).withColumn("prediction", bayes.predict())
+    scored = bayes.score_with_all(
+        count_rows(spark, tables_dir), scoring_weights(lines), model_priors(lines), "model"
+    ).withColumn("prediction", bayes.predict())
     actual = is_spam("label")
     return scored.groupBy("model").agg(
         F.count(F.lit(1)).alias("total"),
@@ -288,3 +279,25 @@ MAIL_FEATURE_EVIDENCE_SQL = VALID_COUNT_ROWS_SQL + _MODEL_SQL + """
 SELECT c.line_id, c.feature, c.value, w.w_spam, w.w_ham
 FROM cells c JOIN weights w ON w.feature = c.feature AND w.model = 'nb-2026-08'
 WHERE c.value > 0 AND w.w_spam IS NOT NULL AND w.w_ham IS NOT NULL"""
+
+
+def model_weight_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each position's weight moves from one stored model version to the next.
+
+    Versions follow each other by name.  A token never seen, or a position not
+    listed, has no weight and no change.  Two weights of negative infinity
+    differ by 0.
+    """
+    lines = _model_lines(spark, tables_dir)
+    weights = lines.filter(F.col("file").isin("PROBSPAM", "PROBHAM")).select(
+        "model", "entry_id", F.when(F.col("file") == "PROBSPAM", 1).otherwise(0).alias("label"),
+        F.split("line", "\t")[0].try_cast("int").alias("feature"), java_double(F.split("line", "\t")[1]).alias("weight"),
+    ).groupBy("model", "label", "feature").agg(F.max_by("weight", "entry_id").alias("weight"))
+    versions = lines.filter(F.col("file").isin("PROBSPAM", "PROBHAM")).select("model").distinct()
+    pairs = versions.withColumn("previous_model", F.lag("model").over(Window.orderBy("model"))).filter("previous_model is not null")
+    after = weights.join(F.broadcast(pairs), "model")
+    before = weights.select(F.col("model").alias("previous_model"), "label", "feature", F.col("weight").alias("previous_weight"))
+    before = before.join(F.broadcast(pairs), "previous_model")
+    both = after.join(before, ["previous_model", "model", "label", "feature"], "full")
+    change = F.when(F.col("weight") == F.col("previous_weight"), 0.0).otherwise(F.col("weight") - F.col("previous_weight"))
+    return both.select("previous_model", "model", "feature", "label", "previous_weight", "weight", change.alias("change"))

@@ -19,10 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from mailsieve import runtime
+
 
 ARFF_LINES_SCHEMA = "line_id bigint, file string, line string"
 MISSING = "?"
-HEADER_LIMIT = 100_000
+# Largest table of files (one row each) sent to every task.
+FILES_BROADCAST_LIMIT = 1_000_000
 
 _ATTRIBUTE = r"(?i)^\s*@attribute\s+('[^']*'|\"[^\"]*\"|\S+)\s+(.*?)\s*$"
 _RELATION = r"(?i)^\s*@relation\s+(.*?)\s*$"
@@ -39,14 +42,26 @@ def unquote(value: Column) -> Column:
 
 
 def _data_starts(lines: DataFrame) -> DataFrame:
-    return lines.filter(F.lower(F.trim("line")).startswith("@data")).groupBy("file").agg(
-        F.min("line_id").alias("_data_start")
+    """``file, _data_start``, one row per file, broadcast so that no file's lines meet in one task."""
+    starts = runtime.pin(
+        lines.filter(F.lower(F.trim("line")).startswith("@data")).groupBy("file").agg(F.min("line_id").alias("_data_start"))
     )
+    return runtime.maybe_broadcast(starts, starts.count(), FILES_BROADCAST_LIMIT)
+
+
+def data_lines(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """Lines after their file's ``@data`` that are neither empty nor comments."""
+    text = F.trim("line")
+    return lines.join(starts, "file").filter(
+        (F.col("line_id") > F.col("_data_start")) & (text != "") & ~text.startswith("%")
+    ).drop("_data_start")
 
 
-def arff_schema(lines: DataFrame) -> DataFrame:
+def arff_schema(lines: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     """``file, position, name, kind, domain, relation`` for every header."""
-    header = lines.join(_data_starts(lines), "file").filter(F.col("line_id") < F.col("_data_start"))
+    header = lines.join(_data_starts(lines) if starts is None else starts, "file").filter(
+        F.col("line_id") < F.col("_data_start")
+    )
     relation = header.select(
         "file", F.regexp_extract("line", _RELATION, 1).alias("relation")
     ).filter(F.col("relation") != "").groupBy("file").agg(F.first("relation").alias("relation"))
@@ -120,15 +135,13 @@ def line_pattern(attrs: list[Attribute]) -> str:
             value = "|".join(f"\\Q{v}\\E" for v in (a.domain or ())) or "(?!)"
         value = f"(?:\\?|{value})"
         fields.append(f" *(?:{value}|'{value}'|\"{value}\") *")
-    return "^" + ",".join(fields) + "$"
+    return "^" + ",".join(fields) + r"\z"
 
 
 def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
     """Parse data lines of every file in ``lines`` by that file's own header."""
-    schema = arff_schema(lines)
-    header_rows = schema.orderBy("file", "position").limit(HEADER_LIMIT + 1).collect()
-    if len(header_rows) > HEADER_LIMIT:
-        raise ValueError("ARFF header larger than expected for metadata")
+    starts = _data_starts(lines)
+    header_rows = arff_schema(lines, starts).orderBy("file", "position").collect()
     by_file: dict[str, list[Attribute]] = {}
     for r in header_rows:
         by_file.setdefault(r["file"], []).append(
@@ -155,11 +168,7 @@ def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
         ],
         "file string, _names array<string>, _kinds array<string>, _domains array<array<string>>",
     )
-    data = lines.join(_data_starts(lines), "file").filter(
-        (F.col("line_id") > F.col("_data_start"))
-        & (F.trim("line") != "")
-        & ~F.trim("line").startswith("%")
-    ).drop("_data_start")
+    data = data_lines(lines, starts)
     # Each file's data-line grammar is one regular expression built from its
     # header; fields are then cut by regular expressions over the whole line,
     # so parsing runs in generated code rather than per field.
@@ -181,3 +190,32 @@ def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
     rows = data.filter(F.col("_ok")).select("line_id", "file", *[value_of(n).alias(n) for n in names])
     invalid = data.filter(~F.col("_ok")).select("line_id", "file", "line")
     return ArffTable(rows=rows, invalid=invalid, attributes=attributes, class_name=class_name, by_file=by_file)
+
+
+def misfit_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, file, line, reason``: data lines that do not fit their own file's header.
+
+    The header joins each line as one row of its file, so any number of files
+    with different attributes is checked in one pass.
+    """
+    starts = _data_starts(lines)
+    headers = runtime.pin(arff_schema(lines, starts).groupBy("file").agg(
+        F.sort_array(F.collect_list(F.struct("position", "kind", "domain"))).alias("_attributes")
+    ))
+    headers = runtime.maybe_broadcast(headers, headers.count(), FILES_BROADCAST_LIMIT)
+    fields = F.transform(F.split("line", ",", -1), lambda f: unquote(F.regexp_replace(f, "^ +| +$", "")))
+
+    def fits(attribute: Column, value: Column) -> Column:
+        number = value.rlike(rf"^{_NUMBER}\z")
+        declared = F.coalesce(F.array_contains(attribute["domain"], value), F.lit(False))
+        return (value == MISSING) | F.when(attribute["kind"] == "numeric", number).otherwise(declared)
+
+    checked = data_lines(lines, starts).join(headers, "file", "left").withColumn("_fields", fields)
+    wrong = F.filter(F.zip_with("_attributes", "_fields", lambda a, f: F.when(~fits(a, f), a["position"] + 1)), F.isnotnull)
+    reason = (
+        F.when(F.col("_attributes").isNull(), F.lit("file declares no attribute"))
+        .when(F.size("_fields") < F.size("_attributes"), F.lit("too few fields"))
+        .when(F.size("_fields") > F.size("_attributes"), F.lit("too many fields"))
+        .when(F.size(wrong) > 0, F.concat(F.lit("value does not fit attribute "), F.array_join(wrong.cast("array<string>"), ", ")))
+    )
+    return checked.select("line_id", "file", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())

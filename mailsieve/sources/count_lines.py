@@ -95,7 +95,8 @@ def _materialize_by_status(spark: SparkSession, parsed: DataFrame, key: str) ->
     if not runtime.path_exists(spark, f"{path}/{runtime.COMMIT_MARKER}"):
         parsed.write.mode("overwrite").partitionBy("status").parquet(path)
         runtime.touch(spark, f"{path}/{runtime.COMMIT_MARKER}")
-    return spark.read.parquet(path)
+    # With the schema given, a table without any non-blank line reads as empty.
+    return spark.read.schema(parsed.schema).parquet(path)
 
 
 def is_spam(label: Column | str = "label") -> Column:

@@ -246,6 +246,11 @@ def linear_cost(
     )
 
 
+def utc_day(moment: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def daily_class_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Per receipt day and class: lines, tokens and late arrivals.
 
@@ -259,7 +264,7 @@ def daily_class_counts(spark: SparkSession, source_dir: str, out_dir: str, check
         rows.withWatermark("received_at", LATE_ARRIVAL)
         .groupBy(F.window("received_at", "1 day").alias("w"), is_spam("label").alias("label"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(row_token_total()).alias("tokens"), F.count_if(late).alias("late"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "label", "lines", "tokens", "late")
+        .select(utc_day(F.col("w.start")).alias("day"), "label", "lines", "tokens", "late")
     )
     _run_updates(agg, out_dir, checkpoint_dir)
     return latest(spark, out_dir, ["day", "label"]).select(

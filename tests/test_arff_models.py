@@ -79,7 +79,7 @@ def test_root_split_scores(table):
 
 def test_tree_grows_prunes_and_routes_missing_values(spark, table):
     t, _ = table
-    grown = c45.grow(spark, t.rows, t, min_leaf=2, max_depth=5)
+    grown = c45.grow(spark, t.rows, t, min_leaf=2)
     assert grown.nodes[0].attribute is not None
     pruned = c45.prune(grown, 0.25)
     probe = spark.createDataFrame([(1, None, None, None), (2, 9.0, "e", None)],

@@ -21,7 +21,7 @@ def test_split_job_writes_both_sides_and_rerun_replaces(spark, sf001):
     first = batch_jobs.split_job(spark, src, out)
     second = batch_jobs.split_job(spark, src, out)
     assert runtime.latest_run(spark, out) == second != first
-    written = spark.read.text(second)
+    written = spark.read.parquet(second)
     expected = holdout.split_count_lines(spark, sf001)
     assert written.count() == expected.count()
     sides = {r["split"]: r["count"] for r in written.groupBy("split").count().collect()}
