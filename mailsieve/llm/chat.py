@@ -24,8 +24,8 @@ from mailsieve import runtime
 START, BREAK, END = "<|turn|>", "<|text|>", "<|end|>"
 # A control string of this or another common template: its first character,
 # backslashes that escaping has added, and the rest.
-_CONTROL = re.compile(r"([<\[])(\\*)(?=\||/?s>|</?SYS>>|/?SYS>>|/?INST\])")
-_ESCAPED = re.compile(r"([<\[])\\(\\*)(?=\||/?s>|</?SYS>>|/?SYS>>|/?INST\])")
+_CONTROL = re.compile(r"([<\[])(\\*)(?=\||/?s>|/?SYS>>|/?INST\])")
+_ESCAPED = re.compile(r"([<\[])\\(\\*)(?=\||/?s>|/?SYS>>|/?INST\])")
 _TURN = re.compile(re.escape(START) + r"(.*?)" + re.escape(BREAK) + r"(.*?)" + re.escape(END), re.S)
 
 FORMATTED = T.StructType([

@@ -233,7 +233,5 @@ def fit_toxicity(labelled: Sequence[tuple[str, int]]) -> ToxicityModel:
     """
     machine = fit_words([t for k, t in enumerate(labelled) if k % 3])
     known, held = WordScores(machine), labelled[::3]
-    rows = np.array(known.of([text for text, _ in held])).reshape(len(held), -1)
-    if not held:
-        rows = np.empty((0, len(known.features([]))))
+    rows = np.array(known.of([text for text, _ in held])).reshape(len(held), len(known.features([])))
     return ToxicityModel(machine, fit_logistic(rows, np.array([label for _, label in held], float)))
