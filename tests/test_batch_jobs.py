@@ -27,7 +27,7 @@ def test_split_job_writes_both_sides_and_rerun_replaces(spark, sf001):
     sides = {r["split"]: r["count"] for r in written.groupBy("split").count().collect()}
     want = {r["split"]: r["count"] for r in expected.groupBy("split").count().collect()}
     assert sides == want
-    assert written.filter(F.rtrim("value") == "").count() == 0
+    assert written.filter(F.rtrim("line") == "").count() == 0
 
 
 def test_train_job_text_matches_model_and_feeds_evaluation(spark, sf001):
