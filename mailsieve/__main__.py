@@ -7,7 +7,12 @@
     python -m mailsieve bernoulli  --input ... --output ... --prob-spam ... --prob-ham ... --stats ... --mean ...
     python -m mailsieve holdout    --input count_lines.parquet --output out/holdout
     python -m mailsieve regression --input point_lines.parquet --output out/linear
+    python -m mailsieve fit-linear --input point_lines.parquet --output out/linear
     python -m mailsieve cv-roc     --input arff_lines.parquet --output out/roc [--file train.arff]
+    python -m mailsieve tree       --input arff_lines.parquet --output out/tree [--file train.arff] [--test-file test.arff]
+
+With ``--text``, split, train and evaluate read plain text files of count
+lines; split then writes text folders ``train`` and ``test`` that the other two read.
 
 Each run writes a new committed run folder under ``--output`` and prints it.
 The Spark session comes from the environment (``spark-submit`` settings);
@@ -25,7 +30,7 @@ from mailsieve.plans import batch_jobs
 
 def main(argv: list[str] | None = None) -> str:
     p = argparse.ArgumentParser(prog="mailsieve")
-    p.add_argument("job", choices=["split", "train", "evaluate", "bernoulli", "holdout", "regression", "cv-roc"])
+    p.add_argument("job", choices=["split", "train", "evaluate", "bernoulli", "holdout", "regression", "fit-linear", "cv-roc", "tree"])
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--prob-spam")
@@ -33,20 +38,26 @@ def main(argv: list[str] | None = None) -> str:
     p.add_argument("--stats")
     p.add_argument("--mean")
     p.add_argument("--file", default="train.arff")
+    p.add_argument("--test-file", default="test.arff")
+    p.add_argument("--text", action="store_true")
     a = p.parse_args(argv)
     spark = SparkSession.builder.appName(f"mailsieve-{a.job}").getOrCreate()
     if a.job == "split":
-        run = batch_jobs.split_job(spark, a.input, a.output)
+        run = (batch_jobs.split_text_job if a.text else batch_jobs.split_job)(spark, a.input, a.output)
     elif a.job == "train":
-        run = batch_jobs.train_nb_model_job(spark, a.input, a.output)
+        run = batch_jobs.train_nb_model_job(spark, a.input, a.output, a.text)
     elif a.job == "evaluate":
-        run = batch_jobs.evaluate_nb_job(spark, a.input, a.output, a.prob_spam, a.prob_ham, a.stats)
+        run = batch_jobs.evaluate_nb_job(spark, a.input, a.output, a.prob_spam, a.prob_ham, a.stats, a.text)
     elif a.job == "bernoulli":
         run = batch_jobs.bernoulli_job(spark, a.input, a.output, a.prob_spam, a.prob_ham, a.stats, a.mean)
     elif a.job == "holdout":
         run = batch_jobs.holdout_job(spark, a.input, a.output)
     elif a.job == "regression":
         run = batch_jobs.linear_predictions_job(spark, a.input, a.output)
+    elif a.job == "fit-linear":
+        run = batch_jobs.fit_linear_job(spark, a.input, a.output)
+    elif a.job == "tree":
+        run = batch_jobs.tree_job(spark, a.input, a.output, a.file, a.test_file)
     else:
         run = batch_jobs.cross_validated_roc_job(spark, a.input, a.output, a.file)
     print(run)

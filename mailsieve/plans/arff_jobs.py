@@ -175,6 +175,13 @@ def cross_validated_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.roc_auc(s, [], "score", F.col(t.class_name) == "spam").select("auc", "positives", "negatives")
 
 
+def mixed_nb_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pooled 10-fold ROC points of the same ranking, one per distinct score to six decimals."""
+    t, scored = cross_validated_scores(spark, tables_dir)
+    s = scored.withColumn("score", F.round(_spam_score(t), 6)).filter(~F.isnan("score"))
+    return ranking.roc_curve(s, [], "score", F.col(t.class_name) == "spam")
+
+
 QS = tuple(i / 32 for i in range(1, 32))
 
 

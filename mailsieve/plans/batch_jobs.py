@@ -7,7 +7,7 @@ it, and readers use ``runtime.latest_run(output_dir)``.
 
 Inputs are tables of lines in Parquet (``line_id`` plus ``line`` and the
 other columns of the table forms in ``mailsieve.sources``), read with
-explicit schemas.
+explicit schemas.  The count jobs also take plain text files (``text=True``).
 """
 
 from __future__ import annotations
@@ -26,15 +26,15 @@ from mailsieve.operators import bayes, linear, ranking
 from mailsieve.plans.model_io import nb_model_rows, write_model_text
 from mailsieve.plans.stored_model import accuracy_report
 from mailsieve.sources import model_text
-from mailsieve.sources.count_lines import classify_count_lines, is_spam, read_count_lines
+from mailsieve.sources.count_lines import classify_count_lines, is_spam, read_count_lines, read_count_text
 from mailsieve.sources.point_lines import classify_point_lines, read_point_lines
 
 
-def _typed_counts(spark: SparkSession, input_path: str, run_dir: str) -> DataFrame:
+def _typed_counts(spark: SparkSession, input_path: str, run_dir: str, text: bool = False) -> DataFrame:
     """Parse count lines once: quarantine under the run, typed rows pinned."""
-    parsed = classify_count_lines(read_count_lines(spark, input_path))
+    parsed = classify_count_lines((read_count_text if text else read_count_lines)(spark, input_path))
     parsed.write.partitionBy("status").parquet(f"{run_dir}/_parsed")
-    stored = spark.read.parquet(f"{run_dir}/_parsed")
+    stored = spark.read.schema(parsed.schema).parquet(f"{run_dir}/_parsed")
     stored.filter(F.col("status") == "invalid").select(
         "line_id", "mailbox", "line", "reason"
     ).write.parquet(f"{run_dir}/quarantine")
@@ -59,10 +59,23 @@ def split_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
     return run
 
 
-def train_nb_model_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
+def split_text_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
+    """Write the lines of text files, unchanged, as text under ``train`` and ``test``.
+
+    A line's side follows from its text, so copies of a mail never fall on both sides.
+    """
+    run = runtime.new_run_dir(output_dir)
+    lines = read_count_text(spark, input_path).select("line")
+    for side in ("train", "test"):
+        lines.filter(split_side("line") == side).write.text(f"{run}/{side}", lineSep="\n")
+    runtime.commit_run(spark, run)
+    return run
+
+
+def train_nb_model_job(spark: SparkSession, input_path: str, output_dir: str, text: bool = False) -> str:
     """Train on all valid lines; write the model as Parquet and as five text files."""
     run = runtime.new_run_dir(output_dir)
-    rows = _typed_counts(spark, input_path, run)
+    rows = _typed_counts(spark, input_path, run, text)
     model = nb_model_rows(rows)
     model.write.partitionBy("file").parquet(f"{run}/model")
     stored = spark.read.parquet(f"{run}/model")
@@ -80,14 +93,15 @@ def _weights_from_text(spark: SparkSession, prob_spam: str, prob_ham: str) -> Da
 
 
 def evaluate_nb_job(
-    spark: SparkSession, input_path: str, output_dir: str, prob_spam: str, prob_ham: str, stats: str | None = None
+    spark: SparkSession, input_path: str, output_dir: str, prob_spam: str, prob_ham: str, stats: str | None = None,
+    text: bool = False,
 ) -> str:
     """Score with stored weight files (and the STATS priors when given); write the report.
 
     Report keys: correct, wrong, total, 'Accuracy: ', 'Error Rate: '.
     """
     run = runtime.new_run_dir(output_dir)
-    rows = _typed_counts(spark, input_path, run).withColumn("model", F.lit("stored"))
+    rows = _typed_counts(spark, input_path, run, text).withColumn("model", F.lit("stored"))
     weights = _weights_from_text(spark, prob_spam, prob_ham)
     priors = model_text.read_stats_priors(spark, stats).withColumn("model", F.lit("stored")) if stats else None
     scored = bayes.score_counts(rows, weights, priors, ["model"]).withColumn("prediction", bayes.predict())
@@ -173,6 +187,48 @@ def linear_predictions_job(
     return run
 
 
+def fit_linear_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
+    """Fit the linear model, write it as one text line and predict every valid line with what was written."""
+    run = runtime.new_run_dir(output_dir)
+    points = classify_point_lines(read_point_lines(spark, input_path)).filter(F.col("reason").isNull())
+    theta = linear.fit_linear(points)
+    if theta is None:
+        raise ValueError(f"no valid regression line in {input_path}")
+    linear.write_theta(spark, theta, f"{run}/theta")
+    written = linear.read_theta(spark, f"{run}/theta")
+    linear.with_prediction(points, written).select("point_id", "y", "y_hat").write.parquet(f"{run}/predictions")
+    runtime.commit_run(spark, run)
+    return run
+
+
+def tree_job(
+    spark: SparkSession, arff_lines_path: str, output_dir: str, train: str = "train.arff", test: str = "test.arff"
+) -> str:
+    """Grow and prune a decision tree on one ARFF file; write its nodes and the other file's predictions.
+
+    ``listing`` has a line of text per row of the other file: number, actual
+    class, predicted class, share of each class in the leaf.
+    """
+    from mailsieve.operators import tree as c45
+    from mailsieve.plans import tree_jobs
+    from mailsieve.sources import arff
+
+    run = runtime.new_run_dir(output_dir)
+    lines = arff.read_arff_lines(spark, arff_lines_path)
+    t = arff.load_arff(lines.filter(F.col("file") == train))
+    grown = c45.prune(c45.grow(spark, t.rows, t, tree_jobs.MIN_LEAF), tree_jobs.CONFIDENCE)
+    c45.nodes_frame(spark, grown).write.parquet(f"{run}/nodes")
+    rows = arff.load_arff(lines.filter(F.col("file") == test)).rows
+    routed = c45.route(spark, rows.select("line_id", *[a.name for a in t.attributes]), grown, t)
+    routed.select("line_id", F.col(t.class_name).alias("actual"), "predicted", "distribution").write.parquet(f"{run}/predictions")
+    listed = tree_jobs.numbered_listing(spark.read.parquet(f"{run}/predictions")).orderBy("row_no")
+    listed.select(
+        F.concat_ws("\t", "row_no", F.coalesce("actual", F.lit("?")), "predicted", "distribution")
+    ).write.text(f"{run}/listing")
+    runtime.commit_run(spark, run)
+    return run
+
+
 def cross_validated_roc_job(spark: SparkSession, arff_lines_path: str, output_dir: str, file: str = "train.arff") -> str:
     """Ten-fold cross-validated mixed naive Bayes on one ARFF file.
 

@@ -210,6 +210,41 @@ def count_nb_cross_validation(spark: SparkSession, tables_dir: str, k: int = 10)
     ).withColumn("accuracy_pct", pct(F.col("correct"), F.col("lines")))
 
 
+def monthly_forward_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC month of loading, accuracy of the model trained on all earlier months.
+
+    Sums are aggregated once per month; a month's model adds those of the
+    months before it, so the mail itself is read twice whatever their number.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    rows = count_rows(spark, tables_dir).withColumn("month", F.trunc(day, "month"))
+    spam = is_spam("label") == 1
+    lines = runtime.pin(rows.groupBy("month").agg(F.count_if(spam).alias("n_spam"), F.count(F.lit(1)).alias("n_all")))
+    months = F.array(*[F.lit(r["month"]) for r in lines.select("month").orderBy("month").collect()]).cast("array<date>")
+
+    def earlier(sums: DataFrame, by: list[str], values: list[str]) -> DataFrame:
+        later = F.explode(F.filter(months, lambda m: m > F.col("month"))).alias("month")
+        return sums.select(later, *by, *values).groupBy("month", *by).agg(*[F.sum(v).alias(v) for v in values])
+
+    stats = position_class_stats(rows, by=["month"])
+    weights = bayes.log_share_weights(earlier(stats, ["feature"], ["total_spam", "total_ham"]), 0.0, by=["month"])
+    trained = runtime.pin(earlier(lines, [], ["n_spam", "n_all"]))
+    priors = trained.select(
+        "month",
+        log_ratio(F.col("n_spam"), F.col("n_all")).alias("prior_spam"),
+        log_ratio(F.col("n_all") - F.col("n_spam"), F.col("n_all")).alias("prior_ham"),
+    )
+    tested = rows.filter(F.col("month") > F.array_min(months)).select("line_id", "label", "features", "month")
+    scored = bayes.score_counts(tested, weights, priors, ["month"]).withColumn("prediction", bayes.predict())
+    report = scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("test_lines"), F.count_if(F.col("prediction") == is_spam("label")).alias("correct")
+    )
+    return report.join(trained, "month").select(
+        "month", F.col("n_all").alias("train_lines"), "test_lines", "correct",
+        pct(F.col("correct"), F.col("test_lines")).alias("accuracy_pct"),
+    )
+
+
 # ----------------------------------------------------------------- approximate profiles
 
 

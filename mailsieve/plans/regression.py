@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsieve import runtime
 from mailsieve.operators import linear
 from mailsieve.sources.point_lines import classify_point_lines, point_rows, read_point_lines
 
@@ -71,6 +72,16 @@ def linear_error_by_file(
     )
 
 
+def fit_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares coefficients over all valid regression lines, as read back from the written model."""
+    theta = linear.fit_linear(point_rows(spark, tables_dir))
+    if theta is None:
+        return spark.createDataFrame([], "position int, theta double")
+    path = runtime.scratch_path(spark, "linear-model")
+    linear.write_theta(spark, theta, path)
+    return spark.createDataFrame(list(enumerate(linear.read_theta(spark, path))), "position int, theta double")
+
+
 # ----------------------------------------------------------------- reference SQL (DuckDB)
 
 VALID_POINTS_SQL = r"""

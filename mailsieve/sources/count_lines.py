@@ -34,6 +34,20 @@ def read_count_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COUNT_LINES_SCHEMA).parquet(path)
 
 
+def read_count_text(spark: SparkSession, path: str) -> DataFrame:
+    """Plain text files in the same columns; only a newline ends a line.
+
+    Text carries no ids, so lines are numbered as they are read.  The numbers
+    are unique but only tell lines apart within one run.
+    """
+    text = spark.read.text(path, lineSep="\n")
+    return text.select(
+        F.monotonically_increasing_id().alias("line_id"), F.lit(None).cast("string").alias("mailbox"),
+        F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("timestamp").alias("loaded_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def classify_count_lines(lines: DataFrame) -> DataFrame:
     """Tag every non-blank line as valid or invalid and parse the valid ones.
 
