@@ -1,9 +1,9 @@
 """Format conversations for training, from trees of replies.
 
 A message may have several replies, so a conversation is a tree and every leaf
-ends one path from its root.  Iterative self-joins double the distance that
-each message can look up its chain of parents; with these jumps every path is
-listed in a number of joins that grows with the logarithm of its length.
+ends one path from its root.  Each iterative self-join doubles both the
+distance that a message can look up its chain of parents and the part of every
+path that is listed, so joins grow with the logarithm of the longest path.
 Paths of a conversation are ranked by the sum of their messages' scores, and
 each chosen one becomes one text with marked turns and a loss mask.
 """
@@ -123,29 +123,27 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     """
     ids = messages.select("conv_id", "message_id", "parent_id")
     known = ids.select(F.col("conv_id").alias("c"), F.col("message_id").alias("p"))
-    jumps = [runtime.pin(
-        ids.join(known, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("parent_id") == F.col("p")))
-        .select("conv_id", "message_id", F.col("parent_id").alias("to"))
-    )]
-    longest = ids.count()
-    while not jumps[-1].isEmpty() and 1 << len(jumps) <= longest:
-        step = jumps[-1]
-        onward = step.select(F.col("conv_id").alias("c"), F.col("message_id").alias("m"), F.col("to").alias("next"))
-        jumps.append(runtime.pin(
-            step.join(onward, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("to") == F.col("m")))
-            .select("conv_id", "message_id", F.col("next").alias("to"))
-        ))
-    parents = jumps[0].select(F.col("conv_id").alias("c"), F.col("to").alias("p")).distinct()
-    paths = ids.join(
-        parents, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("message_id") == F.col("p")), "left_anti"
-    ).select("conv_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("up"))
-    for power in reversed(range(len(jumps))):
-        jump = jumps[power].select(F.col("conv_id").alias("c"), F.col("message_id").alias("m"), "to")
-        higher = paths.join(jump, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("message_id") == F.col("m"))).select(
-            "conv_id", "leaf_id", F.col("to").alias("message_id"), (F.col("up") + (1 << power)).alias("up")
+    jumps = ids.join(known, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("parent_id") == F.col("p"))).select(
+        "conv_id", F.col("message_id").alias("start_id"), F.col("parent_id").alias("message_id"),
+        F.lit(0).cast("long").alias("up"), F.lit(False).alias("listed"),
+    )
+    replied = ids.select(F.col("conv_id").alias("c"), F.col("parent_id").alias("p")).distinct()
+    leaves = ids.join(
+        replied, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("message_id") == F.col("p")), "left_anti"
+    ).select("conv_id", F.col("message_id").alias("start_id"), "message_id", F.lit(0).cast("long"), F.lit(True))
+    # Jumps span ``reach`` messages; listed are the messages nearer than that to their leaf.
+    walks, reach = runtime.pin(jumps.union(leaves)), 1
+    longest = walks.count()
+    while reach <= longest and not walks.filter("not listed").isEmpty():
+        jump = walks.filter("not listed").select(
+            F.col("conv_id").alias("c"), F.col("start_id").alias("m"), F.col("message_id").alias("next")
+        )
+        further = walks.join(jump, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("message_id") == F.col("m"))).select(
+            "conv_id", "start_id", F.col("next").alias("message_id"), (F.col("up") + reach).alias("up"), "listed"
         )
-        paths = runtime.pin(paths.union(higher))
-    return paths
+        walks = runtime.pin(walks.filter("listed").union(further))
+        reach *= 2
+    return walks.filter("listed").select("conv_id", F.col("start_id").alias("leaf_id"), "message_id", "up")
 
 
 def format_conversations(messages: DataFrame, branches: int | None = None) -> DataFrame:
