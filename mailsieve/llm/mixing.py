@@ -153,16 +153,19 @@ def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
 def mixed_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The training sequence: a row per reading with the input's columns and ``moment``, in order of ``moment``.
 
-    ``plan`` comes from ``plan_mixture`` and ids must be unique.  Documents
-    that the mix leaves out have no row.  An input column ``moment`` is replaced.
+    ``plan`` comes from ``plan_mixture``.  Rows that share an id, or have none,
+    are each read as the one of them planned last.  Documents that the mix
+    leaves out have no row.  An input column ``moment`` is replaced.
     """
-    draws = plan.filter(F.size("draws") > 0).select(F.col(id_col).alias("__id"), "draws", F.col("size").alias("__size"))
+    draws = plan.filter(F.size("draws") > 0).groupBy(F.col(id_col).alias("__id")).agg(
+        F.max(F.struct("draws", "size")).alias("__plan")
+    )
     read = (
-        docs.join(draws, F.col(id_col) == F.col("__id"))
-        .withColumn("__draw", F.explode("draws"))
+        docs.join(draws, F.col(id_col).eqNullSafe(F.col("__id")))
+        .withColumn("__draw", F.explode("__plan.draws"))
         .withColumn("moment", F.col("__draw.moment"))
     )
     # Only the few readings that stop early have their text cut.
-    stopped = F.when(F.col("__draw.words") < F.col("__size"), F.col(text_col))
+    stopped = F.when(F.col("__draw.words") < F.col("__plan.size"), F.col(text_col))
     text = F.coalesce(first_words(stopped, F.col("__draw.words")), F.col(text_col))
-    return read.withColumn(text_col, text).drop("__id", "draws", "__size", "__draw").orderBy("moment")
+    return read.withColumn(text_col, text).drop("__id", "__plan", "__draw").orderBy("moment")
