@@ -2,11 +2,11 @@
 
 A plain ``Window.partitionBy(g).orderBy(x)`` sends a whole group to one
 task; with a group holding a third of the data that task becomes the job.
-``ordered_running_sums`` instead cuts each group into ranges of the sort key
-(approximate quantiles, so ranges hold similar row counts), totals each range,
-turns those totals into per-range offsets on a table of groups x ranges, and
-runs the window inside each range only.  The result is exact: ranges only
-decide where the work is done, not what is summed.
+``ordered_running_sums`` instead lets Spark partition the rows by ranges of
+group and sort key, as many as the row count asks for, totals each range,
+turns those totals into offsets, and runs the window inside each range only.
+The result is exact: ranges only decide where the work is done, not what is
+summed.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql.window import Window
 from mailsieve import runtime
 from mailsieve.functions.scalars import with_one_row
 
-# Ranges per group; each range is sorted by one task.
-DEFAULT_RANGES = 64
-# Largest table of range boundaries broadcast to every task.
-BOUNDS_BROADCAST_LIMIT = 200_000
+# Rows that one task sorts, on average.
+ROWS_PER_RANGE = 1_000_000
+# Largest table of range offsets broadcast to every task.
+OFFSETS_BROADCAST_LIMIT = 200_000
 
 
 def ordered_running_sums(
@@ -33,56 +33,39 @@ def ordered_running_sums(
     value_cols: Sequence[str],
     descending: bool = False,
     tie_col: str | None = None,
-    n_ranges: int = DEFAULT_RANGES,
-    bounds: DataFrame | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over the rows of the group up to this one.
 
     Rows are ordered by ``order_col`` (then ``tie_col`` when given), ascending
-    or descending, and the running sum includes the current row.  ``order_col``
-    must be numeric and not NaN.  ``bounds`` may supply precomputed range
-    boundaries (``_bounds`` array<double> on the sort key, keyed by some of
-    the ``by`` columns, e.g. from ``range_bounds``), saving the quantile pass;
-    such a table must be small (one row per key), as it is broadcast.
+    or descending, and the running sum includes the current row.  Rows are
+    stored once on the way when there is more than one range, so pass narrow
+    ones.  ``most_rows``, a known upper bound of their number, saves counting them.
     """
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in (order_col, tie_col) if c]
     by = list(by)
-    grouped = bool(by)
-    key = F.col(order_col).cast("double")
-    data = df.withColumn("_key", -key if descending else key)
-    if bounds is None:
-        bounds = range_bounds(data, by, "_key", n_ranges)
-        b = runtime.maybe_broadcast(bounds, bounds.count(), BOUNDS_BROADCAST_LIMIT)
-    else:
-        b = F.broadcast(bounds)  # callers supply small bounds (one row per key)
-    keys = [c for c in bounds.columns if c != "_bounds"]
-    ranged = data.join(b, keys) if keys else with_one_row(data, bounds)
-    if not grouped:
-        ranged = ranged.withColumn("_group", F.lit(0))
-        by = ["_group"]
-    ranged = ranged.withColumn(
-        "_range", F.size(F.filter("_bounds", lambda q: q < F.col("_key")))
-    ).drop("_bounds")
-    totals = ranged.groupBy(*by, "_range").agg(*[F.sum(v).alias(f"_rt_{v}") for v in value_cols])
-    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by, "_range",
-        *[F.coalesce(F.sum(f"_rt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
-    )
-    order = [F.col("_key")] + ([F.col(tie_col).desc() if descending else F.col(tie_col)] if tie_col else [])
-    inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(F.broadcast(offsets), [*by, "_range"])
-    for v in value_cols:
-        out = out.withColumn(f"cum_{v}", F.col(f"_off_{v}") + F.sum(v).over(inside))
-    drop = ["_key", "_range", *[f"_off_{v}" for v in value_cols]]
-    if by == ["_group"]:
-        drop.append("_group")
-    return out.drop(*drop)
-
-
-def range_bounds(df: DataFrame, by: Sequence[str], key: str, n_ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """Approximate quantile boundaries of ``key`` per group (a small, pinned table)."""
-    qs = [i / n_ranges for i in range(1, n_ranges)]
-    return runtime.pin(df.groupBy(*by).agg(F.percentile_approx(key, qs, 1000).alias("_bounds")))
+    ranges = -(-(df.count() if most_rows is None else most_rows) // rows_per_range)
+    if ranges > 1:
+        df = runtime.pin(in_ranges(df, [*map(F.col, by), *order], ranges))
+        totals = df.groupBy(*by, "_range").agg(*[F.sum(v).alias(f"_sum_{v}") for v in value_cols])
+        before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = runtime.pin(totals.select(
+            F.struct(*by, "_range").alias("_place"),
+            *[F.coalesce(F.sum(f"_sum_{v}").over(before), F.lit(0)).alias(f"_before_{v}") for v in value_cols],
+        ))
+        offsets = runtime.maybe_broadcast(offsets, offsets.count(), OFFSETS_BROADCAST_LIMIT)
+        # Structs compare null group values as equal.
+        df = df.withColumn("_place", F.struct(*by, "_range")).join(offsets, "_place").drop("_place")
+        by.append("_range")
+    inside = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {f"cum_{v}": F.sum(v).over(inside) + (F.col(f"_before_{v}") if ranges > 1 else 0) for v in value_cols}
+    return df.withColumns(sums).drop("_range", *[f"_before_{v}" for v in value_cols])
+
+
+def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
+    """Rows dealt to ``ranges`` tasks in the given order, with the task's number as ``_range``."""
+    return df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
 
 
 def score_class_counts(scored: DataFrame, by: Sequence[str], score: str, positive: Column) -> DataFrame:

@@ -217,9 +217,9 @@ def tree_job(
     lines = arff.read_arff_lines(spark, arff_lines_path)
     t = arff.load_arff(lines.filter(F.col("file") == train))
     grown = c45.prune(c45.grow(spark, t.rows, t, tree_jobs.MIN_LEAF), tree_jobs.CONFIDENCE)
-    c45.nodes_frame(spark, grown).write.parquet(f"{run}/nodes")
+    c45.nodes_frame(grown).write.parquet(f"{run}/nodes")
     rows = arff.load_arff(lines.filter(F.col("file") == test)).rows
-    routed = c45.route(spark, rows.select("line_id", *[a.name for a in t.attributes]), grown, t)
+    routed = c45.route(rows.select("line_id", *[a.name for a in t.attributes]), grown, t)
     routed.select("line_id", F.col(t.class_name).alias("actual"), "predicted", "distribution").write.parquet(f"{run}/predictions")
     listed = tree_jobs.numbered_listing(spark.read.parquet(f"{run}/predictions")).orderBy("row_no")
     listed.select(

@@ -189,8 +189,8 @@ def count_nb_cross_validation(spark: SparkSession, tables_dir: str, k: int = 10)
     the all-fold sums minus its own, so k models cost one data pass.
     """
     rows = count_rows(spark, tables_dir).withColumn("_class", is_spam("label"))
-    folded = stratified_fold(rows, "_class", "line_id", k)
-    folded = runtime.pin(folded.select("line_id", "label", "features", "fold"))
+    folds = stratified_fold(rows.select("line_id", "_class"), "_class", "line_id", k).select("line_id", "fold")
+    folded = runtime.pin(rows.join(folds, "line_id").select("line_id", "label", "features", "fold"))
     stats = position_class_stats(folded, by=["fold"]).select("fold", "feature", "total_spam", "total_ham")
     train_stats = leave_one_out(stats, ["feature"], ["total_spam", "total_ham"], k)
     weights = bayes.log_share_weights(train_stats, 0.0, by=["fold"])

@@ -77,18 +77,37 @@ def test_root_split_scores(table):
     assert got["sender"]["gain_ratio"] == pytest.approx(0.434485, abs=1e-6)
 
 
-def test_tree_grows_prunes_and_routes_missing_values(spark, table):
+def test_tree_splits_prunes_and_routes_missing_values(spark, table):
     t, _ = table
+    # Splitting by sender leaves five pure branches; the best threshold on links gains less than average.
     grown = c45.grow(spark, t.rows, t, min_leaf=2)
-    assert grown.nodes[0].attribute is not None
-    pruned = c45.prune(grown, 0.25)
-    probe = spark.createDataFrame([(1, None, None, None), (2, 9.0, "e", None)],
-                                  "line_id bigint, links double, sender string, class string")
-    routed = {r["line_id"]: r for r in c45.route(spark, probe, pruned, t).collect()}
-    assert routed[1]["predicted"] in ("spam", "ham")
-    assert math.isclose(sum(routed[2]["distribution"]), 1.0)
-
-
-def test_pessimistic_error_grows_with_errors():
-    assert c45._added_errors(10, 0, 0.25) > 0
-    assert c45._added_errors(10, 2, 0.25) > c45._added_errors(20, 2, 0.25) * 0.5
+    nodes = {r["node"]: r for r in c45.nodes_frame(grown).collect()}
+    assert (nodes["0"]["attribute"], nodes["0"]["class_counts"], len(nodes)) == ("sender", [5, 4], 6)
+    assert {n: (r["branch"], r["class_counts"], r["predicted"]) for n, r in nodes.items() if r["parent"] == "0"} == {
+        "0.0": ("a", [0, 2], "ham"), "0.1": ("b", [0, 2], "ham"), "0.2": ("c", [2, 0], "spam"),
+        "0.3": ("d", [2, 0], "spam"), "0.4": ("e", [1, 0], "spam"),
+    }
+    probe = spark.createDataFrame(
+        [(1, None, None, None), (2, 9.0, "e", None), (3, 5.0, "z", None)],
+        "line_id bigint, links double, sender string, class string",
+    )
+    routed = {r["line_id"]: (r["predicted"], r["distribution"]) for r in c45.route(probe, c45.prune(grown, 0.25), t).collect()}
+    assert routed == {1: ("ham", [0.0, 1.0]), 2: ("spam", [1.0, 0.0]), 3: ("ham", [0.0, 1.0])}
+
+
+def test_pruning_cuts_a_split_that_saves_no_errors(spark):
+    # A made-up table: the only possible split leaves both sides with the same majority.
+    lines = ["@relation r", "@attribute x numeric", "@attribute class {spam,ham}", "@data"]
+    lines += [f"{k},{'ham' if k in (2, 12) else 'spam'}" for k in range(20)]
+    t = arff.load_arff(spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines)], "line_id bigint, file string, line string"))
+    grown = c45.grow(spark, t.rows, t, min_leaf=2)
+    assert grown.levels > 1
+    [only] = c45.nodes_frame(c45.prune(grown)).collect()
+    assert (only["node"], only["is_leaf"], only["class_counts"], only["predicted"]) == ("0", True, [18, 2], "spam")
+
+
+def test_expected_errors_of_leaves(spark):
+    # Without errors the upper limit of the error rate is 1 - 0.25 ** (1 / n).
+    rows = spark.createDataFrame([(6, 0), (1, 0), (16, 1), (4, 4), (0, 0)], "n int, e int")
+    got = [r[0] for r in rows.select(c45.added_errors(F.col("n"), F.col("e"), 0.25)).collect()]
+    assert got == pytest.approx([1.2378, 0.75, 1.4756, 0.0, 0.0], abs=2e-4)

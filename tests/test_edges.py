@@ -87,8 +87,9 @@ def test_tree_grows_until_nothing_is_left_to_split(spark):
     lines = spark.createDataFrame([(i, "f", t) for i, t in enumerate(HEADER + data)], arff.ARFF_LINES_SCHEMA)
     table = arff.load_arff(lines)
     grown = tree.grow(spark, table.rows, table)
-    leaves = [n for n in grown.nodes.values() if n.attribute is None]
-    assert all(min(n.counts) == 0 for n in leaves) and len(leaves) == 16
+    leaves = grown.nodes().filter("attribute is null").collect()
+    assert all(min(n["counts"]) == 0 for n in leaves) and len(leaves) == 16
+    assert grown.levels > 13
 
 
 def test_cutoff_catches_most_spam_within_the_limit(spark, tmp_path):

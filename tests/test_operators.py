@@ -207,10 +207,13 @@ def test_ordered_running_sums_equal_a_plain_window(spark):
     # Skewed groups: group 'a' holds most rows, with many tied keys.
     data = [("a" if rnd.random() < 0.7 else "b", float(rnd.randint(0, 50)), rnd.randint(1, 5), i) for i in range(2000)]
     df = spark.createDataFrame(data, "g string, x double, v int, id int")
-    got = ranking.ordered_running_sums(df, ["g"], "x", ["v"], tie_col="id", n_ranges=8)
+    got = ranking.ordered_running_sums(df, ["g"], "x", ["v"], tie_col="id", rows_per_range=10)
     w = Window.partitionBy("g").orderBy("x", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = {r["id"]: r["c"] for r in df.withColumn("c", F.sum("v").over(w)).collect()}
     assert {r["id"]: r["cum_v"] for r in got.collect()} == want
+    ranges = ranking.in_ranges(df, [F.col("g"), F.col("x"), F.col("id")], 200)
+    used = {r["g"]: r["n"] for r in ranges.groupBy("g").agg(F.countDistinct("_range").alias("n")).collect()}
+    assert used["a"] > 1.5 * used["b"] > 50
 
 
 def test_split_is_a_function_of_the_id(spark):
