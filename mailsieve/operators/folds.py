@@ -24,7 +24,7 @@ def stratified_fold(rows: DataFrame, class_col: str, key_col: str, k: int = 10,
     """
     ordered = rows.withColumn("_h", keyed_hash(key_col, seed)).withColumn("_one", F.lit(1))
     ranked = ranking.ordered_running_sums(ordered, [class_col], "_h", ["_one"], tie_col=key_col)
-    return ranked.withColumn("fold", ((F.col("cum__one") - 1) % k).cast("int")).drop("_h", "_one", "cum__one")
+    return ranked.withColumn("fold", ((F.col("cum__one") - 1) % k).cast("int")).drop("_h", "_one", "cum__one", "all__one")
 
 
 def leave_one_out(per_fold: DataFrame, keys: list[str], value_cols: list[str], k: int) -> DataFrame:

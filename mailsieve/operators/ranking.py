@@ -36,7 +36,7 @@ def ordered_running_sums(
     rows_per_range: int = ROWS_PER_RANGE,
     most_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``cum_<v>``: the sum of ``v`` over the rows of the group up to this one.
+    """Add ``cum_<v>``, the sum of ``v`` over the rows of the group up to this one, and ``all_<v>``, over all of them.
 
     Rows are ordered by ``order_col`` (then ``tie_col`` when given), ascending
     or descending, and the running sum includes the current row.  Rows are
@@ -53,6 +53,7 @@ def ordered_running_sums(
         offsets = runtime.pin(totals.select(
             F.struct(*by, "_range").alias("_place"),
             *[F.coalesce(F.sum(f"_sum_{v}").over(before), F.lit(0)).alias(f"_before_{v}") for v in value_cols],
+            *[F.sum(f"_sum_{v}").over(Window.partitionBy(*by)).alias(f"all_{v}") for v in value_cols],
         ))
         offsets = runtime.maybe_broadcast(offsets, offsets.count(), OFFSETS_BROADCAST_LIMIT)
         # Structs compare null group values as equal.
@@ -60,6 +61,8 @@ def ordered_running_sums(
         by.append("_range")
     inside = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {f"cum_{v}": F.sum(v).over(inside) + (F.col(f"_before_{v}") if ranges > 1 else 0) for v in value_cols}
+    if ranges <= 1:
+        sums |= {f"all_{v}": F.sum(v).over(Window.partitionBy(*by)) for v in value_cols}
     return df.withColumns(sums).drop("_range", *[f"_before_{v}" for v in value_cols])
 
 
