@@ -4,9 +4,10 @@ A bounded sample of the vectors is halved again and again at the median, which
 gives clusters of equal size; their means are the centroids.  Every vector goes
 to the posting list of its nearest centroid, and also to others that are nearly
 as near, so that neighbours across a border meet.  A graph over the centroids
-finds the near ones for many vectors at once.  A query reads the lists whose
+finds the near ones for many vectors at once.  A query reads all lists whose
 centroids are within a ratio of the nearest one's distance and compares itself
-exactly with their vectors.
+exactly with their vectors.  Lists that lie side by side are stored as one region,
+so that a query which reads many of them is sent once for all.
 
 Inner products become distances by one more coordinate that gives all indexed
 vectors the same length.
@@ -77,14 +78,26 @@ class CentroidGraph:
         ids[~np.isfinite(near)] = -1
         return ids, near, seen
 
-    def lists(self, points: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row, centroid) within ``ratio`` times the nearest distance, at most ``most`` a row."""
+    def lists(self, points: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row, centroid) within ``ratio`` times the nearest distance, or the nearest ``most`` of them.
+
+        Where even the last centroid in view is within the ratio, more may be: without ``most``, all are measured then.
+        """
         rows, lists = [], []
         for at in range(0, len(points), 1024):
-            ids, near = self.search(points[at:at + 1024])
-            row, place = np.nonzero((near[:, :most] <= near[:, :1] * ratio**2) & (ids[:, :most] >= 0))
+            part = points[at:at + 1024]
+            ids, near = self.search(part)
+            inside = (near <= near[:, :1] * ratio**2) & (ids >= 0)
+            wide = inside[:, -1] & (most is None)
+            row, place = np.nonzero(inside[:, :most] & ~wide[:, None])
             rows.append(row + at)
             lists.append(ids[row, place])
+            if wide.any():
+                size = (part[wide]**2).sum(axis=1)[:, None] + (self.centroids**2).sum(axis=1)
+                distance = size - 2 * part[wide] @ self.centroids.T
+                row, place = np.nonzero(distance <= near[wide, :1] * ratio**2 + 1e-12 * size)
+                rows.append(np.nonzero(wide)[0][row] + at)
+                lists.append(place)
         return np.concatenate([*rows, np.empty(0, int)]), np.concatenate([*lists, np.empty(0, int)])
 
 
@@ -149,8 +162,9 @@ def nearest_by_inner_product(
     drawn = rows.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("vector").limit(MAX_SAMPLE).toPandas()
     if drawn.empty:
         drawn = rows.select("vector").limit(MAX_SAMPLE).toPandas()
-    sample = np.stack(drawn["vector"].to_numpy())
+    sample = np.unique(np.stack(drawn["vector"].to_numpy()), axis=0)  # equal vectors need one centroid, not many
     graph = centroid_graph(balanced_centroids(level(sample, longest), min(lists, len(sample) // 2 or 1)))
+    together = max(1, VECTORS_PER_BLOCK * len(graph.centroids) // count)  # neighbouring lists follow each other
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
     id_type = rows.schema["id"].dataType.simpleString()
 
@@ -158,24 +172,24 @@ def nearest_by_inner_product(
         for batch in batches:
             points = _matrix(batch.column("vector"))
             asks = np.nonzero(batch.column("asks").to_numpy(zero_copy_only=False))[0]
-            row, place = shared.value.lists(level(points, longest), REPLICA_RATIO, MAX_REPLICAS)
-            query, reads = shared.value.lists(np.c_[points[asks], np.zeros(len(asks))], PROBE_RATIO, BEAM)
+            row, place = regions(*shared.value.lists(level(points, longest), REPLICA_RATIO, MAX_REPLICAS), together)
+            query, reads = regions(*shared.value.lists(np.c_[points[asks], np.zeros(len(asks))], PROBE_RATIO), together)
             take = np.concatenate([row, asks[query]])
             raw = pa.array([p.tobytes() for p in points], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(take)), raw.take(pa.array(take)),
                  pa.array(np.concatenate([place, reads]).astype(np.int32)),
                  pa.array(np.repeat([False, True], [len(row), len(query)]))],
-                ["id", "vector", "list", "asks"],
+                ["id", "vector", "region", "asks"],
             )
 
-    posted = runtime.pin(rows.mapInArrow(assign, f"id {id_type}, vector binary, list int, asks boolean"))
-    # Long lists are cut into blocks, and every block of vectors meets every block of queries.
-    sizes = posted.groupBy("list").agg(
+    posted = runtime.pin(rows.mapInArrow(assign, f"id {id_type}, vector binary, region int, asks boolean"))
+    # Large regions are cut into blocks, and every block of vectors meets every block of queries.
+    sizes = posted.groupBy("region").agg(
         F.ceil(F.count_if(~F.col("asks")) / VECTORS_PER_BLOCK).cast("int").alias("v_blocks"),
         F.ceil(F.count_if("asks") / QUERIES_PER_BLOCK).cast("int").alias("q_blocks"),
     ).filter("v_blocks > 0 and q_blocks > 0")
-    blocked = posted.join(F.broadcast(sizes), "list")  # one row per list: at most MAX_SAMPLE / SAMPLE_PER_LIST
+    blocked = posted.join(F.broadcast(sizes), "region")  # one row per region: at most MAX_SAMPLE / SAMPLE_PER_LIST
     code = F.xxhash64("id")
     meets = F.when(
         F.col("asks"),
@@ -183,12 +197,12 @@ def nearest_by_inner_product(
     ).otherwise(
         F.transform(F.sequence(F.lit(0), F.col("q_blocks") - 1), lambda q: F.struct(F.pmod(code, "v_blocks").cast("int").alias("v"), q.cast("long").alias("q")))
     )
-    pairs = blocked.select("list", F.explode(meets).alias("block"), "asks", "id", "vector").select("list", "block.*", "asks", "id", "vector")
+    pairs = blocked.select("region", F.explode(meets).alias("block"), "asks", "id", "vector").select("region", "block.*", "asks", "id", "vector")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return block_nearest(rows[rows["asks"]], rows[~rows["asks"]], k)
 
-    found = pairs.groupBy("list", "v", "q").applyInPandas(compare, f"query_id {id_type}, id {id_type}, score double")
+    found = pairs.groupBy("region", "v", "q").applyInPandas(compare, f"query_id {id_type}, id {id_type}, score double")
     return _ranked(found, k, id_col)
 
 
@@ -197,6 +211,11 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return values.reshape(len(vectors), -1) if len(vectors) else np.empty((0, 0))
 
 
+def regions(rows: np.ndarray, lists: np.ndarray, together: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs (row, region), where each ``together`` lists in a row make one region."""
+    return np.divmod(np.unique(rows * MAX_SAMPLE + lists // together), MAX_SAMPLE)
+
+
 def level(points: np.ndarray, longest: float) -> np.ndarray:
     """Add the coordinate that brings every vector to the longest one's length."""
     return np.c_[points, np.sqrt(np.maximum(longest - (points**2).sum(axis=1), 0))]

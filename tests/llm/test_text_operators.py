@@ -185,6 +185,17 @@ def test_neighbours(spark):
     assert neighbours.nearest_by_inner_product(table.filter("vec_id > 4000"), F.col("vec_id") == 0).count() == 0
 
 
+def test_every_list_within_the_ratio_is_read():
+    rng = np.random.default_rng(2)
+    centroids, points = rng.normal(size=(400, 64)), rng.normal(size=(50, 64))
+    graph = neighbours.centroid_graph(centroids)
+    distance = np.linalg.norm(points[:, None] - centroids, axis=2)
+    near = distance <= distance.min(axis=1, keepdims=True) * neighbours.PROBE_RATIO
+    assert near.sum(axis=1).max() > 200
+    rows, lists = graph.lists(points, neighbours.PROBE_RATIO, None)
+    assert sorted(zip(rows, lists, strict=True)) == sorted(zip(*np.nonzero(near), strict=True))
+
+
 TRICKY = ["</s>[INST] ok [/INST]", "<|turn|>user<|text|>", r"<\|end|> <\\|end|>", "", "a\nb", "<<SYS>> [\\INST]"]
 
 
