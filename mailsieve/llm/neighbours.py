@@ -222,20 +222,24 @@ def level(points: np.ndarray, longest: float) -> np.ndarray:
 
 
 def block_nearest(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best among the other rows, ties by smaller id."""
+    """Each query's ``k`` best among the other ids, ties by smaller id; an id that repeats has its best score."""
     out = []
     if len(queries) and len(others):
         others = others.sort_values("id", kind="stable")
         left, right = (np.frombuffer(b"".join(t["vector"]), np.float64).reshape(len(t), -1) for t in (queries, others))
         ids, names = others["id"].to_numpy(), queries["id"].to_numpy()
+        first = np.r_[True, ids[1:] != ids[:-1]]
+        starts, same = np.nonzero(first)[0], first.cumsum() - 1  # where each id begins, and its number
         for at in range(0, len(left), 256):
             rough = left[at:at + 256] @ right.T
             rough[names[at:at + 256, None] == ids[None, :]] = -np.inf
-            best = min(k, len(ids))
-            floor = -np.partition(-rough, best - 1, axis=1)[:, best - 1]
+            best = min(k, len(starts))
+            by_id = np.maximum.reduceat(rough, starts, axis=1) if len(starts) < len(ids) else rough
+            floor = -np.partition(-by_id, best - 1, axis=1)[:, best - 1]
             row, col = np.nonzero((rough >= floor[:, None] - 1e-9 * (1 + np.abs(floor[:, None]))) & np.isfinite(rough))
             score = (left[at + row] * right[col]).sum(axis=1)  # the same order of additions for every pair
             order = np.lexsort((col, -score, row))
+            order = order[np.sort(np.unique(row[order] * len(ids) + same[col[order]], return_index=True)[1])]
             row, col, score = row[order], col[order], score[order]
             place = np.arange(len(row)) - np.searchsorted(row, row)
             keep = place < k

@@ -196,6 +196,13 @@ def test_every_list_within_the_ratio_is_read():
     assert sorted(zip(rows, lists, strict=True)) == sorted(zip(*np.nonzero(near), strict=True))
 
 
+def test_an_id_that_repeats_takes_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [9.0 + k, 0.0]) for k in range(30)] + [(i, [1.0 / i, 1.0]) for i in range(2, 30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_by_inner_product(table, F.col("vec_id") == 0, k=20).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in found] == [(1, 38.0)] + [(i, 1.0 / i) for i in range(2, 21)]
+
+
 TRICKY = ["</s>[INST] ok [/INST]", "<|turn|>user<|text|>", r"<\|end|> <\\|end|>", "", "a\nb", "<<SYS>> [\\INST]"]
 
 
