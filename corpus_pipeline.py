@@ -31,18 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest id.
-
-    Rows without an id stay only if their whole group has none; then one stays.
-    """
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keep = first.groupBy(F.col("doc_id").alias("__id"), F.col("fingerprint").alias("__print")).count().select("__id")
-    return (
-        docs.join(keep.distinct(), F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-        .dropDuplicates(["doc_id"])
-        .select(docs.columns)
-    )
+    """Keep one document of each near-duplicate group: the one with the smallest id."""
+    return simhash.one_of_each_group(docs)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

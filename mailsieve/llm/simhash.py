@@ -142,6 +142,30 @@ def near_links(prints: DataFrame, column: str, max_bits: int = MAX_BITS) -> Data
     return keyed.groupBy("bucket").applyInPandas(links, "a long, b long")
 
 
+def rooted_prints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Distinct fingerprints in column ``print``, with the smallest one of their near-duplicate group as ``root``."""
+    distinct = runtime.pin(distinct)
+    roots = connected_components(near_links(distinct, "print", max_bits), "a", "b")
+    return distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
+        *distinct.columns, F.coalesce("root", "print").alias("root")
+    )
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each near-duplicate group: the one with the smallest id, then the smallest text hash.
+
+    Rows without an id come last.  Ids may repeat or be missing: rows are told
+    apart by id and text, and texts move only once.
+    """
+    own = [F.xxhash64(F.col(id_col)).alias("__id_code"), F.xxhash64(F.col(text_col)).alias("__text_code")]
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), own[1], own[0])
+    printed = docs.select(fingerprints(F.col(text_col)).alias("print"), row.alias("row"))
+    rooted = rooted_prints(printed.groupBy("print").agg(F.min("row").alias("row")))
+    first = rooted.groupBy("root").agg(F.min("row").alias("row")).select("row.__id_code", "row.__text_code")
+    keys = ["__id_code", "__text_code"]
+    return docs.select("*", *own).join(first, keys, "left_semi").dropDuplicates(keys).select(docs.columns)
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -160,11 +184,7 @@ def near_duplicate_groups(
     printed = runtime.pin(
         docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), shingle_words).alias("print"))
     )
-    distinct = runtime.pin(printed.groupBy("print").agg(F.min("id").alias("first_id")))
-    roots = connected_components(near_links(distinct, "print", max_bits), "a", "b")
-    rooted = distinct.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
+    rooted = rooted_prints(printed.groupBy("print").agg(F.min("id").alias("first_id")), max_bits)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(named, "root").select("print", "component_id")
     return printed.join(groups, "print").select(

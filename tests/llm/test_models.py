@@ -41,3 +41,13 @@ def test_stages_take_odd_rows_and_empty_tables(spark, sf001, stage):
     assert stage(spark, spark.createDataFrame([], schema), sf001).count() == 0
     assert stage(spark, spark.createDataFrame(rows, schema), sf001).columns[:5] == schema.names
     stage(spark, spark.createDataFrame(rows, schema), sf001).collect()
+
+
+def test_near_copies_leave_one_document_per_group(spark, sf001):
+    schema = jobs.table(spark, sf001, "documents").schema
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcde"]
+    ids = [(None, 0), (None, 1), (None, 1), (7, 2), (7, 3), (7, 3), (8, 3), (5, 4), (7, 4), (None, 4)]
+    docs = spark.createDataFrame([(i, texts[t], "en", "s", len(texts[t])) for i, t in ids], schema)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()
+    want = [(None, 0), (None, 1), (7, 2), (7, 3), (5, 4)]
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(texts[t], i) for i, t in want]
