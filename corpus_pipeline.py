@@ -36,10 +36,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is made of benchmark passages."""
+    """Cut benchmark passages from documents of which they make a twentieth or more; those that held nothing else go."""
     benchmark = jobs.table(spark, sf_dir, "benchmark")
-    overlap = decontamination.overlap_with(spark, F.col("text"), benchmark)
-    return docs.filter(~decontamination.over_limit(overlap))
+    found = docs.withColumn("__overlap", decontamination.overlap_with(spark, F.col("text"), benchmark))
+    overlap = F.col("__overlap")
+    over = decontamination.over_limit(overlap)
+    rest = found.filter(~(over & (overlap["n_hit"] == overlap["n_words"])))
+    cut = rest.withColumn("text", decontamination.cut_spans(F.col("text"), F.when(over, overlap)))
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

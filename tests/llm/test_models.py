@@ -51,3 +51,14 @@ def test_near_copies_leave_one_document_per_group(spark, sf001):
     kept = corpus_pipeline.drop_near_copies(spark, docs, sf001).collect()
     want = [(None, 0), (None, 1), (7, 2), (7, 3), (5, 4)]
     assert sorted((r["text"], r["doc_id"]) for r in kept) == [(texts[t], i) for i, t in want]
+
+
+def test_benchmark_passages_are_cut_and_the_rest_stays(spark, sf001):
+    item = jobs.table(spark, sf001, "benchmark").filter("size(split(text, ' ')) > 20").first()["text"]
+    own = " ".join(f"own{k}" for k in range(30))
+    schema = jobs.table(spark, sf001, "documents").schema
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in enumerate([f"{own} {item}", item, own])], schema)
+    kept = {r["doc_id"]: r for r in corpus_pipeline.drop_test_passages(spark, docs, sf001).collect()}
+    assert set(kept) == {0, 2} and kept[2]["text"] == own
+    left = kept[0]["text"]
+    assert left.startswith(own) and not any(c.isalnum() for c in left[len(own):]) and kept[0]["n_chars"] == len(left)
