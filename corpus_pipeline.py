@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from mailsieve import runtime
 from mailsieve.llm import decontamination, jobs, line_dedup, mixing, simhash
 
-# A document is rejected when its probability of being good is under this.
-MIN_QUALITY = 0.5
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier takes for poor."""
     model = jobs.fitted_quality(spark, sf_dir)
-    return docs.filter(model.score(F.col("text")) >= MIN_QUALITY)
+    return docs.filter(model.score(F.col("text")) >= jobs.CUT_OFF)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,3 +62,15 @@ def test_benchmark_passages_are_cut_and_the_rest_stays(spark, sf001):
     assert set(kept) == {0, 2} and kept[2]["text"] == own
     left = kept[0]["text"]
     assert left.startswith(own) and not any(c.isalnum() for c in left[len(own):]) and kept[0]["n_chars"] == len(left)
+
+
+@pytest.mark.parametrize("score", [0.6, 0.8])
+def test_poor_texts_are_those_predicted_poor(spark, sf001, monkeypatch, score):
+    class Constant:
+        def score(self, text):
+            return F.lit(score)
+
+    monkeypatch.setattr(jobs, "fitted_quality", lambda *_: Constant())
+    docs = jobs.table(spark, sf001, "documents")
+    predicted = jobs.document_quality(spark, sf001).filter("predicted = 1").count()
+    assert corpus_pipeline.keep_good_texts(spark, docs, sf001).count() == predicted
