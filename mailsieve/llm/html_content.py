@@ -32,6 +32,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 # Elements whose text is never shown, or is part of a form.
 SILENT_TAGS = frozenset("script style noscript template head title iframe object svg math select option textarea button".split())
 RAW_TAGS = frozenset("script style textarea title noscript iframe".split())
+# All that can stand in a head; any other element or text ends it, closed or not.
+HEAD_TAGS = frozenset("title meta link base style script noscript noframes template".split())
 # Elements that end when one of the given kind starts.
 ENDED_BY = {
     "p": BLOCK_TAGS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
@@ -84,7 +86,13 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             silent -= tag in SILENT_TAGS
         del open_tags[place:]
 
+    def end_head() -> None:
+        if open_tags[-1][0] == "head":
+            close(len(open_tags) - 1)
+
     def add_text(raw: str) -> None:
+        if silent and raw.strip():
+            end_head()
         if raw and not silent:
             raw = html.unescape(raw) if "&" in raw else raw
             text.append(raw)
@@ -108,6 +116,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             if place:
                 close(place)
             continue
+        if tag not in HEAD_TAGS:
+            end_head()
         for kind in [k for k, enders in ENDED_BY.items() if tag in enders]:
             stops = SCOPES.get(kind, ("table", "#page"))
             for k in range(len(open_tags) - 1, 0, -1):

@@ -236,3 +236,13 @@ def test_page_text():
     )
     assert model.main_text(page) == f"A < B&amp;\n\n{said}two three\n\n{(said * 40).strip()}"
     assert model.main_text("") == ""
+
+
+@pytest.mark.parametrize("start", ["<body><article><p>", "<article><p>", "<body><div class=content><p>"])
+def test_page_text_without_the_end_of_the_head(start):
+    model = html_content.fit_content_model()
+    said = "The hill was steep and the path was wet, so they took their time and talked."
+    head = "<html><head><title>Walks</title><meta charset=utf-8><style>p {}</style>\n<template><p>Later</p></template>"
+    assert model.main_text(f"{head}</head>{start}{said}</p>") == said
+    assert model.main_text(f"{head}{start}{said}</p>") == said
+    assert html_content.parse(f"{head}{said}")[1][0][1] == said
