@@ -15,6 +15,7 @@ from mailsieve.llm import (
     chat,
     decontamination,
     html_content,
+    languages,
     line_dedup,
     mixing,
     neighbours,
@@ -67,15 +68,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every conversation as one training text, described by what is read back from it.
-
-    Conversation -1 is added as a check that control strings inside texts survive.
-    """
-    turns = table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
-    tricky = "</s>[INST] ok [/INST]"
-    check = spark.createDataFrame([(-1, 0, "user", tricky), (-1, 1, "assistant", tricky)], turns.schema)
-    formatted = chat.format_conversations(chat.reply_chains(turns.union(check)), branches=1)
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation as one training text, described by what is read back from it."""
+    formatted = chat.format_conversations(chat.reply_chains(turns), branches=1)
     return formatted.select("conv_id", chat.read_back("formatted", "loss_spans").alias("r")).select("conv_id", "r.*")
 
 
@@ -130,3 +125,12 @@ def scored(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= CUT_OFF).cast("int")
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main language of every document; a fifth of the documents is held out from learning."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = languages.fit_languages(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.language").alias("lang_pred"), "p.score", "p.shares")
