@@ -6,6 +6,7 @@ The ARFF file below is made up for the tests.
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,23 @@ def test_expected_errors_of_leaves(spark):
     rows = spark.createDataFrame([(6, 0), (1, 0), (16, 1), (4, 4), (0, 0)], "n int, e int")
     got = [r[0] for r in rows.select(c45.added_errors(F.col("n"), F.col("e"), 0.25)).collect()]
     assert got == pytest.approx([1.2378, 0.75, 1.4756, 0.0, 0.0], abs=2e-4)
+
+
+def test_trees_are_the_same_in_one_task_and_over_tables(spark):
+    # A made-up table with ties, missing values and a noisy class.
+    rng = random.Random(4)
+    lines = ["@relation r", "@attribute x numeric", "@attribute kind {a,b,c}", "@attribute y numeric", "@attribute class {spam,ham}", "@data"]
+    for _ in range(90):
+        x, y, kind = rng.randint(0, 9), rng.randint(0, 30), rng.choice("aab?c")
+        spam = (x > 4) != (kind == "b") if rng.random() < 0.8 else rng.random() < 0.5
+        lines.append(f"{x if rng.random() < 0.9 else '?'},{kind},{y},{'spam' if spam else 'ham'}")
+    t = arff.load_arff(spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines)], "line_id bigint, file string, line string"))
+    trees = [c45.grow(spark, t.rows, t, rows_in_task=most) for most in (1000, 45)]
+    once, twice = ({str(r) for r in c45.nodes_frame(tree).collect()} for tree in trees)
+    assert once == twice and len(once) > 20
+    cut = [c45.prune(trees[1]), c45.prune(trees[0], nodes_in_task=0)]
+    once, twice = ({str(r) for r in c45.nodes_frame(tree).collect()} for tree in cut)
+    assert once == twice
+    rows = t.rows.withColumn("node", F.lit("x")).drop("node")
+    routed = [{str(r) for r in c45.route(rows, trees[0], t, most).collect()} for most in (1000, 0)]
+    assert routed[0] == routed[1] and len(routed[0]) == 90
