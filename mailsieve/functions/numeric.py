@@ -31,6 +31,23 @@ def safe_ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def merged_moments(parts: Column) -> Column:
+    """``n, mean, m2`` of several groups together, from an array of each one's count, mean and summed squared deviation.
+
+    Groups are merged pair by pair; only distances between means are squared, so large means lose no precision.
+    """
+
+    def merge(a: Column, b: Column) -> Column:
+        n, shift = a["n"] + b["n"], b["mean"] - a["mean"]
+        return F.struct(
+            n.alias("n"), (a["mean"] + shift * (b["n"] / n)).alias("mean"),
+            (a["m2"] + b["m2"] + shift * shift * a["n"] * (b["n"] / n)).alias("m2"),
+        )
+
+    nothing = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+    return F.aggregate(parts, nothing, merge)
+
+
 def log_odds(score_pos: Column, score_neg: Column) -> Column:
     """score_pos - score_neg, with infinities resolved as a ranking needs.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import keyed_hash
+from mailsieve.functions.numeric import merged_moments
 from mailsieve.operators import ranking
 
 
@@ -39,3 +40,12 @@ def leave_one_out(per_fold: DataFrame, keys: list[str], value_cols: list[str], k
         ])
         for f in range(k)
     ])))
+
+
+def leave_one_out_moments(per_fold: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """From ``n, mean, m2`` of each fold, those of all other folds together, one row per fold that has any rows."""
+    parts = per_fold.groupBy(*keys).agg(F.collect_list(F.struct("fold", "n", "mean", "m2")).alias("_parts"))
+    others = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: F.struct(
+        f.alias("fold"), merged_moments(F.filter("_parts", lambda part: part["fold"] != f)).alias("_rest")
+    ))
+    return parts.select(*keys, F.inline(others)).select(*keys, "fold", "_rest.*").filter("n > 0")

@@ -5,17 +5,17 @@ variance of the known values, variance floored at 1e-9); nominal ones
 add-one smoothed frequencies over the declared domain; class priors are
 unsmoothed shares.  Missing values are skipped, in training and scoring.
 
-Training is one aggregate of sufficient statistics (count, sum, sum of
-squares per class and numeric attribute; counts per class, attribute and
-value), optionally per fold.  The fitted model is then pivoted into a single
-small row per model (per fold in cross-validation) and broadcast, and each
-row's log joint per class is a column expression: scoring never shuffles
-the rows.
+Training is one aggregate of sufficient statistics (count, mean and summed
+squared deviation per class and numeric attribute; counts per class, attribute
+and value), optionally per fold.  Deviations are kept from the mean, never as
+sums of squares, so a large mean costs no precision.  The fitted model is one
+small row (one per fold in cross-validation) with the parameters of each class in
+arrays, and each row's log joint per class is a column expression: the rows
+themselves are not shuffled.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Sequence
 
@@ -23,28 +23,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.scalars import with_one_row
+from mailsieve.operators.folds import leave_one_out, leave_one_out_moments
 from mailsieve.sources.arff import ArffTable
 
 VAR_FLOOR = 1e-9
 
 
 def _unpivot(table: ArffTable, rows: DataFrame, names: Sequence[str], value_type: str, by: Sequence[str]) -> DataFrame:
-    cls = table.class_name
+    cells = F.array(*[F.struct(F.lit(n).alias("attribute"), F.col(n).cast(value_type).alias("value")) for n in names])
     return rows.select(
-        *by, F.col(cls).alias("class"),
-        F.inline(F.array(*[
-            F.struct(F.lit(n).alias("attribute"), F.col(n).cast(value_type).alias("value")) for n in names
-        ])),
+        *by, F.col(table.class_name).alias("class"),
+        F.inline(cells.cast(f"array<struct<attribute: string, value: {value_type}>>")),  # typed, also without attributes
     ).filter(F.col("value").isNotNull())
 
 
 def sufficient_stats(table: ArffTable, rows: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(class counts, numeric sums, nominal counts), each keyed by ``by``."""
+    """(class counts ``n``, numeric moments ``n, mean, m2``, nominal counts ``n``), each keyed by ``by``."""
     cls = table.class_name
     known = rows.filter(F.col(cls).isNotNull())
     classes = known.groupBy(*by, F.col(cls).alias("class")).agg(F.count(F.lit(1)).alias("n"))
     numeric = _unpivot(table, known, table.numeric, "double", by).groupBy(*by, "class", "attribute").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"), F.sum(F.col("value") * F.col("value")).alias("ss")
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), (F.var_pop("value") * F.count(F.lit(1))).alias("m2")
     )
     nominal = _unpivot(table, known, [a.name for a in table.nominal], "string", by).groupBy(
         *by, "class", "attribute", "value"
@@ -52,92 +51,80 @@ def sufficient_stats(table: ArffTable, rows: DataFrame, by: Sequence[str] = ())
     return classes, numeric, nominal
 
 
-def _col(prefix: str, *parts: str) -> str:
-    """Internal column name for a (class, attribute) parameter."""
-    return f"{prefix}__" + hashlib.md5("\x1f".join(parts).encode()).hexdigest()[:12]
+def other_folds_stats(
+    classes: DataFrame, numeric: DataFrame, nominal: DataFrame, k: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """From the statistics of each fold, those of all other folds together."""
+    return (
+        leave_one_out(classes, ["class"], ["n"], k),
+        leave_one_out_moments(numeric, ["class", "attribute"], k),
+        leave_one_out(nominal, ["class", "attribute", "value"], ["n"], k),
+    )
+
+
+def variance() -> Column:
+    """Population variance from ``n`` and ``m2``, at least ``VAR_FLOOR``."""
+    return F.greatest(F.col("m2") / F.col("n"), F.lit(VAR_FLOOR))
 
 
 def model_row(table: ArffTable, classes: DataFrame, numeric: DataFrame, nominal: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Pivot sufficient statistics into one row per ``by`` group.
+    """One row per ``by`` group with the fitted parameters.
 
-    Columns: ``lp__<class>`` (log prior), ``mu__/var__<class, attr>`` and
-    ``lf__<class, attr>`` (map value -> log frequency).
+    ``_priors`` has a log prior per class.  ``_normal`` has, per class and numeric
+    attribute, the mean, the density's log at the mean and its fall-off; ``_shares``
+    has, per class and nominal attribute, the log frequency of each declared value.
     """
-    cs = table.classes
     key = list(by)
-    c_agg = classes.groupBy(*key).agg(
-        F.sum("n").alias("_n_all"), *[F.sum(F.when(F.col("class") == c, F.col("n"))).alias(_col("n", c)) for c in cs]
-    ).select(*key, *[
-        F.when(F.coalesce(F.col(_col("n", c)), F.lit(0)) > 0, F.log(F.col(_col("n", c)) / F.col("_n_all")))
-        .otherwise(F.lit(float("-inf"))).alias(_col("lp", c))
-        for c in cs
-    ])
-    num_aggs = []
-    for c in cs:
-        for a in table.numeric:
-            sel = (F.col("class") == c) & (F.col("attribute") == a)
-            num_aggs += [
-                F.sum(F.when(sel, F.col("n"))).alias(_col("nn", c, a)),
-                F.sum(F.when(sel, F.col("s"))).alias(_col("s", c, a)),
-                F.sum(F.when(sel, F.col("ss"))).alias(_col("ss", c, a)),
-            ]
-    n_agg = numeric.groupBy(*key).agg(*num_aggs) if num_aggs else None
-    nom_cols = []
-    for c in cs:
-        for a in table.nominal:
-            nom_cols.append((c, a.name))
-    nom_aggs = []
-    for c, a in nom_cols:
-        sel = (F.col("class") == c) & (F.col("attribute") == a)
-        nom_aggs += [
-            F.map_from_entries(F.collect_list(F.when(sel, F.struct("value", "n")))).alias(_col("cnt", c, a)),
-            F.sum(F.when(sel, F.col("n"))).alias(_col("kn", c, a)),
-        ]
-    m_agg = nominal.groupBy(*key).agg(*nom_aggs) if nom_aggs else None
-    out = c_agg
-    for part in (n_agg, m_agg):
-        if part is not None:
-            out = out.join(part, key, "left") if key else with_one_row(out, part)
-    exprs = [F.col(k) for k in key] + [F.col(_col("lp", c)) for c in cs]
-    for c in cs:
-        for a in table.numeric:
-            n = F.coalesce(F.col(_col("nn", c, a)), F.lit(0))
-            mean = F.col(_col("s", c, a)) / n
-            var = F.greatest(F.col(_col("ss", c, a)) / n - mean * mean, F.lit(VAR_FLOOR))
-            exprs += [
-                F.when(n > 0, mean).alias(_col("mu", c, a)),
-                F.when(n > 0, var).alias(_col("var", c, a)),
-                n.alias(_col("nn", c, a)),
-            ]
-        for attr in table.nominal:
-            dom = list(attr.domain or ())
-            counts = F.col(_col("cnt", c, attr.name))
-            known = F.coalesce(F.col(_col("kn", c, attr.name)), F.lit(0))
-            vals = [
-                F.log((F.coalesce(F.try_element_at(counts, F.lit(v)), F.lit(0)) + 1) / (known + len(dom)))
-                for v in dom
-            ]
-            exprs.append(
-                F.map_from_arrays(F.array(*[F.lit(v) for v in dom]), F.array(*vals)).alias(_col("lf", c, attr.name))
-                if dom else F.create_map().alias(_col("lf", c, attr.name))
-            )
-            exprs.append(counts.alias(_col("cnt", c, attr.name)))
-            exprs.append(known.alias(_col("kn", c, attr.name)))
-    return out.select(*exprs)
+
+    def as_map(rows: DataFrame, name: str, entry: Column, *parts: str) -> DataFrame:
+        place = F.concat_ws("\x1f", *parts)
+        return rows.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct(place.alias("k"), entry.alias("v")))).alias(name))
+
+    normal = F.struct(
+        F.col("mean").alias("mean"), (-0.5 * F.log(F.lit(2 * math.pi) * variance())).alias("peak"), (0.5 / variance()).alias("fall")
+    )
+    counted = nominal.groupBy(*key, "class", "attribute").agg(
+        F.sum("n").alias("known"), F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("counts")
+    )
+    out = as_map(classes.filter("n > 0"), "_n", F.col("n"), "class")
+    for part in (
+        as_map(numeric.filter("n > 0"), "_num", normal, "class", "attribute"),
+        as_map(counted, "_nom", F.struct("known", "counts"), "class", "attribute"),
+    ):
+        out = out.join(part, key, "left") if key else out.join(part, F.lit(True), "left")
+    total = F.aggregate(F.map_values("_n"), F.lit(0).cast("long"), lambda n, c: n + c)
+
+    def found(name: str, *parts: str) -> Column:
+        return F.try_element_at(F.col(name), F.lit("\x1f".join(parts)))
+
+    def shares(c: str, attribute) -> Column:
+        own, domain = found("_nom", c, attribute.name), list(attribute.domain or ())
+        count = F.map_from_arrays(F.array(*map(F.lit, domain)), F.array(*[
+            F.log((F.coalesce(F.try_element_at(own["counts"], F.lit(v)), F.lit(0)) + 1) / (F.coalesce(own["known"], F.lit(0)) + len(domain)))
+            for v in domain
+        ]))
+        return count.cast("map<string, double>")
+
+    normals = [F.array(*[found("_num", c, a) for a in table.numeric]) for c in table.classes]
+    frequencies = [F.array(*[shares(c, a) for a in table.nominal]) for c in table.classes]
+    return out.select(
+        *key,
+        F.array(*[F.coalesce(F.log(found("_n", c) / total), F.lit(float("-inf"))) for c in table.classes]).alias("_priors"),
+        F.array(*normals).cast("array<array<struct<mean: double, peak: double, fall: double>>>").alias("_normal"),
+        F.array(*frequencies).cast("array<array<map<string, double>>>").alias("_shares"),
+    )
 
 
 def log_joint(table: ArffTable, c: str) -> Column:
     """ln prior_c + sum of ln densities or frequencies over the known attributes."""
-    total = F.col(_col("lp", c))
-    for a in table.numeric:
-        mu, var = F.col(_col("mu", c, a)), F.col(_col("var", c, a))
-        x = F.col(a)
-        dens = -0.5 * F.log(F.lit(2 * math.pi) * var) - (x - mu) * (x - mu) / (var * 2)
-        total = total + F.when(x.isNotNull() & mu.isNotNull(), dens).otherwise(F.lit(0.0))
-    for attr in table.nominal:
-        x = F.col(attr.name)
-        lf = F.try_element_at(F.col(_col("lf", c, attr.name)), x)
-        total = total + F.when(x.isNotNull(), F.coalesce(lf, F.lit(0.0))).otherwise(F.lit(0.0))
+    at = table.classes.index(c)
+    total = F.get("_priors", F.lit(at))
+    for k, a in enumerate(table.numeric):
+        fit = F.get(F.get("_normal", F.lit(at)), F.lit(k))
+        away = F.col(a) - fit["mean"]
+        total = total + F.coalesce(fit["peak"] - away * away * fit["fall"], F.lit(0.0))
+    for k, attr in enumerate(table.nominal):
+        total = total + F.coalesce(F.try_element_at(F.get(F.get("_shares", F.lit(at)), F.lit(k)), F.col(attr.name)), F.lit(0.0))
     return total
 
 

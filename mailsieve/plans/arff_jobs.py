@@ -13,7 +13,7 @@ from mailsieve.functions.numeric import pct
 from mailsieve.functions.scalars import with_one_row
 from mailsieve.operators import mixed_bayes as mnb
 from mailsieve.operators import ranking
-from mailsieve.operators.folds import leave_one_out, stratified_fold
+from mailsieve.operators.folds import stratified_fold
 from mailsieve.sources import arff
 
 TRAIN_FILE = "train.arff"
@@ -81,11 +81,9 @@ def mixed_nb_fit(spark: SparkSession, tables_dir: str, file: str = TRAIN_FILE) -
     )
     num = meta["numeric"].join(numeric, ["class", "attribute"], "left")
     n = F.coalesce(F.col("n"), F.lit(0))
-    mean = F.col("s") / F.col("n")
     num_part = num.select(
         "class", "attribute", F.lit(None).cast("string").alias("value"), n.cast("bigint").alias("n"),
-        F.when(n > 0, mean).alias("mean"),
-        F.when(n > 0, F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(mnb.VAR_FLOOR))).alias("variance"),
+        "mean", F.when(n > 0, mnb.variance()).alias("variance"),
         F.lit(None).cast("double").alias("probability"),
     )
     known = nominal.groupBy("class", "attribute").agg(F.sum("n").alias("_known"))
@@ -146,11 +144,8 @@ def cross_validated_scores(spark: SparkSession, tables_dir: str, file: str = TRA
     t = load(spark, tables_dir, file)
     rows = stratified_fold(_known(t), t.class_name, "line_id", k, SEED)
     rows = runtime.pin(rows)
-    classes, numeric, nominal = mnb.sufficient_stats(t, rows, by=["fold"])
-    tr_classes = leave_one_out(classes, ["class"], ["n"], k)
-    tr_numeric = leave_one_out(numeric, ["class", "attribute"], ["n", "s", "ss"], k)
-    tr_nominal = leave_one_out(nominal, ["class", "attribute", "value"], ["n"], k)
-    models = runtime.pin(mnb.model_row(t, tr_classes, tr_numeric, tr_nominal, by=["fold"]))
+    stats = mnb.other_folds_stats(*mnb.sufficient_stats(t, rows, by=["fold"]), k)
+    models = runtime.pin(mnb.model_row(t, *stats, by=["fold"]))
     return t, mnb.score(t, rows, models, by=["fold"])
 
 

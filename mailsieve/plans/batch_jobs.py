@@ -237,18 +237,13 @@ def cross_validated_roc_job(spark: SparkSession, arff_lines_path: str, output_di
     area.
     """
     from mailsieve.operators import mixed_bayes as mnb
-    from mailsieve.operators.folds import leave_one_out, stratified_fold
+    from mailsieve.operators.folds import stratified_fold
     from mailsieve.sources import arff
 
     run = runtime.new_run_dir(output_dir)
     t = arff.load_arff(arff.read_arff_lines(spark, arff_lines_path).filter(F.col("file") == file))
     rows = runtime.pin(stratified_fold(t.rows.filter(F.col(t.class_name).isNotNull()), t.class_name, "line_id"))
-    classes, numeric, nominal = mnb.sufficient_stats(t, rows, by=["fold"])
-    models = mnb.model_row(
-        t, leave_one_out(classes, ["class"], ["n"], 10),
-        leave_one_out(numeric, ["class", "attribute"], ["n", "s", "ss"], 10),
-        leave_one_out(nominal, ["class", "attribute", "value"], ["n"], 10), by=["fold"],
-    )
+    models = mnb.model_row(t, *mnb.other_folds_stats(*mnb.sufficient_stats(t, rows, by=["fold"]), 10), by=["fold"])
     scored = mnb.score(t, rows, runtime.pin(models), by=["fold"]).withColumn(
         "score", F.col(mnb.lj_col(t, "spam")) - F.col(mnb.lj_col(t, "ham"))
     )
