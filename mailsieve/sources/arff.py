@@ -1,4 +1,4 @@
-"""ARFF attribute files kept as lines (``line_id, file, line``).
+"""ARFF attribute files as lines (``line_id, file, line``), from a table or from the files themselves.
 
 Each file has a header (``%`` comments, ``@relation``, ``@attribute`` lines
 with ``numeric`` or ``{nominal,values}`` types, keywords in any case) and then
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from mailsieve import runtime
-
+from mailsieve.sources.text_lines import read_numbered_text
 
 ARFF_LINES_SCHEMA = "line_id bigint, file string, line string"
 MISSING = "?"
@@ -35,6 +35,11 @@ def read_arff_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARFF_LINES_SCHEMA).parquet(path)
 
 
+def read_arff_text(spark: SparkSession, path: str) -> DataFrame:
+    """The same columns from a folder of ``.arff`` text files."""
+    return read_numbered_text(spark, path).select("line_id", "file", "line")
+
+
 def unquote(value: Column) -> Column:
     """Trim spaces, then strip one pair of matching single or double quotes."""
     t = F.trim(value)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.functions.parsing import decimal_field, trim_white
+from mailsieve.sources.text_lines import read_numbered_text
 
 POINT_LINES_SCHEMA = "point_id bigint, source_file string, line string"
 
@@ -22,6 +23,12 @@ def read_point_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POINT_LINES_SCHEMA).parquet(path)
 
 
+def read_point_text(spark: SparkSession, path: str) -> DataFrame:
+    """The same columns from a folder of CSV text files; ids rise in file order and tell lines apart within a file."""
+    lines = read_numbered_text(spark, path)
+    return lines.select(F.col("line_id").alias("point_id"), F.col("file").alias("source_file"), "line")
+
+
 def classify_point_lines(lines: DataFrame, max_fields: int = MAX_FIELDS, keep_empty: bool = False) -> DataFrame:
     """Non-empty lines with ``y``, ``features`` (valid lines) or ``reason``.
 

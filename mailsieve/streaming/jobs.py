@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsieve import runtime
 from mailsieve.functions.hashing import split_side
 from mailsieve.functions.numeric import log_ratio, pct
 from mailsieve.functions.parsing import is_blank
@@ -34,10 +35,6 @@ from mailsieve.plans.scores import FILTER_SCORES_SCHEMA
 from mailsieve.sources.count_lines import COUNT_LINES_SCHEMA, classify_count_lines, is_spam
 from mailsieve.sources.point_lines import POINT_LINES_SCHEMA, classify_point_lines
 
-# Lines may be loaded up to 21 days after receipt; state stays open a day longer.
-LATE_ARRIVAL = "22 days"
-
-
 # Files taken per micro-batch; several, so that a batch spreads over the cores.
 FILES_PER_BATCH = 8
 
@@ -65,6 +62,9 @@ def _run_updates(agg: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
         .start()
     )
     q.awaitTermination()
+    if not runtime.path_exists(spark := agg.sparkSession, f"{out_dir}/updates"):  # nothing has arrived yet
+        nothing = spark.createDataFrame([], agg.schema).withColumn("_batch", F.lit(0).cast("bigint"))
+        nothing.write.parquet(f"{out_dir}/updates")
 
 
 def _quarantine_stream(invalid: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
@@ -207,7 +207,7 @@ def nb_evaluation(
         F.count_if(hit).alias("correct"), F.count_if(~hit).alias("wrong"), F.count(F.lit(1)).alias("total")
     )
     _run_updates(agg, out_dir, checkpoint_dir)
-    cur = latest(spark, out_dir, [])
+    cur = latest(spark, out_dir, []).fillna(0)
     return cur.select("correct", "wrong", "total", pct(F.col("correct"), F.col("total")).alias("accuracy_pct"))
 
 
@@ -242,7 +242,7 @@ def linear_cost(
     )
     _run_updates(agg, out_dir, checkpoint_dir)
     return latest(spark, out_dir, []).select(
-        "n_rows", F.coalesce("total", F.lit(0.0)).alias("total"), F.coalesce("cost", F.lit(0.0)).alias("cost")
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("total", F.lit(0.0)).alias("total"), F.coalesce("cost", F.lit(0.0)).alias("cost")
     )
 
 
@@ -254,17 +254,13 @@ def utc_day(moment: Column) -> Column:
 def daily_class_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Per receipt day and class: lines, tokens and late arrivals.
 
-    The watermark on ``received_at`` keeps a day's state open for lines up
-    to 21 days late (plus a day of slack), then lets Spark drop it, so state
-    stays bounded however long the stream runs.
+    A line counts for its day however late it comes, so no day is ever closed.
+    State holds one row per day and class.
     """
     rows = _count_lines(spark, source_dir, out_dir, checkpoint_dir).filter(F.col("received_at").isNotNull())
     late = (F.col("loaded_at").cast("double") - F.col("received_at").cast("double")) > 24 * 3600
-    agg = (
-        rows.withWatermark("received_at", LATE_ARRIVAL)
-        .groupBy(F.window("received_at", "1 day").alias("w"), is_spam("label").alias("label"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(row_token_total()).alias("tokens"), F.count_if(late).alias("late"))
-        .select(utc_day(F.col("w.start")).alias("day"), "label", "lines", "tokens", "late")
+    agg = rows.groupBy(utc_day(F.col("received_at")).alias("day"), is_spam("label").alias("label")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(row_token_total()).alias("tokens"), F.count_if(late).alias("late")
     )
     _run_updates(agg, out_dir, checkpoint_dir)
     return latest(spark, out_dir, ["day", "label"]).select(

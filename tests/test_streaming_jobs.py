@@ -72,3 +72,23 @@ def test_split_writer_routes_every_non_blank_line_once(spark):
     ids = sorted(r["line_id"] for r in again.collect())
     assert ids == [1, 2, 3, 5, 6] and out.count() == 5
     assert spark.read.parquet(f"{root}/s/lines").filter(F.col("line_id") == 3).first()["line"] == "2 x 1"
+
+
+def test_lines_two_months_late_still_reach_their_day(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    days = [(1, 0, "1 1"), (2, 61, "2 0"), (3, 0, "5 1")]
+    for number, (line_id, received, line) in enumerate(days):
+        row = (line_id, "mbx", T0 + dt.timedelta(days=received), T0 + dt.timedelta(days=61 * min(number, 1)), line)
+        spark.createDataFrame([row], COUNT_LINES_SCHEMA).write.mode("append").parquet(f"{root}/source")
+        daily = jobs.daily_class_counts(spark, f"{root}/source", f"{root}/out", f"{root}/chk")  # resumes each time
+    got = {(r["day"], r["label"]): (r["lines"], r["tokens"], r["late"]) for r in daily.collect()}
+    assert got == {(T0.date(), 1): (2, 6, 1), (T0.date() + dt.timedelta(days=61), 0): (1, 2, 0)}
+
+
+def test_sources_without_lines(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    os.makedirs(f"{root}/source")
+    where = f"{root}/source", f"{root}/out", f"{root}/chk"
+    assert jobs.daily_class_counts(spark, *where).count() == 0
+    assert {r["n_docs"] for r in jobs.class_statistics(spark, where[0], f"{root}/b", f"{root}/b-chk").collect()} == {0}
+    assert jobs.linear_cost(spark, where[0], f"{root}/c", f"{root}/c-chk").first()["n_rows"] == 0
