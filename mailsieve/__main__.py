@@ -11,8 +11,12 @@
     python -m mailsieve cv-roc     --input arff_lines.parquet --output out/roc [--file train.arff]
     python -m mailsieve tree       --input arff_lines.parquet --output out/tree [--file train.arff] [--test-file test.arff]
 
-With ``--text``, split, train and evaluate read plain text files of count
-lines; split then writes text folders ``train`` and ``test`` that the other two read.
+    python -m mailsieve test-linear --input csv-folder --output out/linear
+    python -m mailsieve cross-site --input arff-folder --output out/sites
+
+With ``--text``, jobs read folders of plain text files instead of tables: count
+lines, CSV lines or ``.arff`` files.  Split then writes text folders ``train`` and
+``test`` that train and evaluate read.  The last two jobs always read text.
 
 Each run writes a new committed run folder under ``--output`` and prints it.
 The Spark session comes from the environment (``spark-submit`` settings);
@@ -30,7 +34,7 @@ from mailsieve.plans import batch_jobs
 
 def main(argv: list[str] | None = None) -> str:
     p = argparse.ArgumentParser(prog="mailsieve")
-    p.add_argument("job", choices=["split", "train", "evaluate", "bernoulli", "holdout", "regression", "fit-linear", "cv-roc", "tree"])
+    p.add_argument("job", choices=["split", "train", "evaluate", "bernoulli", "holdout", "regression", "fit-linear", "test-linear", "cv-roc", "tree", "cross-site"])
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--prob-spam")
@@ -49,17 +53,21 @@ def main(argv: list[str] | None = None) -> str:
     elif a.job == "evaluate":
         run = batch_jobs.evaluate_nb_job(spark, a.input, a.output, a.prob_spam, a.prob_ham, a.stats, a.text)
     elif a.job == "bernoulli":
-        run = batch_jobs.bernoulli_job(spark, a.input, a.output, a.prob_spam, a.prob_ham, a.stats, a.mean)
+        run = batch_jobs.bernoulli_job(spark, a.input, a.output, a.prob_spam, a.prob_ham, a.stats, a.mean, a.text)
     elif a.job == "holdout":
         run = batch_jobs.holdout_job(spark, a.input, a.output)
     elif a.job == "regression":
-        run = batch_jobs.linear_predictions_job(spark, a.input, a.output)
+        run = batch_jobs.linear_predictions_job(spark, a.input, a.output, text=a.text)
     elif a.job == "fit-linear":
         run = batch_jobs.fit_linear_job(spark, a.input, a.output)
+    elif a.job == "test-linear":
+        run = batch_jobs.fit_and_test_linear_job(spark, a.input, a.output)
     elif a.job == "tree":
-        run = batch_jobs.tree_job(spark, a.input, a.output, a.file, a.test_file)
+        run = batch_jobs.tree_job(spark, a.input, a.output, a.file, a.test_file, a.text)
+    elif a.job == "cross-site":
+        run = batch_jobs.cross_site_job(spark, a.input, a.output)
     else:
-        run = batch_jobs.cross_validated_roc_job(spark, a.input, a.output, a.file)
+        run = batch_jobs.cross_validated_roc_job(spark, a.input, a.output, a.file, a.text)
     print(run)
     return run
 

@@ -5,7 +5,7 @@ Input ``rows``: ``line_id``, ``label`` (as written) and ``features``
 'ham' (any other label) and 'total'.
 
 All per-position statistics come from one aggregate keyed by position: the
-rows are exploded into cells, partially aggregated on each task (so a task
+rows are exploded into nonzero cells, partially aggregated on each task (so a task
 ships at most one record per position, however many rows it read), and the
 class and total figures are conditional aggregates of the same pass.  The
 result has one row per position, so its size is the vocabulary's, not the
@@ -120,22 +120,48 @@ def position_class_stats(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Columns: ``by...``, feature, lines_spam, lines_ham, total_spam,
     total_ham, var_spam, var_ham, var_total.  Only positions held by at least
     one row appear; a line holds a position when it is long enough.
+
+    Most counts are zero, and zeros are not aggregated: each row contributes its
+    other counts and a mark at its last position.  The marks tell how many rows
+    reach each position, and so how many zeros it has.
     """
+    spam, value, last = F.col("_spam") == 1, F.col("value").cast("bigint"), F.col("feature") == F.col("_last")
     cells = rows.select(
-        *by,
-        is_spam("label").alias("_spam"),
+        *by, is_spam("label").alias("_spam"), (F.size("features") - 1).alias("_last"),
         F.posexplode("features").alias("feature", "value"),
+    ).filter((F.col("value") != 0) | last)
+
+    def moments(of: Column) -> list[Column]:
+        counted = F.when(of & (F.col("value") != 0), value)
+        return [F.count(counted).alias("n"), F.avg(counted).alias("mean"), F.var_pop(counted).alias("var")]
+
+    scopes = {"spam": spam, "ham": ~spam, "total": F.lit(True)}
+    stats = cells.groupBy(*by, "feature").agg(
+        F.count_if(last & spam).alias("ends_spam"), F.count_if(last & ~spam).alias("ends_ham"),
+        F.sum(F.when(spam, value)).alias("total_spam"), F.sum(F.when(~spam, value)).alias("total_ham"),
+        *[column.alias(f"{name}_{c}") for c, of in scopes.items() for name, column in zip(("n", "mean", "var"), moments(of), strict=True)],
     )
-    spam = F.col("_spam") == 1
-    v = F.col("value").cast("bigint")
-    return cells.groupBy(*by, "feature").agg(
-        F.count_if(spam).alias("lines_spam"),
-        F.count_if(~spam).alias("lines_ham"),
-        F.coalesce(F.sum(F.when(spam, v)), F.lit(0)).cast("bigint").alias("total_spam"),
-        F.coalesce(F.sum(F.when(~spam, v)), F.lit(0)).cast("bigint").alias("total_ham"),
-        F.var_pop(F.when(spam, v)).alias("var_spam"),
-        F.var_pop(F.when(~spam, v)).alias("var_ham"),
-        F.var_pop(v).alias("var_total"),
+    # From here on there is one record per position.  Those between two listed ones hold zeros only.
+    order = Window.partitionBy(*by).orderBy("feature")
+    onwards = order.rowsBetween(0, Window.unboundedFollowing)
+    held = stats.withColumns({
+        "lines_spam": F.sum("ends_spam").over(onwards), "lines_ham": F.sum("ends_ham").over(onwards),
+        "_position": F.sequence(F.coalesce(F.lag("feature").over(order) + 1, F.lit(0)), F.col("feature")),
+    }).withColumn("_position", F.explode("_position"))
+    lines = {"spam": F.col("lines_spam"), "ham": F.col("lines_ham"), "total": F.col("lines_spam") + F.col("lines_ham")}
+
+    def listed(column: str, otherwise: float = 0) -> Column:
+        return F.coalesce(F.when(F.col("_position") == F.col("feature"), F.col(column)), F.lit(otherwise))
+
+    def variance(c: str) -> Column:
+        share, mean = listed(f"n_{c}") / lines[c], listed(f"mean_{c}", 0.0)
+        # Zeros add to the spread as one more group, whose mean is 0.
+        return F.when(lines[c] > 0, listed(f"var_{c}", 0.0) * share + mean * mean * share * (1 - share))
+
+    return held.select(
+        *by, F.col("_position").alias("feature"), "lines_spam", "lines_ham",
+        listed("total_spam").alias("total_spam"), listed("total_ham").alias("total_ham"),
+        *[variance(c).alias(f"var_{c}") for c in scopes],
     )
 
 

@@ -7,12 +7,14 @@ it, and readers use ``runtime.latest_run(output_dir)``.
 
 Inputs are tables of lines in Parquet (``line_id`` plus ``line`` and the
 other columns of the table forms in ``mailsieve.sources``), read with
-explicit schemas.  The count jobs also take plain text files (``text=True``).
+explicit schemas.  With ``text=True`` jobs take folders of plain text files instead:
+count lines, CSV lines or ``.arff`` files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +23,14 @@ from pyspark.sql.window import Window
 from mailsieve import runtime
 from mailsieve.functions.hashing import split_side
 from mailsieve.functions.numeric import pct
-from mailsieve.functions.parsing import is_blank
+from mailsieve.functions.parsing import is_blank, java_double
 from mailsieve.operators import bayes, linear, ranking
 from mailsieve.plans.model_io import nb_model_rows, write_model_text
 from mailsieve.plans.stored_model import accuracy_report
 from mailsieve.sources import model_text
 from mailsieve.sources.count_lines import classify_count_lines, is_spam, read_count_lines, read_count_text
-from mailsieve.sources.point_lines import classify_point_lines, read_point_lines
+from mailsieve.sources.point_lines import classify_point_lines, read_point_lines, read_point_text
+from mailsieve.sources.text_lines import read_numbered_text
 
 
 def _typed_counts(spark: SparkSession, input_path: str, run_dir: str, text: bool = False) -> DataFrame:
@@ -115,33 +118,44 @@ def evaluate_nb_job(
 
 
 def bernoulli_job(
-    spark: SparkSession, input_path: str, output_dir: str, prob_spam: str, prob_ham: str, stats: str, mean: str
+    spark: SparkSession, input_path: str, output_dir: str, prob_spam: str, prob_ham: str, stats: str, mean: str,
+    text: bool = False,
 ) -> str:
-    """Contingency table against the stored overall means, plus the prior-based accuracy report."""
-    from mailsieve.plans.count_stats import with_class_share, contingency_counts
+    """Accuracy of a stored model, and its contingency table against the stored overall means, as one text report.
+
+    After the accuracy lines, ``report`` has ``bern_<position>_<cell>`` for every position
+    that the means list: spam lines at most the mean (0) and above it (1), ham lines
+    likewise (2, 3).  ``shares`` has each cell's share of its class under the same keys.
+    """
+    from mailsieve.plans.count_stats import contingency_counts, with_class_share
 
     run = runtime.new_run_dir(output_dir)
-    rows = _typed_counts(spark, input_path, run)
-    means = model_text.read_key_values(spark, mean).withColumn("_order", F.monotonically_increasing_id())
-    nth = F.row_number().over(Window.partitionBy("key").orderBy("_order"))
-    thresholds = means.withColumn("_n", nth).filter(F.col("_n") == 3).select(
-        F.col("key").cast("int").alias("feature"), F.col("value").alias("threshold")
-    )
-    table = with_class_share(contingency_counts(rows, thresholds), rows).select(
-        "feature", F.when(F.col("label") == 1, "spam").otherwise("ham").alias("label"), "above", "n", "p"
+    rows = _typed_counts(spark, input_path, run, text)
+    means = read_numbered_text(spark, mean).select(
+        F.substring_index("line", "\t", 1).try_cast("int").alias("feature"),
+        java_double(F.regexp_extract("line", "\t(.*)$", 1)).alias("threshold"), F.struct("file", "line_id").alias("_order"),
     )
-    table.select(F.concat_ws("\t", "feature", "label", F.col("above").cast("string"), F.col("n").cast("string"),
-                             F.coalesce(F.col("p").cast("string"), F.lit("NaN")))).write.text(f"{run}/table")
+    nth = F.row_number().over(Window.partitionBy("feature").orderBy("_order"))  # ham, spam, total
+    thresholds = means.withColumn("_n", nth).filter("_n = 3 and threshold is not null").select("feature", "threshold")
+    cells = with_class_share(contingency_counts(rows, thresholds), rows)
+    cell = F.when(F.col("label") == 1, 0).otherwise(2) + F.col("above").cast("int")
+    runtime.pin(cells).select(
+        F.concat_ws("_", F.lit("bern"), "feature", cell).alias("key"), "feature", cell.alias("cell"), "n", "p"
+    ).write.parquet(f"{run}/_cells")
+    table = spark.read.parquet(f"{run}/_cells").orderBy("feature", "cell")
     weights = _weights_from_text(spark, prob_spam, prob_ham)
     priors = model_text.read_stats_priors(spark, stats).withColumn("model", F.lit("stored"))
     scored = bayes.score_counts(rows.withColumn("model", F.lit("stored")), weights, priors, ["model"]).withColumn(
         "prediction", bayes.predict()
     )
     report = accuracy_report(scored.withColumn("_actual", is_spam("label")), "_actual").first()
-    _write_report(spark, [
+    accuracy = [
         ("correct", report["correct"]), ("wrong", report["wrong"]), ("total", report["total"]),
         ("Accuracy: ", report["accuracy_pct"]), ("Error Rate: ", report["error_pct"]),
-    ], f"{run}/report")
+    ]
+    head = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in accuracy], "key string, value double")
+    model_text.write_key_values(head.union(table.select("key", F.col("n").cast("double"))), f"{run}/report")
+    model_text.write_key_values(table.select("key", F.col("p").alias("value")), f"{run}/shares")
     runtime.commit_run(spark, run)
     return run
 
@@ -170,19 +184,53 @@ def holdout_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
     return run
 
 
+def _typed_points(spark: SparkSession, input_path: str, run_dir: str, text: bool, max_fields: int) -> DataFrame:
+    """Parse regression lines once: quarantine under the run, valid rows as stored."""
+    parsed = classify_point_lines((read_point_text if text else read_point_lines)(spark, input_path), max_fields)
+    parsed.write.parquet(f"{run_dir}/_parsed")
+    stored = spark.read.parquet(f"{run_dir}/_parsed")
+    stored.filter(F.col("reason").isNotNull()).select("point_id", "source_file", "line", "reason").write.parquet(
+        f"{run_dir}/quarantine"
+    )
+    return stored.filter(F.col("reason").isNull())
+
+
 def linear_predictions_job(
-    spark: SparkSession, input_path: str, output_dir: str, theta: Sequence[float] = linear.DEFAULT_THETA
+    spark: SparkSession, input_path: str, output_dir: str, theta: Sequence[float] = linear.DEFAULT_THETA, text: bool = False
 ) -> str:
     """One prediction per valid regression line; invalid lines quarantined."""
     run = runtime.new_run_dir(output_dir)
-    c = classify_point_lines(read_point_lines(spark, input_path), len(theta))
-    c.write.parquet(f"{run}/_parsed")
-    stored = spark.read.parquet(f"{run}/_parsed")
-    stored.filter(F.col("reason").isNotNull()).select("point_id", "source_file", "line", "reason").write.parquet(
-        f"{run}/quarantine"
-    )
-    valid = stored.filter(F.col("reason").isNull())
-    linear.with_prediction(valid, theta).select("point_id", "y", "y_hat").write.parquet(f"{run}/predictions")
+    valid = _typed_points(spark, input_path, run, text, len(theta))
+    linear.with_prediction(valid, theta).select("source_file", "point_id", "y", "y_hat").write.parquet(f"{run}/predictions")
+    runtime.commit_run(spark, run)
+    return run
+
+
+def fit_and_test_linear_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
+    """Fit the linear model on nine tenths of the lines of CSV text files and test it on the rest.
+
+    Writes the coefficients (``theta``), the fitted model's prediction for every valid
+    test line, and ``comparison``: the test error of the fitted and of the fixed model.
+    A line's side follows from its text, so copies of a line never fall on both sides.
+    """
+    run = runtime.new_run_dir(output_dir)
+    points = _typed_points(spark, input_path, run, True, len(linear.DEFAULT_THETA)).withColumn("_side", split_side("line"))
+    train, test = points.filter("_side = 'train'"), points.filter("_side = 'test'")
+    theta = linear.fit_linear(train)
+    models = {"fixed": list(linear.DEFAULT_THETA)}
+    if theta is not None:
+        linear.write_theta(spark, theta, f"{run}/theta")
+        models["fitted"] = linear.read_theta(spark, f"{run}/theta")
+        linear.with_prediction(test, models["fitted"]).select("source_file", "point_id", "y", "y_hat").write.parquet(f"{run}/predictions")
+    train_rows = F.lit(train.count()).cast("long")
+    compared = [
+        linear.prediction_summary(test, theta=coefficients).select(
+            F.lit(name).alias("model"), train_rows.alias("train_rows"), F.col("n_rows").alias("test_rows"), "cost",
+            F.sqrt(F.try_divide("cost", "n_rows")).alias("rmse"),
+        )
+        for name, coefficients in models.items()
+    ]
+    reduce(DataFrame.union, compared).write.parquet(f"{run}/comparison")
     runtime.commit_run(spark, run)
     return run
 
@@ -202,7 +250,8 @@ def fit_linear_job(spark: SparkSession, input_path: str, output_dir: str) -> str
 
 
 def tree_job(
-    spark: SparkSession, arff_lines_path: str, output_dir: str, train: str = "train.arff", test: str = "test.arff"
+    spark: SparkSession, arff_lines_path: str, output_dir: str, train: str = "train.arff", test: str = "test.arff",
+    text: bool = False,
 ) -> str:
     """Grow and prune a decision tree on one ARFF file; write its nodes and the other file's predictions.
 
@@ -214,7 +263,7 @@ def tree_job(
     from mailsieve.sources import arff
 
     run = runtime.new_run_dir(output_dir)
-    lines = arff.read_arff_lines(spark, arff_lines_path)
+    lines = (arff.read_arff_text if text else arff.read_arff_lines)(spark, arff_lines_path)
     t = arff.load_arff(lines.filter(F.col("file") == train))
     grown = c45.prune(c45.grow(spark, t.rows, t, tree_jobs.MIN_LEAF), tree_jobs.CONFIDENCE)
     c45.nodes_frame(grown).write.parquet(f"{run}/nodes")
@@ -229,7 +278,9 @@ def tree_job(
     return run
 
 
-def cross_validated_roc_job(spark: SparkSession, arff_lines_path: str, output_dir: str, file: str = "train.arff") -> str:
+def cross_validated_roc_job(
+    spark: SparkSession, arff_lines_path: str, output_dir: str, file: str = "train.arff", text: bool = False
+) -> str:
     """Ten-fold cross-validated mixed naive Bayes on one ARFF file.
 
     Writes pooled per-row predictions with their fold, the ROC curve (one
@@ -241,7 +292,8 @@ def cross_validated_roc_job(spark: SparkSession, arff_lines_path: str, output_di
     from mailsieve.sources import arff
 
     run = runtime.new_run_dir(output_dir)
-    t = arff.load_arff(arff.read_arff_lines(spark, arff_lines_path).filter(F.col("file") == file))
+    lines = (arff.read_arff_text if text else arff.read_arff_lines)(spark, arff_lines_path)
+    t = arff.load_arff(lines.filter(F.col("file") == file))
     rows = runtime.pin(stratified_fold(t.rows.filter(F.col(t.class_name).isNotNull()), t.class_name, "line_id"))
     models = mnb.model_row(t, *mnb.other_folds_stats(*mnb.sufficient_stats(t, rows, by=["fold"]), 10), by=["fold"])
     scored = mnb.score(t, rows, runtime.pin(models), by=["fold"]).withColumn(
@@ -257,3 +309,21 @@ def cross_validated_roc_job(spark: SparkSession, arff_lines_path: str, output_di
     ranking.roc_auc(preds, [], "score", positive).write.parquet(f"{run}/auc")
     runtime.commit_run(spark, run)
     return run
+
+
+def cross_site_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
+    """Test naive Bayes on each ``.arff`` file of a folder, trained on all the other files.
+
+    Every file is read by its own header.  Writes ``accuracy``, one row per file, and ``quarantine``.
+    """
+    from mailsieve.operators.site_bayes import judge_each_file
+    from mailsieve.sources import arff
+
+    run = runtime.new_run_dir(output_dir)
+    lines = arff.read_arff_text(spark, input_path)
+    rows, invalid = arff.labelled_values(lines)
+    invalid.write.parquet(f"{run}/quarantine")
+    rows.write.parquet(f"{run}/_rows")
+    judge_each_file(spark.read.parquet(f"{run}/_rows"), runtime.pin(arff.arff_schema(lines))).write.parquet(f"{run}/accuracy")
+    runtime.commit_run(spark, run)
+    return run

@@ -49,6 +49,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def listed_uri(spark: SparkSession, path: str) -> str:
+    """An existing path the way file listings, and so Spark's file names, begin."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.getFileStatus(hpath).getPath().toUri().toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))

@@ -197,15 +197,15 @@ def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
     return ArffTable(rows=rows, invalid=invalid, attributes=attributes, class_name=class_name, by_file=by_file)
 
 
-def misfit_lines(lines: DataFrame) -> DataFrame:
-    """``line_id, file, line, reason``: data lines that do not fit their own file's header.
+def _checked_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with ``_attributes`` (of their file's header), ``_fields`` and ``reason``, null where they fit.
 
     The header joins each line as one row of its file, so any number of files
     with different attributes is checked in one pass.
     """
     starts = _data_starts(lines)
     headers = runtime.pin(arff_schema(lines, starts).groupBy("file").agg(
-        F.sort_array(F.collect_list(F.struct("position", "kind", "domain"))).alias("_attributes")
+        F.sort_array(F.collect_list(F.struct("position", "name", "kind", "domain"))).alias("_attributes")
     ))
     headers = runtime.maybe_broadcast(headers, headers.count(), FILES_BROADCAST_LIMIT)
     fields = F.transform(F.split("line", ",", -1), lambda f: unquote(F.regexp_replace(f, "^ +| +$", "")))
@@ -223,4 +223,28 @@ def misfit_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("_fields") > F.size("_attributes"), F.lit("too many fields"))
         .when(F.size(wrong) > 0, F.concat(F.lit("value does not fit attribute "), F.array_join(wrong.cast("array<string>"), ", ")))
     )
-    return checked.select("line_id", "file", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return checked.withColumn("reason", reason)
+
+
+def misfit_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, file, line, reason``: data lines that do not fit their own file's header."""
+    return _checked_lines(lines).select("line_id", "file", "line", "reason").filter(F.col("reason").isNotNull())
+
+
+def labelled_values(lines: DataFrame, class_name: str = "class") -> tuple[DataFrame, DataFrame]:
+    """Rows of any number of files with different headers, and the lines that fit none.
+
+    The rows have ``file, line_id, class`` and ``values``, an array of ``attribute,
+    kind, value`` (as text) without missing ones.  Rows of an unknown class are left out.
+    """
+    checked = _checked_lines(lines)
+    cells = F.zip_with("_attributes", "_fields", lambda a, f: F.struct(
+        a["name"].alias("attribute"), a["kind"].alias("kind"), F.when(f != MISSING, f).alias("value")
+    ))
+    rows = checked.filter("reason is null").withColumn("_cells", F.filter(cells, lambda c: c["value"].isNotNull()))
+    label = F.get(F.filter("_cells", lambda c: c["attribute"] == class_name), F.lit(0))["value"]
+    rows = rows.select(
+        "file", "line_id", label.alias("class"), F.filter("_cells", lambda c: c["attribute"] != class_name).alias("values")
+    )
+    invalid = checked.filter("reason is not null").select("file", "line_id", "line", "reason")
+    return rows.filter(F.col("class").isNotNull()), invalid
