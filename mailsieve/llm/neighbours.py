@@ -4,11 +4,15 @@ A bounded sample of the vectors is halved again and again at the median, which
 gives clusters of equal size; their means are the centroids.  Every vector goes
 to the posting list of its nearest centroid, and also to others that are nearly
 as near, so that neighbours across a border meet.  A graph over the centroids
-finds the near ones for many vectors at once.  A query reads all lists whose
-centroids are within a ratio of the nearest one's distance and compares itself
+finds the near ones for many vectors at once.  A query may read all lists whose
+centroids are within a ratio of the nearest one's distance, and compares itself
 exactly with their vectors.  Lists that lie side by side are stored as one region,
 so that a query which reads many of them is sent once for all.
 
+A query reads its nearest region first.  The worst of the neighbours found there is
+a floor: of the other regions, those too far to hold a better vector are not read,
+and the rest return only vectors that reach it.
+
 Inner products become distances by one more coordinate that gives all indexed
 vectors the same length.
 """
@@ -35,7 +39,7 @@ MAX_REPLICAS = 4
 PROBE_RATIO = 1.35        # a query reads lists up to this many times its nearest distance
 BEAM = 48                 # centroids that the graph search keeps in view
 LINKS = 16                # neighbours per centroid in the graph
-VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 8_192, 2_048
+VECTORS_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 2_048
 
 
 @dataclass
@@ -169,41 +173,73 @@ def nearest_by_inner_product(
     id_type = rows.schema["id"].dataType.simpleString()
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = shared.value
+        centres = region_centres(graph.centroids, together)
         for batch in batches:
             points = _matrix(batch.column("vector"))
             asks = np.nonzero(batch.column("asks").to_numpy(zero_copy_only=False))[0]
-            row, place = regions(*shared.value.lists(level(points, longest), REPLICA_RATIO, MAX_REPLICAS), together)
-            query, reads = regions(*shared.value.lists(np.c_[points[asks], np.zeros(len(asks))], PROBE_RATIO), together)
+            levelled, asked = level(points, longest), np.c_[points[asks], np.zeros(len(asks))]
+            row, place = regions(*graph.lists(levelled, REPLICA_RATIO, MAX_REPLICAS), together)
+            query, reads = regions(*graph.lists(asked, PROBE_RATIO), together)
+            start, nearest = regions(*graph.lists(asked, 1.0, 1), together)
+            first = np.isin(query * MAX_SAMPLE + reads, start * MAX_SAMPLE + nearest)
             take = np.concatenate([row, asks[query]])
             raw = pa.array([p.tobytes() for p in points], pa.binary())
+            away = np.sqrt(((levelled[row] - centres[place])**2).sum(axis=1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(take)), raw.take(pa.array(take)),
                  pa.array(np.concatenate([place, reads]).astype(np.int32)),
-                 pa.array(np.repeat([False, True], [len(row), len(query)]))],
-                ["id", "vector", "region", "asks"],
+                 pa.array(np.repeat([False, True], [len(row), len(query)])),
+                 pa.array(np.concatenate([np.zeros(len(row), bool), first])),
+                 pa.array(np.concatenate([away, (asked[query] * centres[reads]).sum(axis=1)])),
+                 pa.array(np.concatenate([np.zeros(len(row)), np.sqrt((asked[query]**2).sum(axis=1))]))],
+                ["id", "vector", "region", "asks", "first", "near", "length"],
             )
 
-    posted = runtime.pin(rows.mapInArrow(assign, f"id {id_type}, vector binary, region int, asks boolean"))
+    # ``near`` is a vector's distance from its region's centre, and a query's inner product with the centre.
+    posted = runtime.pin(rows.mapInArrow(
+        assign, f"id {id_type}, vector binary, region int, asks boolean, first boolean, near double, length double"
+    ))
     # Large regions are cut into blocks, and every block of vectors meets every block of queries.
     sizes = posted.groupBy("region").agg(
         F.ceil(F.count_if(~F.col("asks")) / VECTORS_PER_BLOCK).cast("int").alias("v_blocks"),
         F.ceil(F.count_if("asks") / QUERIES_PER_BLOCK).cast("int").alias("q_blocks"),
+        F.max(F.when(~F.col("asks"), F.col("near"))).alias("radius"),
     ).filter("v_blocks > 0 and q_blocks > 0")
     blocked = posted.join(F.broadcast(sizes), "region")  # one row per region: at most MAX_SAMPLE / SAMPLE_PER_LIST
+    held, asking = blocked.filter("not asks"), blocked.filter("asks")
+    start = runtime.pin(_ranked(_compared(held, asking.filter("first").withColumn("floor", F.lit(float("-inf"))), k, id_type), k, "id"))
+    floors = start.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+    others = asking.filter("not first").join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+    reach = F.col("near") + F.col("length") * F.col("radius")
+    others = others.filter(reach * (1 + 1e-9) + 1e-9 >= F.col("floor"))
+    return _ranked(start.drop("rank").unionByName(_compared(held, others, k, id_type)), k, id_col)
+
+
+def _compared(held: DataFrame, asking: DataFrame, k: int, id_type: str) -> DataFrame:
+    """``query_id, id, score``: for each query the best vectors of every block of its regions that reach its floor."""
     code = F.xxhash64("id")
-    meets = F.when(
-        F.col("asks"),
-        F.transform(F.sequence(F.lit(0), F.col("v_blocks") - 1), lambda v: F.struct(v.alias("v"), F.pmod(code, "q_blocks").alias("q"))),
-    ).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("q_blocks") - 1), lambda q: F.struct(F.pmod(code, "v_blocks").cast("int").alias("v"), q.cast("long").alias("q")))
+    by_query = F.transform(
+        F.sequence(F.lit(0), F.col("v_blocks") - 1), lambda v: F.struct(v.alias("v"), F.pmod(code, "q_blocks").cast("int").alias("q"))
+    )
+    by_vector = F.transform(
+        F.sequence(F.lit(0), F.col("q_blocks") - 1), lambda q: F.struct(F.pmod(code, "v_blocks").cast("int").alias("v"), q.alias("q"))
+    )
+    columns = ["region", "block.*", "asks", "id", "vector", "floor"]
+    pairs = asking.withColumn("block", F.explode(by_query)).select(columns).union(
+        held.withColumns({"block": F.explode(by_vector), "floor": F.lit(None).cast("double")}).select(columns)
     )
-    pairs = blocked.select("region", F.explode(meets).alias("block"), "asks", "id", "vector").select("region", "block.*", "asks", "id", "vector")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         return block_nearest(rows[rows["asks"]], rows[~rows["asks"]], k)
 
-    found = pairs.groupBy("region", "v", "q").applyInPandas(compare, f"query_id {id_type}, id {id_type}, score double")
-    return _ranked(found, k, id_col)
+    return pairs.groupBy("region", "v", "q").applyInPandas(compare, f"query_id {id_type}, id {id_type}, score double")
+
+
+def region_centres(centroids: np.ndarray, together: int) -> np.ndarray:
+    """The mean of each region's centroids."""
+    starts = np.arange(0, len(centroids), together)
+    return np.add.reduceat(centroids, starts) / np.diff(np.append(starts, len(centroids)))[:, None]
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -222,12 +258,15 @@ def level(points: np.ndarray, longest: float) -> np.ndarray:
 
 
 def block_nearest(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best among the other ids, ties by smaller id; an id that repeats has its best score."""
+    """Each query's ``k`` best among the other ids that reach its ``floor``, ties by smaller id.
+
+    An id that repeats has its best score.
+    """
     out = []
     if len(queries) and len(others):
         others = others.sort_values("id", kind="stable")
         left, right = (np.frombuffer(b"".join(t["vector"]), np.float64).reshape(len(t), -1) for t in (queries, others))
-        ids, names = others["id"].to_numpy(), queries["id"].to_numpy()
+        ids, names, lowest = others["id"].to_numpy(), queries["id"].to_numpy(), queries["floor"].to_numpy()
         first = np.r_[True, ids[1:] != ids[:-1]]
         starts, same = np.nonzero(first)[0], first.cumsum() - 1  # where each id begins, and its number
         for at in range(0, len(left), 256):
@@ -235,7 +274,7 @@ def block_nearest(queries: pd.DataFrame, others: pd.DataFrame, k: int) -> pd.Dat
             rough[names[at:at + 256, None] == ids[None, :]] = -np.inf
             best = min(k, len(starts))
             by_id = np.maximum.reduceat(rough, starts, axis=1) if len(starts) < len(ids) else rough
-            floor = -np.partition(-by_id, best - 1, axis=1)[:, best - 1]
+            floor = np.maximum(-np.partition(-by_id, best - 1, axis=1)[:, best - 1], lowest[at:at + 256])
             row, col = np.nonzero((rough >= floor[:, None] - 1e-9 * (1 + np.abs(floor[:, None]))) & np.isfinite(rough))
             score = (left[at + row] * right[col]).sum(axis=1)  # the same order of additions for every pair
             order = np.lexsort((col, -score, row))
