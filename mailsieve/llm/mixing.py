@@ -29,6 +29,8 @@ SCHEDULE = ((4.0, 2.0), (0.5, 1.5), (1.0, 3.0))
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
 ROWS_PER_RANGE = 20_000
+# Largest table of keys that several rows share, sent to every task.
+REPEATED_BROADCAST_LIMIT = 200_000
 _SPACE = r"[^\x20\x09-\x0D]+"
 
 
@@ -84,6 +86,11 @@ def moment(share: Column, start: Column, end: Column) -> Column:
     return F.coalesce(F.try_divide(share * (start + end), start + root), F.lit(0.0))
 
 
+def document_key(id_col: str, text_col: str, source_col: str) -> Column:
+    """What tells documents apart, as a struct, so that nulls are equal to each other."""
+    return F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text"))
+
+
 def plan_mixture(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -93,19 +100,21 @@ def plan_mixture(
     total_share: float = TOTAL_SHARE,
     max_repeats: int = MAX_REPEATS,
 ) -> DataFrame:
-    """``<id_col>, size, source_size, target, taken, draws`` for every document.
+    """``<id_col>, size, source_size, target, taken, draws, key`` for every document.
 
     ``draws`` lists the document's readings as ``(moment, words)``: the first
     pass over a source comes before its second.  The document at which the
     demand ends is read up to that word only, so a source's ``taken`` words add
     up to its rounded target.  Null texts have size 0 and are never drawn; null
-    sources form one source.  Rows with a null id take part like any other.
+    sources form one source.  Rows with a null id take part like any other: ``key``
+    tells rows apart by id, source and text.
     """
     sized = runtime.pin(docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
+        document_key(id_col, text_col, source_col).alias("key"),
     ))
     ranges = max(1, sized.count() // ROWS_PER_RANGE)
-    code = F.xxhash64("id")
+    code = F.xxhash64("key")
     placed = sized.withColumns({"code": code, "range": F.pmod(code, F.lit(ranges))})
     totals = runtime.pin(placed.groupBy("source", "range").agg(F.sum("size").alias("words")))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,7 +125,7 @@ def plan_mixture(
     frame = offsets.alias("o").join(targets.alias("t"), F.col("o.source").eqNullSafe(F.col("t.source"))).select(
         "o.*", "source_size", "target", "start_weight", "end_weight"
     )
-    inside = Window.partitionBy("source", "range").orderBy("code", "id", "size")
+    inside = Window.partitionBy("source", "range").orderBy("code", "key")
     before = F.coalesce(F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     lined = placed.withColumn("before", before).alias("d").join(
         frame.alias("f"),
@@ -132,7 +141,7 @@ def plan_mixture(
         )
 
     draws = F.filter(F.array(*[draw(F.lit(k)) for k in range(max_repeats)]), lambda d: d["words"] > 0)
-    return lined.select(F.col("id").alias(id_col), "size", "source_size", "target", draws.alias("draws")).withColumn(
+    return lined.select(F.col("id").alias(id_col), "size", "source_size", "target", draws.alias("draws"), "key").withColumn(
         "taken", F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + d["words"])
     )
 
@@ -150,22 +159,38 @@ def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
     return pa.array(out, type=pa.string())
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
     """The training sequence: a row per reading with the input's columns and ``moment``, in order of ``moment``.
 
-    ``plan`` comes from ``plan_mixture``.  Rows that share an id, or have none,
-    are each read as the one of them planned last.  Documents that the mix
-    leaves out have no row.  An input column ``moment`` is replaced.
+    ``plan`` comes from ``plan_mixture`` for the same documents, and every row is read as
+    planned for it.  Documents that the mix leaves out have no row.  An input column
+    ``moment`` is replaced.
     """
-    draws = plan.filter(F.size("draws") > 0).groupBy(F.col(id_col).alias("__id")).agg(
-        F.max(F.struct("draws", "size")).alias("__plan")
-    )
+    keys = plan.groupBy(F.col("key").alias("__again")).count().filter("count > 1").select("__again")
+    repeated = runtime.pin(keys)
+    count = repeated.count()
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        """Rows with ``__copy``, which counts rows of one key.  They are alike, so any order will do."""
+        if not count:
+            return rows.withColumn("__copy", F.lit(1))
+        again = runtime.maybe_broadcast(repeated, count, REPEATED_BROADCAST_LIMIT)
+        same = F.col("__key") == F.col("__again")
+        copy = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+        return rows.join(again, same, "left_anti").withColumn("__copy", F.lit(1)).union(
+            rows.join(again, same, "left_semi").withColumn("__copy", copy)
+        )
+
+    planned = numbered(plan.select(F.col("key").alias("__key"), F.struct("draws", "size").alias("__plan")))
+    texts = numbered(docs.withColumn("__key", document_key(id_col, text_col, source_col)))
     read = (
-        docs.join(draws, F.col(id_col).eqNullSafe(F.col("__id")))
+        texts.join(planned.filter(F.size("__plan.draws") > 0), ["__key", "__copy"])
         .withColumn("__draw", F.explode("__plan.draws"))
         .withColumn("moment", F.col("__draw.moment"))
     )
     # Only the few readings that stop early have their text cut.
     stopped = F.when(F.col("__draw.words") < F.col("__plan.size"), F.col(text_col))
     text = F.coalesce(first_words(stopped, F.col("__draw.words")), F.col(text_col))
-    return read.withColumn(text_col, text).drop("__id", "__plan", "__draw").orderBy("moment")
+    return read.withColumn(text_col, text).drop("__key", "__copy", "__plan", "__draw").orderBy("moment")

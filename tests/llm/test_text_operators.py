@@ -246,3 +246,34 @@ def test_page_text_without_the_end_of_the_head(start):
     assert model.main_text(f"{head}</head>{start}{said}</p>") == said
     assert model.main_text(f"{head}{start}{said}</p>") == said
     assert html_content.parse(f"{head}{said}")[1][0][1] == said
+
+
+def test_documents_without_ids_are_read_as_planned(spark):
+    rows = [(None, " ".join(f"{source}{k}x{j}" for j in range(k % 23)), source) for k in range(200) for source in "abc"]
+    rows += [(None, "a0 a1", "a")] * 5 + [(7, "same id", "b"), (7, "other text", "c"), (None, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    plan = mixing.plan_mixture(docs)
+    targets = {r["text"][0]: round(r["target"]) for r in docs.join(plan.drop("doc_id"), F.xxhash64("text") == F.col("key.text")).filter("size > 0 and doc_id is null").collect()}
+    read: dict[str, int] = {}
+    for row in mixing.mixed_documents(docs, plan).collect():
+        read[row["source"]] = read.get(row["source"], 0) + len(row["text"].split())
+    assert read == targets and len(read) == 3
+
+
+def test_targets_are_shared_by_weight_up_to_the_limit(spark):
+    # Plain version: deal out by weight, cap, and deal the excess again until none is above its limit.
+    sizes = {None: 40, "a": 1000, "b": 5000, "c": 100, "d": 3000}
+    names = sorted((s for s in sizes if s is not None)) + [None]
+    weight = {s: (3, 1, 2)[k % 3] for k, s in enumerate(names)}
+    target, left, open_sources = {}, 1.5 * sum(sizes.values()), set(names)
+    while True:
+        share = {s: left * weight[s] / sum(weight[o] for o in open_sources) for s in open_sources}
+        full = {s for s in open_sources if share[s] > 2 * sizes[s]}
+        if not full:
+            target |= share
+            break
+        target |= {s: 2 * sizes[s] for s in full}
+        left -= sum(2 * sizes[s] for s in full)
+        open_sources -= full
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    assert {r["source"]: r["target"] for r in mixing.source_targets(table).collect()} == pytest.approx(target)
