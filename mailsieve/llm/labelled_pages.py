@@ -83,4 +83,69 @@ def _page(k: int, name: str) -> str:
     return f"<html><body>{top}<nav><ul>{_LINKS}</ul></nav>{page}<footer><p>{text[k // 5 % 3]}</p></footer></body></html>"
 
 
-PAGES = _WRITTEN + tuple(_page(k, name) for k, name in enumerate(OTHER_NAMES * 3))
+def _plain_page(k: int, name: str = "") -> str:
+    """A page whose main content has no telling tag or name.
+
+    Lengths and links set it apart; with ``name``, so do named elements inside and around it.
+    """
+    text = (_SHORT, _LONG, _LONG * 4)
+    body = "".join(f"<p>{text[(k + j) % 3]}</p>" for j in range(1 + k % 4))
+    body += (f"<ul><li>{_SHORT}</li><li>{_SHORT}</li></ul>", "", f"<h2>{_SHORT}</h2><p>{_LONG}</p>")[k // 2 % 3]
+    body = f"<h{1 + k % 2}>{_SHORT}</h{1 + k % 2}>{body}" if k % 5 else body
+    links = (f"<ul>{_LINKS}</ul>", f"<div>{_LINKS.replace('li>', 'b>')}</div>", "")[k % 3]
+    if name:
+        other = f'<div class="{name}" data-main="0"><p>{text[k // 3 % 3]}</p></div>'
+        end = f'<div id="{("footer", "comments", "sidebar", "copyright")[k % 4]}">{text[k // 2 % 3]}</div>'
+        inside, before, after = (other if k // 4 % 3 == place else "" for place in range(3))
+        return f'<body>{before}<div data-main="1">{body}{inside}<p>{_LONG}</p></div>{after}{end}</body>'
+    if k % 4 == 0:
+        return f'<html><body data-main="1">{body}</body></html>'
+    if k % 4 == 1:
+        return f'<table><tr><td>{links}</td><td data-main="1">{body}</td></tr></table>'
+    wrapped = f'<div data-main="1">{body}</div>'
+    return f"<html><body>{links}{f'<div>{wrapped}</div>' if k % 8 > 3 else wrapped}{links if k % 2 else ''}</body></html>"
+
+
+def _inline_page(k: int, name: str) -> str:
+    """A page with an advert, notice or the like in an inline element or dialog inside the main content."""
+    tag = ("span", "ins", "dialog", "a")[k % 4]
+    other = f'<{tag} class="{name}" data-main="0">{(_SHORT, _LONG)[k % 2]}</{tag}>'
+    marked = f'<span class="{("highlight", "dropcap", "name", "quote")[k % 4]}">{_SHORT}</span>'
+    inner = f"<p>{_LONG}{other}{marked}</p>" if k % 3 and tag != "dialog" else f"<p>{_LONG}{marked}</p>{other}<p>{_SHORT}</p>"
+    return f'<html><body><nav><ul>{_LINKS}</ul></nav><article data-main="1"><h1>{_SHORT}</h1>{inner}</article></body></html>'
+
+
+def _divided_page(k: int) -> str:
+    """A page whose main content is itself divided by sections, tables, a header or plain wrappers."""
+    text = (_SHORT, _LONG, _LONG * 4)[k % 3]
+    parts = (
+        f"<header><h1>{_SHORT}</h1><p>{text}</p></header>",
+        f"<section><h2>{_SHORT}</h2><p>{text}</p></section>",
+        f"<table><tbody><tr><th>Place</th><td>{_SHORT}</td></tr><tr><td>Date</td><td>Nine</td></tr></tbody></table>",
+        f"<div><p>{text}</p><p>{_SHORT}</p></div>",
+        f"<details><summary>{_SHORT}</summary><p>{text}</p></details>",
+    )
+    body = f"{parts[k % 5]}{parts[(k // 5 + k + 1) % 5]}"
+    body = f"<h1>{_SHORT}</h1><p>{_LONG}</p>{body}<p>{text}</p>" if k % 4 > 1 else f"{parts[0]}{body}"
+    holder = ("article", "main", f'div class="{MAIN_NAMES[k % len(MAIN_NAMES)]}"')[k // 2 % 3]
+    main = f'<{holder} data-main="1">{body}</{holder.split()[0]}>'
+    return f"<html><body><header><p>{_SHORT}</p></header><nav><ul>{_LINKS}</ul></nav>{main}<footer>{_SHORT}</footer></body></html>"
+
+
+# Pages that hold no main content.
+_EMPTY = tuple(
+    f"<html><body>{top}<nav><ul>{_LINKS}</ul></nav>{middle}<footer>{end}</footer></body></html>"
+    for top in ("", f"<header><p>{_SHORT}</p></header>")
+    for middle in ("", f"<aside><p>{_SHORT}</p></aside>", f'<div class="comments"><p>{_LONG}</p></div>')
+    for end in ("Imprint", f"<p>{_SHORT}</p>")
+)
+
+PAGES = (
+    *_WRITTEN,
+    *_EMPTY,
+    *(_page(k, name) for k, name in enumerate(OTHER_NAMES * 3)),
+    *(_divided_page(k) for k in range(60)),
+    *(_plain_page(k) for k in range(48)),
+    *(_plain_page(k, name) for k, name in enumerate(OTHER_NAMES)),
+    *(_inline_page(k, name) for k, name in enumerate((*OTHER_NAMES, "adsbygoogle", "adslot", "sponsor"))),
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -226,8 +227,13 @@ def test_reply_tree_paths_and_ranks(spark):
     assert chat.format_conversations(messages, branches=1).count() == 1
 
 
-def test_page_text():
-    model = html_content.fit_content_model()
+@pytest.fixture(scope="module")
+def page_model():
+    return html_content.fit_content_model()
+
+
+def test_page_text(page_model):
+    model = page_model
     said = "The hill was steep and the path was wet, so they took their time and talked. "
     page = (
         f"<html><body><header><h1>Site</h1></header><nav><ul><li><a href=a>A</a></li></ul></nav>"
@@ -239,13 +245,39 @@ def test_page_text():
 
 
 @pytest.mark.parametrize("start", ["<body><article><p>", "<article><p>", "<body><div class=content><p>"])
-def test_page_text_without_the_end_of_the_head(start):
-    model = html_content.fit_content_model()
+def test_page_text_without_the_end_of_the_head(page_model, start):
+    model = page_model
     said = "The hill was steep and the path was wet, so they took their time and talked."
     head = "<html><head><title>Walks</title><meta charset=utf-8><style>p {}</style>\n<template><p>Later</p></template>"
     assert model.main_text(f"{head}</head>{start}{said}</p>") == said
     assert model.main_text(f"{head}{start}{said}</p>") == said
-    assert html_content.parse(f"{head}{said}")[1][0][1] == said
+    assert html_content.parse(f"{head}{said}")[1][0][0][1] == said
+
+
+# Made-up pages; S stands for a sentence.
+@pytest.mark.parametrize(("page", "expected"), [
+    ("<body><div><h1>Walks</h1><p>S</p><p>S S</p></div></body>", "Walks|S|S S"),
+    ("<p>S</p>", "S"),
+    ("<body><div><ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul></div><div><h1>W</h1><p>S</p></div></body>", "W|S"),
+    ("<div><h1>Walks</h1><p>S</p><div class=ad><p>S</p></div><p>S S</p></div><div class=comments><p>S</p></div>", "Walks|S|S S"),
+    ("<article><p>S <span class='advert'>Buy.</span> S</p><ins class='adsbygoogle'>Buy.</ins><p>S <i class=hl>ok</i></p></article>", "S S|S ok"),
+    ("<article><h1>Walks</h1><p>S</p><dialog class='cookie-notice'>We use cookies.</dialog><p>S</p></article>", "Walks|S|S"),
+    ("<article><p title=\"x>S</p><p>S <a href=\"y\">there</a></p></article>", "S|S there"),
+    ("<article><p title='a > b'>S</p><pre>a <span class=comment># S</span></pre></article>", "S|a # S"),
+    ("<article><header><h1>Walks</h1></header><section><p>S</p></section><table><tr><td>One</td><td>S</td></tr></table></article>", "Walks|S|One|S"),
+    ("<html><body><nav><ul><li><a href=a>Home</a></li></ul></nav><footer>Imprint</footer></body></html>", ""),
+])
+def test_text_of_pages_with_few_clues_or_odd_markup(page_model, page, expected):
+    said = "The hill was steep and the path was wet, so they took their time and talked."
+    text = page_model.main_text(page.replace("S", said))
+    assert text == expected.replace("|", "\n\n").replace("S", said)
+
+
+@pytest.mark.parametrize("bad", ['<p title="x>a', "<a b='", "<a <", "<!", "<b></i>", "<a a=\"\" "])
+def test_time_to_read_broken_markup_grows_with_its_length(bad):
+    start = time.process_time()
+    html_content.parse(bad * 50_000)
+    assert time.process_time() - start < 10
 
 
 def test_documents_without_ids_are_read_as_planned(spark):
