@@ -1,5 +1,5 @@
 """Jobs over scored mail (``filter_scores.parquet``): ROC curves and areas per
-scoring run and fold, and accuracy at a cut-off.
+scoring run and fold, accuracy at a cut-off, and calibrated probabilities.
 
 Scored rows with a NULL or NaN score or no label yet are left out; a mail
 delivered twice (same ``score_id``) counts once.  Dropping the copies is the
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.functions.numeric import pct
-from mailsieve.operators import ranking
+from mailsieve.operators import calibration, ranking
 
 FILTER_SCORES_SCHEMA = (
     "score_id bigint, run string, fold int, score double, label int, scored_at timestamp"
@@ -140,3 +140,9 @@ def choose_spam_cutoff(spark: SparkSession, tables_dir: str, max_fpr: float = 0.
         "run", "b.cutoff", tp.alias("tp"), fp.alias("fp"),
         F.try_divide(tp.cast("double"), F.col("_spam")).alias("recall"), F.try_divide(fp.cast("double"), F.col("_ham")).alias("fpr"),
     )
+
+
+def calibrate_spam_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the spam probability of each range of scores, never falling as the score rises."""
+    steps = calibration.isotonic_blocks(_scores(spark, tables_dir), "run", "score", _positive())
+    return steps.withColumnRenamed("positives", "spam")
