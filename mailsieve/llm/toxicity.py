@@ -12,6 +12,7 @@ probability follows from its highest word scores.
 
 from __future__ import annotations
 
+import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,7 @@ from mailsieve.llm.logistic import Logistic, fit_logistic
 SPAN = 6          # characters that a subsequence of three may stretch over
 DECAY = 0.6       # weight of a subsequence per skipped character
 SYMBOLS = 97      # characters are told apart by code point modulo this prime
+SPELT = (4, 10)   # letters of a word that is written with spaces in it
 SVM_COST = 10.0
 MAX_EXAMPLES = 3_000
 COMMON_WORDS, OTHER_WORDS, MISTAKEN_WORDS = 2_000, 6_000, 4_000
@@ -38,10 +40,23 @@ MAX_CHARS = 20_000
 # Distinct words whose scores a worker remembers.
 MEMORY = 300_000
 
+# Three or more single letters in a row, each between white space.
+_LETTERS_APART = re.compile(r"(?<!\S)[^\W\d](?:\s[^\W\d](?!\S)){2,}+")
+
 
 def plain_words(text: str) -> list[str]:
-    """Lower-cased words between white space."""
-    return text.lower().split()
+    """Lower-cased words between white space, and what may be spelt by letters that stand apart ("i d i o t").
+
+    Where one word ends and the next starts in a row of such letters is
+    unknown, so every stretch of the row within ``SPELT`` letters counts.
+    """
+    text = text.lower()
+    words = text.split()
+    for row in _LETTERS_APART.findall(text):
+        letters = "".join(row.split())
+        most = min(len(letters), SPELT[-1])
+        words += [letters[k:k + size] for size in range(min(SPELT[0], most), most + 1) for k in range(len(letters) - size + 1)]
+    return words
 
 
 def bare(word: str) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +77,23 @@ def test_poor_texts_are_those_predicted_poor(spark, sf001, monkeypatch, score):
     docs = jobs.table(spark, sf001, "documents")
     predicted = jobs.document_quality(spark, sf001).filter("predicted = 1").count()
     assert corpus_pipeline.keep_good_texts(spark, docs, sf001).count() == predicted
+
+
+def test_insults_spelt_with_spaces_are_found():
+    # Made-up insults among made-up words.
+    draw = random.Random(3)
+    words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8))) for _ in range(500)]
+    insults = ["grobnik", "zwackhead", "pfuddler"]
+    labelled = []
+    for k in range(600):
+        text = draw.choices(words, k=40)
+        text[5:5 + 3 * (k % 2)] = draw.choices(insults, k=3 * (k % 2))
+        labelled.append((" ".join(text), k % 2))
+    model = toxicity.fit_toxicity(labelled)
+    plain = " ".join(draw.choices(words, k=40))
+    texts = [plain, f"{plain} a b c", f"{plain} {' '.join('grobnik')} and {' '.join('pfuddler')}"]
+    scores = model.calibration(np.array(toxicity.WordScores(model.machine).of(texts)))
+    assert scores[0] < 0.3 and scores[1] < 0.3 and scores[2] > 0.7
+    assert "grobnik" in toxicity.plain_words("you G r o b n i k , yes")
+    assert toxicity.plain_words("I a m") == ["i", "a", "m", "iam"]
+    assert toxicity.plain_words("a b") == ["a", "b"]
