@@ -168,10 +168,10 @@ def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
     spark = lines.sparkSession
     header = spark.createDataFrame(
         [
-            (f, [a.name for a in attrs], [a.kind for a in attrs], [list(a.domain or ()) for a in attrs])
+            (f, [next((k for k, a in enumerate(attrs) if a.name == n), None) for n in names])
             for f, attrs in by_file.items()
         ],
-        "file string, _names array<string>, _kinds array<string>, _domains array<array<string>>",
+        "file string, _places array<int>",
     )
     data = data_lines(lines, starts)
     # Each file's data-line grammar is one regular expression built from its
@@ -186,13 +186,13 @@ def load_arff(lines: DataFrame, class_index: int = -1) -> ArffTable:
     data = data.join(F.broadcast(header), "file").withColumn("_fields", F.split(cleaned, ","))
     data = data.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
-    def value_of(name: str) -> Column:
-        pos = F.array_position("_names", name).cast("int")
-        raw = F.when(pos > 0, F.try_element_at("_fields", F.greatest(pos, F.lit(1))))
-        raw = F.when(raw != MISSING, raw)
-        return raw.try_cast("double") if kinds[name] == "numeric" else raw
+    def value_of(k: int, name: str) -> Column:
+        place = F.get("_places", F.lit(k))
+        return F.get("_numbers", place) if kinds[name] == "numeric" else F.nullif(F.get("_fields", place), F.lit(MISSING))
 
-    rows = data.filter(F.col("_ok")).select("line_id", "file", *[value_of(n).alias(n) for n in names])
+    # All numbers are cast in one go: code for each column apart grows too long for the JVM to compile.
+    rows = data.filter(F.col("_ok")).withColumn("_numbers", F.col("_fields").try_cast("array<double>"))
+    rows = rows.select("line_id", "file", *[value_of(k, n).alias(n) for k, n in enumerate(names)])
     invalid = data.filter(~F.col("_ok")).select("line_id", "file", "line")
     return ArffTable(rows=rows, invalid=invalid, attributes=attributes, class_name=class_name, by_file=by_file)
 
