@@ -8,10 +8,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mailsieve.operators import mixed_bayes as mnb
+from mailsieve.operators import subtree
 from mailsieve.operators import tree as c45
 from mailsieve.sources import arff
 
@@ -132,3 +134,31 @@ def test_trees_are_the_same_in_one_task_and_over_tables(spark):
     rows = t.rows.withColumn("node", F.lit("x")).drop("node")
     routed = [{str(r) for r in c45.route(rows, trees[0], t, most).collect()} for most in (1000, 0)]
     assert routed[0] == routed[1] and len(routed[0]) == 90
+
+
+def test_trees_are_the_same_however_large_nodes_are_searched(spark):
+    # A made-up table whose class depends on x and y, with noise and missing values.
+    rng = random.Random(7)
+    lines = ["@relation r", "@attribute x numeric", "@attribute kind {a,b}", "@attribute y numeric", "@attribute class {spam,ham}", "@data"]
+    for _ in range(80):
+        x, y = rng.randint(0, 20), rng.random()
+        spam = (x > 9) != (y < 0.3) if rng.random() < 0.8 else rng.random() < 0.5
+        lines.append(f"{x},{rng.choice('ab?')},{y if rng.random() < 0.9 else '?'},{'spam' if spam else 'ham'}")
+    t = arff.load_arff(spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines)], "line_id bigint, file string, line string"))
+
+    def pruned(**sizes) -> set[str]:
+        return {str(r) for r in c45.nodes_frame(c45.prune(c45.grow(spark, t.rows, t, **sizes))).collect()}
+
+    by_table = pruned(rows_in_task=40, cells_in_task=0)
+    assert by_table == pruned(rows_in_task=40) == pruned(confidence=0.25) and len(by_table) > 4
+
+
+def test_nodes_of_many_rows_are_split_where_the_class_changes():
+    # Made-up values, nearly all different, as in a large file; the class is drawn with noise.
+    rng = np.random.default_rng(3)
+    values = rng.random((15, 200_000))
+    labels = ((values[0] > 0.5) ^ (rng.random(200_000) < 0.1)).astype(np.int64)
+    ranks = np.array([subtree.ranked(v)[1] for v in values])
+    header = subtree.Attributes(("a", "b"), tuple(f"x{k}" for k in range(15)), (), {f"x{k}": k for k in range(15)})
+    split = subtree.best_split(ranks, np.empty((0, 200_000), np.int64), labels, header, 2)
+    assert split.attribute == "x0" and abs(np.sort(values[0])[split.rank] - 0.5) < 0.01
