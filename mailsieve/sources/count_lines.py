@@ -7,7 +7,7 @@ Widths vary from line to line and are kept as written.
 
 Parsing 2 KB lines is the most expensive step of every count-based job, so
 ``load_count_tables`` parses a table once, writes valid rows and quarantined
-lines together (partitioned by status, one pass over the text), and every
+lines together (one table with a status, one pass over the text), and every
 later job in the session reads the typed Parquet instead of the text.
 """
 
@@ -94,7 +94,7 @@ def load_count_tables(spark: SparkSession, path: str) -> CountTables:
         # A small, highly compressed input: spread the parse over every slot.
         lines = lines.repartition(slots)
     parsed = classify_count_lines(lines)
-    stored = _materialize_by_status(spark, parsed, key)
+    stored = _materialize_parsed(spark, parsed, key)
     rows = stored.filter(F.col("status") == "valid").select(
         "line_id", "mailbox", "received_at", "loaded_at", "label", "features", "text_hash"
     )
@@ -104,10 +104,14 @@ def load_count_tables(spark: SparkSession, path: str) -> CountTables:
     return CountTables(rows=rows, quarantine=quarantine)
 
 
-def _materialize_by_status(spark: SparkSession, parsed: DataFrame, key: str) -> DataFrame:
+def _materialize_parsed(spark: SparkSession, parsed: DataFrame, key: str) -> DataFrame:
+    """Write the tagged lines once.
+
+    They are not partitioned by status: that would sort each task's rows first, in memory or on disk.
+    """
     path = f"{runtime.work_dir(spark).rstrip('/')}/count-lines-{key}"
     if not runtime.path_exists(spark, f"{path}/{runtime.COMMIT_MARKER}"):
-        parsed.write.mode("overwrite").partitionBy("status").parquet(path)
+        parsed.write.mode("overwrite").parquet(path)
         runtime.touch(spark, f"{path}/{runtime.COMMIT_MARKER}")
     # With the schema given, a table without any non-blank line reads as empty.
     return spark.read.schema(parsed.schema).parquet(path)

@@ -29,6 +29,14 @@ def test_a_trailing_newline_is_no_valid_count_line(spark, tmp_path):
     assert [r["line_id"] for r in count_lines.count_rows(spark, str(tmp_path)).collect()] == [0]
 
 
+def test_parsed_count_lines_are_stored_without_sorting_them(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [(i, "m", None, dt.datetime(2026, 5, 1), "1 0" if i % 2 else "x") for i in range(6)], count_lines.COUNT_LINES_SCHEMA
+    ).coalesce(1)
+    stored = count_lines._materialize_parsed(spark, count_lines.classify_count_lines(lines), f"test-{tmp_path.name}-{id(lines)}")
+    assert [r["status"] for r in stored.collect()] == ["invalid", "valid"] * 3
+
+
 def test_split_output_keeps_text_and_trains(spark, tmp_path):
     texts = [f"{i % 3} {i % 5} {i % 2}" for i in range(60)] + ["1 2 0\r", "1\r2 0"]
     _count_table(spark, tmp_path, texts)
