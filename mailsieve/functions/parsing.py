@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A count line: single-space separated integers with an optional sign.
-COUNT_LINE_PATTERN = r"^[+-]?[0-9]+( [+-]?[0-9]+)*\z"
+# In text without empty fields, what keeps a field from being an integer: another
+# character, a sign without a digit after it, or one inside a field.
+NOT_INTEGERS_PATTERN = r"[^0-9 +-]|[+-](?![0-9])|[0-9+-][+-]"
 
 # A decimal number: optional sign, digits, optional fraction and exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
@@ -29,10 +30,6 @@ def is_blank(line: Column) -> Column:
     return rtrim_spaces(line) == ""
 
 
-# Ten or more digits in a row: the only way a well-formed field can overflow 32 bits.
-LONG_DIGITS_PATTERN = r"[0-9]{10}"
-
-
 def int_fields(text: Column) -> Column:
     """Split single-space separated text into 32-bit ints (NULL where out of range).
 
@@ -44,20 +41,19 @@ def int_fields(text: Column) -> Column:
 def count_line_reason(raw: Column, text: Column, ints: Column) -> Column:
     """Why a non-blank count line is invalid, or NULL when it is valid.
 
-    The element-wise range check only runs on lines holding a run of ten or
-    more digits, so ordinary lines are judged by one regular expression.
+    A line is valid if it has no other characters than integers do and all its
+    fields were cast; the reason is only looked for in the others.
     """
-    shape_ok = text.rlike(COUNT_LINE_PATTERN)
-    out_of_range = F.when(
-        text.rlike(LONG_DIGITS_PATTERN), ~F.forall(ints, lambda v: v.isNotNull())
-    ).otherwise(F.lit(False))
-    return (
+    # No field has this value, so the search returns NULL if the array holds a NULL, and false if not.
+    some_null = F.array_contains(ints.cast("array<bigint>"), F.lit(1 << 40)).isNull()
+    return F.when(
+        text.rlike("[^0-9 +-]") | some_null,
         F.when(raw.contains("\r"), F.lit("carriage return"))
         .when(raw.contains("\t"), F.lit("tab separator"))
         .when(text.startswith(" "), F.lit("leading space"))
         .when(text.contains("  "), F.lit("doubled space"))
-        .when(~shape_ok, F.lit("field is not an integer"))
-        .when(out_of_range, F.lit("integer out of 32-bit range"))
+        .when(text.rlike(NOT_INTEGERS_PATTERN), F.lit("field is not an integer"))
+        .otherwise(F.lit("integer out of 32-bit range")),
     )
 
 

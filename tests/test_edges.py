@@ -29,6 +29,15 @@ def test_a_trailing_newline_is_no_valid_count_line(spark, tmp_path):
     assert [r["line_id"] for r in count_lines.count_rows(spark, str(tmp_path)).collect()] == [0]
 
 
+def test_very_wide_count_lines_are_judged(spark, tmp_path):
+    wide = "1 " * 50_000
+    _count_table(spark, tmp_path, [wide + "0", wide + "x", wide + "1-2", wide + "9999999999", wide + "00000000007"])
+    rows = {r["line_id"]: r["label"] for r in count_lines.count_rows(spark, str(tmp_path)).collect()}
+    reasons = {r["line_id"]: r["reason"] for r in count_lines.count_quarantine(spark, str(tmp_path)).collect()}
+    assert rows == {0: 0, 4: 7}
+    assert reasons == {1: "field is not an integer", 2: "field is not an integer", 3: "integer out of 32-bit range"}
+
+
 def test_parsed_count_lines_are_stored_without_sorting_them(spark, tmp_path):
     lines = spark.createDataFrame(
         [(i, "m", None, dt.datetime(2026, 5, 1), "1 0" if i % 2 else "x") for i in range(6)], count_lines.COUNT_LINES_SCHEMA
