@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from mailsieve.functions.numeric import log_ratio
 from mailsieve.functions.scalars import with_one_row
@@ -152,7 +153,10 @@ def score_counts(
         priors = pin(weights.select(*keys).distinct().withColumn("prior_spam", F.lit(0.0)).withColumn("prior_ham", F.lit(0.0)))
     else:
         priors = pin(priors)
-    carried = [c for c in rows.columns if c not in ("features", *keys, "line_id")]
+    carried = [f for f in rows.schema if f.name not in ("features", *keys, "line_id")]
+    # Text among a row's other columns is grouped by: aggregating it would sort all cells.
+    texts = [f.name for f in carried if isinstance(f.dataType, StringType)]
+    others = [f.name for f in carried if f.name not in texts]
     if method == "dense":
         model = dense_vectors(weights, keys, ["w_spam", "w_ham"]).join(priors, keys, "left")
         scored = rows.join(F.broadcast(model), keys, "left")
@@ -170,14 +174,14 @@ def score_counts(
     # Cells: nonzero counts plus one anchor cell per row, so a row without
     # evidence still comes out (scoring its priors).  The per-row sums are
     # combined inside each task before the shuffle (one record per row).
-    cells = rows.select(*keys, "line_id", *carried, F.posexplode_outer("features").alias("feature", "value")).filter(
+    cells = rows.select(*keys, "line_id", *texts, *others, F.posexplode_outer("features").alias("feature", "value")).filter(
         (F.col("value") > 0) | (F.col("feature") == 0) | F.col("feature").isNull()
     )
     w = weights.filter(F.col("w_spam").isNotNull() | F.col("w_ham").isNotNull())
     w = maybe_broadcast(w, w.count(), BROADCAST_ROW_LIMIT)
     x = F.when(F.col("value") > 0, F.lit(1.0) if presence else F.col("value").cast("double"))
-    per_row = cells.join(w, [*keys, "feature"], "left").groupBy(*keys, "line_id").agg(
-        *[F.first(c).alias(c) for c in carried],
+    per_row = cells.join(w, [*keys, "feature"], "left").groupBy(*keys, "line_id", *texts).agg(
+        *[F.first(c).alias(c) for c in others],
         F.sum(x * F.col("w_spam")).alias("_ev_spam"),
         F.sum(x * F.col("w_ham")).alias("_ev_ham"),
     )

@@ -73,6 +73,15 @@ def test_dense_vector_of_a_wide_model_with_gaps(spark):
     assert len(vector) == 49_999 and vector[4] == 4.0 and vector[5] is None and vector[-1] == 49_998.0
 
 
+def test_text_columns_are_kept_without_sorting_the_cells(spark):
+    rows = spark.createDataFrame([(1, "a", "m", [1, 0]), (2, None, "m", [0, 2])], "line_id long, mailbox string, model string, features array<int>")
+    weights = spark.createDataFrame([("m", 0, -1.0, -2.0), ("m", 1, -3.0, -4.0)], "model string, feature int, w_spam double, w_ham double")
+    scored = bayes.score_counts(rows, weights, None, ["model"])
+    assert "SortAggregate" not in scored._jdf.queryExecution().executedPlan().toString()
+    got = {r["line_id"]: (r["mailbox"], r["score_spam"], r["score_ham"]) for r in scored.collect()}
+    assert got == {1: ("a", -1.0, -2.0), 2: (None, -6.0, -8.0)}
+
+
 def test_every_model_scores_every_line(spark):
     rows = spark.createDataFrame([(1, 1, [2, 0]), (2, 0, [0, 0])], "line_id bigint, label int, features array<int>")
     weights = spark.createDataFrame(
