@@ -190,7 +190,11 @@ def count_nb_cross_validation(spark: SparkSession, tables_dir: str, k: int = 10)
     """
     rows = count_rows(spark, tables_dir).withColumn("_class", is_spam("label"))
     folds = stratified_fold(rows.select("line_id", "_class"), "_class", "line_id", k).select("line_id", "fold")
-    folded = runtime.pin(rows.join(folds, "line_id").select("line_id", "label", "features", "fold"))
+    # Lines are read and given their fold anew for each use: storing them again with it would take far longer.
+    # Folds that are too many for every task are hashed, so that the much wider lines need no sorting to meet them.
+    folds = runtime.pin(folds)
+    folds = F.broadcast(folds) if folds.count() <= bayes.BROADCAST_ROW_LIMIT else folds.hint("shuffle_hash")
+    folded = rows.join(folds, "line_id").select("line_id", "label", "features", "fold")
     stats = position_class_stats(folded, by=["fold"]).select("fold", "feature", "total_spam", "total_ham")
     train_stats = leave_one_out(stats, ["feature"], ["total_spam", "total_ham"], k)
     weights = bayes.log_share_weights(train_stats, 0.0, by=["fold"])

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from mailsieve.operators import bayes, tree
-from mailsieve.plans import batch_jobs, count_stats, scores, stored_model
+from mailsieve.plans import batch_jobs, count_stats, holdout, scores, stored_model
 from mailsieve.sources import arff, count_lines
 from mailsieve.streaming.jobs import utc_day
 
@@ -82,6 +82,14 @@ def test_text_columns_are_kept_without_sorting_the_cells(spark):
     assert got == {1: ("a", -1.0, -2.0), 2: (None, -6.0, -8.0)}
 
 
+def test_cross_validation_does_not_store_lines_again(spark, tmp_path):
+    _count_table(spark, tmp_path, [f"{i % 3} {i % 5} {i % 2}" for i in range(60)])
+    report = holdout.count_nb_cross_validation(spark, str(tmp_path))
+    stored = [line for line in report._jdf.queryExecution().toString().splitlines() if "ExistingRDD" in line or "LogicalRDD" in line]
+    assert not any("features" in line for line in stored)
+    assert sum(r["lines"] for r in report.collect()) == 60
+
+
 def test_every_model_scores_every_line(spark):
     rows = spark.createDataFrame([(1, 1, [2, 0]), (2, 0, [0, 0])], "line_id bigint, label int, features array<int>")
     weights = spark.createDataFrame(
