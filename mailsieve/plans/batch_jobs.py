@@ -32,6 +32,9 @@ from mailsieve.sources.count_lines import classify_count_lines, is_spam, read_co
 from mailsieve.sources.point_lines import classify_point_lines, read_point_lines, read_point_text
 from mailsieve.sources.text_lines import read_numbered_text
 
+# Most lines that a text file of a split holds.
+LINES_PER_FILE = 20_000
+
 
 def _typed_counts(spark: SparkSession, input_path: str, run_dir: str, text: bool = False) -> DataFrame:
     """Parse count lines once: quarantine under the run, typed rows pinned."""
@@ -62,15 +65,19 @@ def split_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
     return run
 
 
-def split_text_job(spark: SparkSession, input_path: str, output_dir: str) -> str:
+def split_text_job(spark: SparkSession, input_path: str, output_dir: str, compression: str = "none") -> str:
     """Write the lines of text files, unchanged, as text under ``train`` and ``test``.
 
     A line's side follows from its text, so copies of a mail never fall on both sides.
+    ``compression`` names a codec for the files, such as ``gzip``.  Count lines shrink to
+    a small part, and the other jobs read them like plain files.
     """
     run = runtime.new_run_dir(output_dir)
     lines = read_count_text(spark, input_path).select("line")
     for side in ("train", "test"):
-        lines.filter(split_side("line") == side).write.text(f"{run}/{side}", lineSep="\n")
+        # A compressed file is read by one task, so files are kept small.
+        files = lines.filter(split_side("line") == side).write.option("maxRecordsPerFile", LINES_PER_FILE)
+        files.text(f"{run}/{side}", compression=compression, lineSep="\n")
     runtime.commit_run(spark, run)
     return run
 

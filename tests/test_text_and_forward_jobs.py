@@ -47,6 +47,14 @@ def test_text_chain_keeps_lines_and_reads_its_own_output(spark, tmp_path):
     assert spark.read.parquet(f"{run}/quarantine").count() == 2
 
 
+def test_compressed_split_keeps_every_line(spark, tmp_path):
+    lines = [f"{k % 7} 0 {k % 2}" for k in range(200)] + ["1 2\r3 0"]
+    (tmp_path / "mail.txt").write_bytes("\n".join(lines).encode())
+    split = batch_jobs.split_text_job(spark, str(tmp_path / "mail.txt"), str(tmp_path / "split"), compression="gzip")
+    back = [r["value"] for side in ("train", "test") for r in spark.read.text(f"{split}/{side}", lineSep="\n").collect()]
+    assert sorted(back) == sorted(lines)
+
+
 def test_each_month_is_judged_by_earlier_mail_only(spark, tmp_path):
     def mail(number: int, month: int, line: str):
         return number, None, None, dt.datetime(2026, month, 15), line
