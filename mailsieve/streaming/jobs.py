@@ -216,7 +216,7 @@ def split_writer(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
     lines = read_stream(spark, source_dir, COUNT_LINES_SCHEMA).filter(~is_blank(F.col("line")))
     routed = lines.select("line_id", "mailbox", "received_at", "loaded_at", "line", split_side("line_id").alias("split"))
     q = (
-        routed.writeStream.format("parquet").partitionBy("split")
+        routed.writeStream.format("parquet").partitionBy("split").option("compression", "zstd")
         .option("path", f"{out_dir}/lines")
         .option("checkpointLocation", f"{checkpoint_dir}/split")
         .trigger(availableNow=True)

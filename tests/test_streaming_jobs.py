@@ -72,6 +72,8 @@ def test_split_writer_routes_every_non_blank_line_once(spark):
     ids = sorted(r["line_id"] for r in again.collect())
     assert ids == [1, 2, 3, 5, 6] and out.count() == 5
     assert spark.read.parquet(f"{root}/s/lines").filter(F.col("line_id") == 3).first()["line"] == "2 x 1"
+    files = [name for _, _, names in os.walk(f"{root}/s/lines") for name in names if name.startswith("part-")]
+    assert files and all(name.endswith(".zstd.parquet") or name.endswith(".zst.parquet") for name in files)
 
 
 def test_lines_two_months_late_still_reach_their_day(spark):
