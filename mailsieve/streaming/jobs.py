@@ -13,7 +13,7 @@ duplicates are harmless.  Line routing (the split writer) uses Spark's file
 sink, whose commit log makes it exactly-once.
 
 Count lines are parsed once, by a first stream that writes typed rows and
-quarantined lines together (``<out_dir>/typed``, partitioned by status);
+quarantined lines together (``<out_dir>/typed``, with their status);
 the aggregating stream reads the typed rows.  Regression lines are
 quarantined under ``<out_dir>/quarantine``.
 """
@@ -98,14 +98,15 @@ TYPED_COUNT_SCHEMA = (
 def parse_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> str:
     """Parse arriving count lines once into a typed table; returns its folder.
 
-    Valid rows and quarantined lines are written together, partitioned by
-    status, through the file sink (exactly-once through its commit log).
+    Valid rows and quarantined lines are written together, with their status,
+    through the file sink (exactly-once through its commit log).  One folder for
+    each status would have every task sort its rows first.
     Aggregating streams then read compact typed rows instead of raw text.
     """
     typed = f"{out_dir}/typed"
     parsed = classify_count_lines(read_stream(spark, source_dir, COUNT_LINES_SCHEMA))
     q = (
-        parsed.writeStream.format("parquet").partitionBy("status")
+        parsed.writeStream.format("parquet")
         .option("path", typed)
         .option("checkpointLocation", f"{checkpoint_dir}/typed")
         .trigger(availableNow=True)
@@ -116,7 +117,7 @@ def parse_count_stream(spark: SparkSession, source_dir: str, out_dir: str, check
 
 
 def _count_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Valid typed rows as a stream; invalid lines land in ``<out_dir>/typed/status=invalid``."""
+    """Valid typed rows as a stream; invalid lines land in ``<out_dir>/typed`` beside them."""
     typed = parse_count_stream(spark, source_dir, out_dir, checkpoint_dir)
     rows = (
         spark.readStream.schema(TYPED_COUNT_SCHEMA)

@@ -64,6 +64,13 @@ def test_rerun_does_not_double_count(spark):
     assert {r["scope"]: r["n_docs"] for r in out.collect()}["total"] == 4
 
 
+def test_parsed_lines_are_not_sorted_into_folders(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    typed = jobs.parse_count_stream(spark, _arrivals(spark, root), f"{root}/o", f"{root}/chk")
+    assert not [name for name in os.listdir(typed) if name.startswith("status=")]
+    assert sorted(r["status"] for r in spark.read.parquet(typed).collect()) == ["invalid"] + 4 * ["valid"]
+
+
 def test_split_writer_routes_every_non_blank_line_once(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     src = _arrivals(spark, root)
