@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from mailsieve import runtime
 from mailsieve.operators import bayes, tree
 from mailsieve.plans import batch_jobs, count_stats, holdout, scores, stored_model
 from mailsieve.sources import arff, count_lines
@@ -100,6 +101,20 @@ def test_every_model_scores_every_line(spark):
     assert got == {("a", 1): (-2.5, -4.25), ("a", 2): (-0.5, -0.25), ("b", 1): (0.0, 0.0), ("b", 2): (0.0, 0.0)}
 
 
+def _stored_count_tables(spark):
+    return {name for name in runtime.list_dirs(spark, runtime.work_dir(spark)) if name.startswith("count-lines-")}
+
+
+def test_cells_are_taken_without_storing_the_lines_first(spark, tmp_path):
+    _count_table(spark, tmp_path, ["1 2 0", "5 x 1", " ", "7", "-3 1"])
+    before = _stored_count_tables(spark)
+    cells = count_stats.unpivot_feature_cells(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, cells)) == [(0, 0, 0, 1), (0, 0, 1, 2), (4, 1, 0, -3)]
+    assert _stored_count_tables(spark) == before
+    count_lines.count_rows(spark, str(tmp_path))
+    assert sorted(count_stats.unpivot_feature_cells(spark, str(tmp_path)).collect()) == sorted(cells)
+
+
 HEADER = ["@RELATION r", "@attribute x numeric", "@attribute class {'a b',c}", "@data"]
 
 
