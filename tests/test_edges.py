@@ -115,6 +115,14 @@ def test_cells_are_taken_without_storing_the_lines_first(spark, tmp_path):
     assert sorted(count_stats.unpivot_feature_cells(spark, str(tmp_path)).collect()) == sorted(cells)
 
 
+def test_counts_are_marked_without_storing_the_lines_first(spark, tmp_path):
+    _count_table(spark, tmp_path, ["1 2 0", "5 x 1", "7"])
+    before = _stored_count_tables(spark)
+    marked = count_stats.binarize_counts_at_mean(spark, str(tmp_path), threshold=1).collect()
+    assert sorted(map(tuple, marked)) == [(0, 0, 1, False), (0, 1, 2, True)]
+    assert _stored_count_tables(spark) == before
+
+
 HEADER = ["@RELATION r", "@attribute x numeric", "@attribute class {'a b',c}", "@data"]
 
 
