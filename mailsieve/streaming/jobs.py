@@ -91,20 +91,25 @@ TYPED_FILES_PER_BATCH = 4 * FILES_PER_BATCH
 
 TYPED_COUNT_SCHEMA = (
     "line_id bigint, mailbox string, received_at timestamp, loaded_at timestamp, label int, "
-    "features array<int>, text_hash bigint, line string, reason string, status string"
+    "features array<int>, n_tokens bigint, text_hash bigint, line string, reason string, status string"
 )
 
 
-def parse_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> str:
+def parse_count_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, lengths_only: bool = False
+) -> str:
     """Parse arriving count lines once into a typed table; returns its folder.
 
     Valid rows and quarantined lines are written together, with their status,
     through the file sink (exactly-once through its commit log).  One folder for
     each status would have every task sort its rows first.
     Aggregating streams then read compact typed rows instead of raw text.
+    With ``lengths_only``, rows have their number of tokens instead of all their counts.
     """
     typed = f"{out_dir}/typed"
     parsed = classify_count_lines(read_stream(spark, source_dir, COUNT_LINES_SCHEMA))
+    if lengths_only:
+        parsed = parsed.withColumn("n_tokens", row_token_total()).drop("features")
     q = (
         parsed.writeStream.format("parquet")
         .option("path", typed)
@@ -116,9 +121,11 @@ def parse_count_stream(spark: SparkSession, source_dir: str, out_dir: str, check
     return typed
 
 
-def _count_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def _count_lines(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, lengths_only: bool = False
+) -> DataFrame:
     """Valid typed rows as a stream; invalid lines land in ``<out_dir>/typed`` beside them."""
-    typed = parse_count_stream(spark, source_dir, out_dir, checkpoint_dir)
+    typed = parse_count_stream(spark, source_dir, out_dir, checkpoint_dir, lengths_only)
     rows = (
         spark.readStream.schema(TYPED_COUNT_SCHEMA)
         .option("maxFilesPerTrigger", TYPED_FILES_PER_BATCH)
@@ -136,9 +143,9 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def class_statistics(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Running lines and tokens per class; returns the current totals per scope."""
-    rows = _count_lines(spark, source_dir, out_dir, checkpoint_dir)
+    rows = _count_lines(spark, source_dir, out_dir, checkpoint_dir, lengths_only=True)
     agg = rows.groupBy(is_spam("label").alias("label")).agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum(row_token_total()).alias("n_tokens")
+        F.count(F.lit(1)).alias("n_docs"), F.sum("n_tokens").alias("n_tokens")
     )
     _run_updates(agg, out_dir, checkpoint_dir)
     return class_statistics_result(spark, out_dir)
@@ -258,10 +265,11 @@ def daily_class_counts(spark: SparkSession, source_dir: str, out_dir: str, check
     A line counts for its day however late it comes, so no day is ever closed.
     State holds one row per day and class.
     """
-    rows = _count_lines(spark, source_dir, out_dir, checkpoint_dir).filter(F.col("received_at").isNotNull())
+    rows = _count_lines(spark, source_dir, out_dir, checkpoint_dir, lengths_only=True)
+    rows = rows.filter(F.col("received_at").isNotNull())
     late = (F.col("loaded_at").cast("double") - F.col("received_at").cast("double")) > 24 * 3600
     agg = rows.groupBy(utc_day(F.col("received_at")).alias("day"), is_spam("label").alias("label")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(row_token_total()).alias("tokens"), F.count_if(late).alias("late")
+        F.count(F.lit(1)).alias("lines"), F.sum("n_tokens").alias("tokens"), F.count_if(late).alias("late")
     )
     _run_updates(agg, out_dir, checkpoint_dir)
     return latest(spark, out_dir, ["day", "label"]).select(

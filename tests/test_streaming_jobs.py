@@ -56,6 +56,14 @@ def test_class_statistics_and_daily_counts(spark):
     assert first["lines"] == 2 and first["late"] == 1 and first["tokens"] == 7
 
 
+def test_daily_counts_store_lengths_instead_of_all_counts(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    jobs.daily_class_counts(spark, _arrivals(spark, root), f"{root}/o", f"{root}/chk")
+    typed = spark.read.parquet(f"{root}/o/typed")
+    assert "features" not in typed.columns
+    assert {r["line_id"]: r["n_tokens"] for r in typed.collect()} == {1: 3, 2: 3, 3: None, 5: 4, 6: 2}
+
+
 def test_rerun_does_not_double_count(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     src = _arrivals(spark, root)
