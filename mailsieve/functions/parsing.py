@@ -30,24 +30,10 @@ def is_blank(line: Column) -> Column:
     return rtrim_spaces(line) == ""
 
 
-def int_fields(text: Column) -> Column:
-    """Split single-space separated text into 32-bit ints (NULL where out of range).
-
-    An array cast, so it runs in generated code rather than per element.
-    """
-    return F.split(text, " ").try_cast("array<int>")
-
-
-def count_line_reason(raw: Column, text: Column, ints: Column) -> Column:
-    """Why a non-blank count line is invalid, or NULL when it is valid.
-
-    A line is valid if it has no other characters than integers do and all its
-    fields were cast; the reason is only looked for in the others.
-    """
-    # No field has this value, so the search returns NULL if the array holds a NULL, and false if not.
-    some_null = F.array_contains(ints.cast("array<bigint>"), F.lit(1 << 40)).isNull()
+def count_line_reason(raw: Column, text: Column, valid: Column) -> Column:
+    """Why a non-blank count line is invalid, or NULL when it is ``valid``."""
     return F.when(
-        text.rlike("[^0-9 +-]") | some_null,
+        ~valid,
         F.when(raw.contains("\r"), F.lit("carriage return"))
         .when(raw.contains("\t"), F.lit("tab separator"))
         .when(text.startswith(" "), F.lit("leading space"))

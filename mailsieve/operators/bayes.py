@@ -113,14 +113,15 @@ def dense_vectors(weights: DataFrame, keys: Sequence[str], value_cols: Sequence[
     return per_model.select(*keys, *[F.col(f"_all.{c}").alias(f"{c}_vec") for c in value_cols])
 
 
-def _evidence(features: Column, vec: Column, presence: bool) -> Column:
+def _evidence(rows: DataFrame, vec: Column, presence: bool) -> Column:
     """Sum over positions with count > 0 and a weight of count * w (or w)."""
     def term(x: Column, i: Column) -> Column:
         w = F.get(vec, i)
         return F.when((x > 0) & w.isNotNull(), w if presence else x.cast("double") * w)
 
+    terms = F.zip_with("counts", "positions", term) if "counts" in rows.columns else F.transform("features", term)
     return F.aggregate(
-        F.transform(features, term), F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0))
+        terms, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0))
     )
 
 
@@ -143,6 +144,7 @@ def score_counts(
     and sums per row -- all code-generated, the default for batch jobs;
     'dense' scores each row in place against a broadcast dense vector -- no
     aggregation at all, which streaming queries need; 'auto' picks 'cells'.
+    For 'dense', rows may have only their listed ``counts`` and ``positions`` in place of ``features``.
     """
     if weighting not in ("count", "presence"):
         raise ValueError("weighting must be 'count' or 'presence'")
@@ -163,13 +165,13 @@ def score_counts(
         out = scored.withColumn(
             "score_spam",
             F.coalesce("prior_spam", F.lit(0.0))
-            + F.coalesce(_evidence(F.col("features"), F.col("w_spam_vec"), presence), F.lit(0.0)),
+            + F.coalesce(_evidence(rows, F.col("w_spam_vec"), presence), F.lit(0.0)),
         ).withColumn(
             "score_ham",
             F.coalesce("prior_ham", F.lit(0.0))
-            + F.coalesce(_evidence(F.col("features"), F.col("w_ham_vec"), presence), F.lit(0.0)),
+            + F.coalesce(_evidence(rows, F.col("w_ham_vec"), presence), F.lit(0.0)),
         )
-        return out.drop("w_spam_vec", "w_ham_vec", "prior_spam", "prior_ham", "features")
+        return out.drop("w_spam_vec", "w_ham_vec", "prior_spam", "prior_ham", "features", "positions", "counts")
 
     # Cells: nonzero counts plus one anchor cell per row, so a row without
     # evidence still comes out (scoring its priors).  The per-row sums are

@@ -6,6 +6,7 @@ anything else = ham) and the rest are the counts at positions 0, 1, ...
 Widths vary from line to line and are kept as written.
 
 Parsing 2 KB lines is the most expensive step of every count-based job, so
+lines are read many at once (``functions.int_fields``), and
 ``load_count_tables`` parses a table once, writes valid rows and quarantined
 lines together (one table with a status, one pass over the text), and every
 later job in the session reads the typed Parquet instead of the text.
@@ -19,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve import runtime
-from mailsieve.functions.parsing import count_line_reason, int_fields, rtrim_spaces
+from mailsieve.functions.int_fields import label_and_cells, label_and_counts
+from mailsieve.functions.parsing import count_line_reason, rtrim_spaces
 
 COUNT_LINES_SCHEMA = (
     "line_id bigint, mailbox string, received_at timestamp, loaded_at timestamp, line string"
@@ -48,32 +50,29 @@ def read_count_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def classify_count_lines(lines: DataFrame) -> DataFrame:
+def classify_count_lines(lines: DataFrame, cells_only: bool = False) -> DataFrame:
     """Tag every non-blank line as valid or invalid and parse the valid ones.
 
     Adds ``status`` ('valid' or 'invalid'), ``label`` (as written),
     ``features`` (array<int>), ``text_hash`` (of the trailing-space-trimmed
-    text) and ``reason``; blank lines are dropped.  The parse is wrapped in
-    ``when(valid, ...)`` so that no later filter can make a cast fail.
+    text) and ``reason``; blank lines are dropped.  With ``cells_only``, rows have
+    ``n_features``, ``positions`` and ``counts`` in place of ``features``: how many
+    counts there are, and those that are not zero (and the last one).
     """
-    text = rtrim_spaces(F.col("line"))
-    staged = lines.withColumn("_text", text).filter(F.col("_text") != "")
-    ints = int_fields(F.col("_text"))
-    staged = staged.withColumn("_ints", ints)
-    reason = count_line_reason(F.col("line"), F.col("_text"), F.col("_ints"))
-    staged = staged.withColumn("reason", reason)
-    valid = F.col("reason").isNull()
+    staged = lines.withColumn("_text", rtrim_spaces(F.col("line"))).filter(F.col("_text") != "")
+    names = ("label", "n_features", "positions", "counts") if cells_only else ("label", "features")
+    staged = staged.withColumn("_read", (label_and_cells if cells_only else label_and_counts)(F.col("_text")))
+    valid = F.col("_read").isNotNull()
     return staged.select(
         "line_id",
         "mailbox",
         "received_at",
         "loaded_at",
         F.when(valid, F.lit("valid")).otherwise(F.lit("invalid")).alias("status"),
-        F.when(valid, F.try_element_at("_ints", F.lit(-1))).alias("label"),
-        F.when(valid, F.slice("_ints", 1, F.size("_ints") - 1)).alias("features"),
+        *[F.col(f"_read.{name}").alias(name) for name in names],
         F.xxhash64("_text").alias("text_hash"),
         F.when(~valid, F.col("line")).alias("line"),
-        "reason",
+        count_line_reason(F.col("line"), F.col("_text"), valid).alias("reason"),
     )
 
 

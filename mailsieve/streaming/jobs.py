@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mailsieve import runtime
 from mailsieve.functions.hashing import split_side
@@ -91,7 +92,7 @@ TYPED_FILES_PER_BATCH = 4 * FILES_PER_BATCH
 
 TYPED_COUNT_SCHEMA = (
     "line_id bigint, mailbox string, received_at timestamp, loaded_at timestamp, label int, "
-    "features array<int>, n_tokens bigint, text_hash bigint, line string, reason string, status string"
+    "n_features int, positions array<int>, counts array<int>, n_tokens bigint, text_hash bigint, line string, reason string, status string"
 )
 
 
@@ -103,13 +104,14 @@ def parse_count_stream(
     Valid rows and quarantined lines are written together, with their status,
     through the file sink (exactly-once through its commit log).  One folder for
     each status would have every task sort its rows first.
-    Aggregating streams then read compact typed rows instead of raw text.
-    With ``lengths_only``, rows have their number of tokens instead of all their counts.
+    Aggregating streams then read compact typed rows instead of raw text: of a
+    line's counts, only those that are not zero and the last one.  With
+    ``lengths_only``, rows have their number of tokens instead.
     """
     typed = f"{out_dir}/typed"
-    parsed = classify_count_lines(read_stream(spark, source_dir, COUNT_LINES_SCHEMA))
+    parsed = classify_count_lines(read_stream(spark, source_dir, COUNT_LINES_SCHEMA), cells_only=True)
     if lengths_only:
-        parsed = parsed.withColumn("n_tokens", row_token_total()).drop("features")
+        parsed = parsed.withColumn("n_tokens", row_token_total("counts")).drop("n_features", "positions", "counts")
     q = (
         parsed.writeStream.format("parquet")
         .option("path", typed)
@@ -175,15 +177,28 @@ def class_statistics_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )))
 
 
+def _held_positions(listed: DataFrame) -> DataFrame:
+    """``label, feature, total, lines`` of every position, from those that have counts or where lines end."""
+    order = Window.partitionBy("label").orderBy("feature")  # one record per position
+    held = listed.withColumns({
+        "lines": F.sum("ends").over(order.rowsBetween(0, Window.unboundedFollowing)),
+        "_position": F.sequence(F.coalesce(F.lag("feature").over(order) + 1, F.lit(0)), F.col("feature")),
+    }).withColumn("_position", F.explode("_position"))
+    total = F.when(F.col("_position") == F.col("feature"), F.col("total")).otherwise(F.lit(0))
+    return held.select("label", F.col("_position").alias("feature"), total.alias("total"), "lines")
+
+
 def feature_sums(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Running count sums and line counts per class and position."""
     rows = _count_lines(spark, source_dir, out_dir, checkpoint_dir)
-    cells = rows.select(is_spam("label").alias("label"), F.posexplode("features").alias("feature", "value"))
+    cells = rows.select(
+        is_spam("label").alias("label"), "n_features", F.inline(F.arrays_zip(F.col("positions").alias("feature"), F.col("counts").alias("value")))
+    )
     agg = cells.groupBy("label", "feature").agg(
-        F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("lines")
+        F.sum(F.col("value").cast("bigint")).alias("total"), F.count_if(F.col("feature") == F.col("n_features") - 1).alias("ends")
     )
     _run_updates(agg, out_dir, checkpoint_dir)
-    cur = latest(spark, out_dir, ["label", "feature"])
+    cur = _held_positions(latest(spark, out_dir, ["label", "feature"]))
     per_class = cur.select(
         F.when(F.col("label") == 1, F.lit("spam")).otherwise(F.lit("ham")).alias("scope"), "feature", "total", "lines"
     )

@@ -64,6 +64,29 @@ def test_daily_counts_store_lengths_instead_of_all_counts(spark):
     assert {r["line_id"]: r["n_tokens"] for r in typed.collect()} == {1: 3, 2: 3, 3: None, 5: 4, 6: 2}
 
 
+def test_feature_sums_come_from_the_counts_that_are_not_zero(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    lines = ["0 2 0 0 0 1", "0 1 1", "0 0 0 0", "5", "3 0 0"]
+    rows = [(k, "mbx", T0, T0, line) for k, line in enumerate(lines)]
+    spark.createDataFrame(rows, COUNT_LINES_SCHEMA).write.parquet(f"{root}/source")
+    got = jobs.feature_sums(spark, f"{root}/source", f"{root}/o", f"{root}/chk").collect()
+    assert {r["feature"]: (r["total"], r["lines"]) for r in got if r["scope"] == "spam"} == {0: (0, 2), 1: (3, 2), 2: (0, 1), 3: (0, 1), 4: (0, 1)}
+    assert {r["feature"]: (r["total"], r["lines"]) for r in got if r["scope"] == "ham"} == {0: (3, 2), 1: (0, 2), 2: (0, 1)}
+    assert {r["feature"]: (r["total"], r["lines"]) for r in got if r["scope"] == "total"} == {0: (3, 4), 1: (3, 4), 2: (0, 2), 3: (0, 1), 4: (0, 1)}
+    assert {r["line_id"]: r["counts"] for r in spark.read.parquet(f"{root}/o/typed").collect()} == {0: [2, 0], 1: [1], 2: [0], 3: [], 4: [3, 0]}
+
+
+def test_evaluation_reads_only_the_counts_that_are_not_zero(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    weights = spark.createDataFrame([(0, -0.1, -3.0), (1, -3.0, -0.1), (2, None, -9.0)], "feature int, w_spam double, w_ham double")
+    priors = spark.createDataFrame([(-0.7, -0.7)], "prior_spam double, prior_ham double")
+    rows = [(k, "mbx", T0, T0, line) for k, line in enumerate(["2 0 0 1", "0 3 0 0", "0 1 0 1", "0 0 0 1"])]
+    spark.createDataFrame(rows, COUNT_LINES_SCHEMA).write.parquet(f"{root}/source")
+    report = jobs.nb_evaluation(spark, f"{root}/source", f"{root}/o", f"{root}/chk", weights, priors).first()
+    assert (report["correct"], report["wrong"], report["total"]) == (3, 1, 4)
+    assert "features" not in spark.read.parquet(f"{root}/o/typed").columns
+
+
 def test_rerun_does_not_double_count(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     src = _arrivals(spark, root)
