@@ -101,7 +101,8 @@ def _parsed(spark: SparkSession, path: str) -> DataFrame:
     slots = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < slots:
         # A small, highly compressed input: spread the parse over every slot.
-        lines = lines.repartition(slots)
+        # Dealt out by id: without a key, Spark would first sort each task's lines.
+        lines = lines.repartition(slots, "line_id")
     return classify_count_lines(lines)
 
 

@@ -47,6 +47,15 @@ def test_parsed_count_lines_are_stored_without_sorting_them(spark, tmp_path):
     assert [r["status"] for r in stored.collect()] == ["invalid", "valid"] * 3
 
 
+def test_small_files_are_dealt_out_without_sorting_their_lines(spark, tmp_path):
+    rows = [(i, "m", None, dt.datetime(2026, 5, 1), "1 0") for i in range(50)]
+    spark.createDataFrame(rows, count_lines.COUNT_LINES_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/count_lines.parquet")
+    parsed = count_lines._parsed(spark, f"{tmp_path}/count_lines.parquet")
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" not in plan  # Spark sorts all lines of a task before it
+    assert parsed.count() == 50
+
+
 def test_split_output_keeps_text_and_trains(spark, tmp_path):
     texts = [f"{i % 3} {i % 5} {i % 2}" for i in range(60)] + ["1 2 0\r", "1\r2 0"]
     _count_table(spark, tmp_path, texts)
